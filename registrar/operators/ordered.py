@@ -31,6 +31,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -134,9 +135,14 @@ def prior_sum_bucketed(probes: DataFrame, probe_keys: Sequence[str | Column],
 
 
 def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialize to the shared checkpoint folder and cut the lineage."""
-    checkpoint_dir(spark)
-    return df.checkpoint(eager=True)
+    """Materialize to a fresh folder under the shared checkpoint folder and read it
+    back: the lineage is cut, a lost executor recomputes nothing before this point,
+    and the optimizer sizes later joins from the real file size. (A plain
+    ``checkpoint`` would carry the estimate of the original plan forward, and
+    estimates of joins multiply with every round.)"""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/registrar-rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def settle(spark: SparkSession, base: DataFrame, initial: Column,

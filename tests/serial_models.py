@@ -162,3 +162,154 @@ def drop_enrollments(data_dir: str) -> dict[int, str | None]:
             balance[k[0]] = bal - refund
         out[int(r.request_seq)] = None
     return out
+
+
+SUFFIX = ".example.edu"
+STUDENT_FIELDS = ["student_id", "first_name", "last_name", "address", "contact_number", "email_id",
+                  "tot_credits", "dept_id"]
+
+
+def _student_req(r) -> dict:
+    d = {f: rt(getattr(r, f)) for f in STUDENT_FIELDS}
+    d["tot_credits"] = None if na(d["tot_credits"]) else int(d["tot_credits"])
+    d["old_student_id"] = rt(r.old_student_id)
+    return d
+
+
+def _email_ok(email, sid) -> bool:
+    if email is None:
+        return True
+    if "@" not in email:
+        return False
+    dom = email.split("@", 1)[1]
+    return dom == (sid[4:7] if len(sid) >= 5 else None) + SUFFIX if len(sid) >= 5 else False
+
+
+def admit_students(data_dir: str) -> dict[int, str | None]:
+    st = read(data_dir, "student")
+    ids = {rt(x) for x in st.student_id}
+    contacts = {rt(x) for x in st.contact_number if not na(x)}
+    emails = {rt(x) for x in st.email_id if not na(x)}
+    depts = {rt(x) for x in read(data_dir, "department").dept_id}
+    ve = {(rt(r.dept_id), int(r.entry_year)): int(r.seq_number) for r in read(data_dir, "valid_entry").itertuples()}
+    req = dedupe(read(data_dir, "student_requests"))
+    out = {}
+    for r in req[req.op == "insert"].itertuples():
+        q = _student_req(r)
+        sid = q["student_id"]
+        year = int_text(sid[:4]) if sid else None
+        serial = int_text(sid[-3:]) if sid else None
+        id_dept = sid[4:7] if sid and len(sid) >= 5 else None
+        email = q["email_id"]
+        if year is None or serial is None:
+            rule = "parse"
+        elif (q["dept_id"], year) not in ve:
+            rule = "cohort"
+        elif (id_dept, year) in ve and ve[(id_dept, year)] != serial:
+            rule = "serial"
+        elif email is not None and not ("@" in email and id_dept is not None
+                                        and email.split("@", 1)[1] == id_dept + SUFFIX and email[:10] == sid):
+            rule = "email"
+        elif (None in (q["student_id"], q["first_name"], q["contact_number"], q["tot_credits"])
+              or q["tot_credits"] < 0 or q["dept_id"] not in depts or sid in ids
+              or q["contact_number"] in contacts or (email is not None and email in emails)):
+            rule = "constraint"
+        else:
+            rule = None
+            ids.add(sid)
+            contacts.add(q["contact_number"])
+            if email is not None:
+                emails.add(email)
+            ve[(q["dept_id"], year)] += 1
+        out[int(r.request_seq)] = rule
+    return out
+
+
+def _grades(data_dir: str) -> dict:
+    g = defaultdict(lambda: [Decimal(0), 0])
+    for r in read(data_dir, "student_courses").itertuples():
+        g[rt(r.student_id)][0] += Decimal(r.grade)
+        g[rt(r.student_id)][1] += 1
+    return g
+
+
+def transfer_students(data_dir: str) -> dict[int, str | None]:
+    st = read(data_dir, "student")
+    stored_dept = {rt(r.student_id): rt(r.dept_id) for r in st.itertuples()}
+    ids = set(stored_dept)
+    log = read(data_dir, "student_dept_change")
+    logged = {rt(x) for x in log.old_student_id} | {rt(x) for x in log.new_student_id}
+    depts = {rt(x) for x in read(data_dir, "department").dept_id}
+    grades = _grades(data_dir)
+    current_dept = dict(stored_dept)
+    gone = set()
+    req = dedupe(read(data_dir, "student_requests"))
+    out = {}
+    for r in req[req.op == "update"].itertuples():
+        q = _student_req(r)
+        old, new, dept = q["old_student_id"], q["student_id"], q["dept_id"]
+        if old not in stored_dept:
+            continue
+        od = stored_dept[old]
+        if not (dept != od or dept is None or od is None):
+            continue
+        year = int_text(old[:4])
+        gs, gc = grades.get(old, [Decimal(0), 0])
+        if dept is not None and current_dept[old] is not None and old in logged:
+            msg = "Department can be changed only once"
+        elif year is not None and year < 2022:
+            msg = "Entry year must be >= 2022"
+        elif gc == 0 or gs <= Decimal("8.5") * gc:
+            msg = "Low Grade"
+        elif (dept is not None and dept not in depts) or new is None or (new != old and new in ids) \
+                or old in gone:
+            msg = "constraint"
+        else:
+            msg = None
+            ids.discard(old)
+            ids.add(new)
+            logged.update({old, new})
+            current_dept[old] = dept
+            if new != old:
+                gone.add(old)
+        out[int(r.request_seq)] = msg
+    return out
+
+
+def update_students(data_dir: str) -> dict[int, str | None]:
+    st = read(data_dir, "student")
+    rows = {rt(r.student_id): {f: rt(getattr(r, f)) for f in STUDENT_FIELDS} for r in st.itertuples()}
+    snapshot_dept = {k: v["dept_id"] for k, v in rows.items()}
+    current = {k: dict(v) for k, v in rows.items()}
+    named = ({rt(x) for x in read(data_dir, "student_courses").student_id}
+             | {rt(x) for x in read(data_dir, "student_dept_change").old_student_id}
+             | {rt(x) for x in read(data_dir, "student_dept_change").new_student_id})
+    req = dedupe(read(data_dir, "student_requests"))
+    out = {}
+    for r in req[req.op == "update"].itertuples():
+        q = _student_req(r)
+        old = q["old_student_id"]
+        stored = old in snapshot_dept
+        if stored and not (q["dept_id"] is not None and snapshot_dept[old] is not None
+                           and q["dept_id"] == snapshot_dept[old]):
+            continue
+        if not stored or current[old]["student_id"] != old:
+            out[int(r.request_seq)] = "missing"
+            continue
+        me = current[old]
+
+        def held(field):
+            v = q[field]
+            if v is None:
+                return False
+            return any(other[field] == v for k, other in current.items() if k != old)
+
+        bad = (None in (q["student_id"], q["first_name"], q["contact_number"], q["tot_credits"])
+               or q["tot_credits"] < 0 or held("contact_number") or held("email_id") or held("student_id")
+               or (q["student_id"] != me["student_id"] and me["student_id"] in named))
+        if bad:
+            out[int(r.request_seq)] = "constraint"
+            continue
+        current[old] = {f: q[f] for f in STUDENT_FIELDS}
+        out[int(r.request_seq)] = None
+    return out
