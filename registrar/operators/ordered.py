@@ -50,20 +50,23 @@ def _keys(keys: Sequence[str | Column]) -> list[Column]:
 
 def prior_sum(probes: DataFrame, probe_keys: Sequence[str | Column],
               events: DataFrame, event_keys: Sequence[str | Column],
-              value: str | Column, out: str) -> DataFrame:
-    """(request_seq, out): for each probe row, the sum of ``value`` over events with
+              value: str | Column, out: str, ids: Sequence[str] = (SEQ,)) -> DataFrame:
+    """(ids..., out): for each probe row, the sum of ``value`` over events with
     equal key and a smaller request_seq (0 when none).
 
     Probes and events are unioned and one window per key sums events in order; a
     probe sorts before an event with the same request_seq, so a request never sees
-    its own event. Keys with a null part never match.
+    its own event. Keys with a null part never match. ``ids`` identify a probe row
+    (request_seq unless a request probes several keys).
     """
     n = len(probe_keys)
     kcols = [f"_k{i}" for i in range(n)]
+    extra = [c for c in ids if c != SEQ]
     value = F.col(value) if isinstance(value, str) else value
-    p = probes.select(*[k.alias(c) for k, c in zip(_keys(probe_keys), kcols)],
+    p = probes.select(*[k.alias(c) for k, c in zip(_keys(probe_keys), kcols)], *extra,
                       F.col(SEQ).alias("_s"), F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("_v"))
     e = events.select(*[k.alias(c) for k, c in zip(_keys(event_keys), kcols)],
+                      *[F.lit(None).cast(probes.schema[c].dataType).alias(c) for c in extra],
                       F.col(SEQ).alias("_s"), F.lit(1).alias("_kind"), value.cast("bigint").alias("_v"))
     present = F.lit(True)
     for c in kcols:
@@ -73,9 +76,9 @@ def prior_sum(probes: DataFrame, probe_keys: Sequence[str | Column],
     summed = (p.filter(present).unionByName(e.filter(present))
               .withColumn("_run", F.sum("_v").over(w))
               .filter(F.col("_kind") == 0)
-              .select(F.col("_s").alias(SEQ), F.col("_run").alias(out)))
-    return (probes.select(SEQ).join(summed, SEQ, "left")
-            .select(SEQ, F.coalesce(F.col(out), F.lit(0).cast("bigint")).alias(out)))
+              .select(F.col("_s").alias(SEQ), *extra, F.col("_run").alias(out)))
+    return (probes.select(*ids).join(summed, list(ids), "left")
+            .select(*ids, F.coalesce(F.col(out), F.lit(0).cast("bigint")).alias(out)))
 
 
 def seq_bounds(df: DataFrame, buckets: int = 64, relative_error: float = 0.001) -> list[int]:

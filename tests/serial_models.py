@@ -313,3 +313,64 @@ def update_students(data_dir: str) -> dict[int, str | None]:
         current[old] = {f: q[f] for f in STUDENT_FIELDS}
         out[int(r.request_seq)] = None
     return out
+
+
+def admit_offerings(data_dir: str) -> dict[int, str | None]:
+    courses = {rt(x) for x in read(data_dir, "courses").course_id}
+    resign = {rt(r.professor_id): int(r.resign_year) for r in read(data_dir, "professor").itertuples()}
+    offers = read(data_dir, "course_offers")
+    keys = {(rt(r.course_id), rt(r.session), int(r.semester)) for r in offers.itertuples()}
+    load = defaultdict(int)
+    for r in offers.itertuples():
+        load[(rt(r.professor_id), rt(r.session))] += 1
+    req = dedupe(read(data_dir, "offering_requests"))
+    out = {}
+    for r in req[req.op == "insert"].itertuples():
+        cid, ses, pid = rt(r.course_id), rt(r.session), rt(r.professor_id)
+        sem = None if na(r.semester) else int(r.semester)
+        yt = ses[:4] if ses else None
+        if cid is None or cid not in courses:
+            rule = "course"
+        elif pid is None or pid not in resign:
+            rule = "professor"
+        elif load[(pid, ses)] >= 4:
+            rule = "load"
+        elif yt is not None and (int_text(yt) is None or int_text(yt) >= resign[pid]):
+            rule = "resigned"
+        elif ses is None or sem is None or sem not in (1, 2) or (cid, ses, sem) in keys:
+            rule = "constraint"
+        else:
+            rule = None
+            keys.add((cid, ses, sem))
+            load[(pid, ses)] += 1
+        out[int(r.request_seq)] = rule
+    return out
+
+
+def cancel_offerings(data_dir: str) -> dict[int, str | None]:
+    courses = {rt(r.course_id): Decimal(r.credits) for r in read(data_dir, "courses").itertuples()}
+    balance = {rt(r.student_id): (None if na(r.tot_credits) else int(r.tot_credits))
+               for r in read(data_dir, "student").itertuples()}
+    keys = {(rt(r.course_id), rt(r.session), int(r.semester)) for r in read(data_dir, "course_offers").itertuples()}
+    rows = _enrollment_rows(data_dir)
+    req = dedupe(read(data_dir, "offering_requests"))
+    out = {}
+    for r in req[req.op == "delete"].itertuples():
+        k = (rt(r.course_id), rt(r.session), None if na(r.semester) else int(r.semester))
+        if k not in keys:
+            out[int(r.request_seq)] = "missing"
+            continue
+        hit = [x for x in rows if (x[1], x[2], x[3]) == k]
+        refund = defaultdict(int)
+        for x in hit:
+            refund[x[0]] += _c(courses, x[1])
+        if any(balance.get(s) is not None and balance[s] - v < 0 for s, v in refund.items()):
+            out[int(r.request_seq)] = "constraint"
+            continue
+        keys.discard(k)
+        rows = [x for x in rows if (x[1], x[2], x[3]) != k]
+        for s, v in refund.items():
+            if balance.get(s) is not None:
+                balance[s] -= v
+        out[int(r.request_seq)] = None
+    return out
