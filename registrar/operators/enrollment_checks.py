@@ -227,3 +227,31 @@ FROM ins LEFT JOIN ofr USING (course_id, session, semester) LEFT JOIN crs USING
 LEFT JOIN stu USING (student_id) LEFT JOIN trm USING (student_id, session, semester)
 LEFT JOIN held USING (student_id, course_id)
 """
+
+
+def offering_demand(t: Tables, req: DataFrame) -> DataFrame:
+    """Requested seats per offering against its capacity.
+
+    Demand is aggregated per offering first (a partial aggregate per task, so the
+    hot introductory course is no heavier than any other key), then joined to the
+    stored counters.
+    """
+    ins = enrollment_inserts(req).filter(
+        F.col("course_id").isNotNull() & F.col("session").isNotNull() & F.col("semester").isNotNull())
+    demand = ins.groupBy(*OFFER_KEY).agg(F.count(F.lit(1)).alias("requests"),
+                                        F.count_distinct("student_id").alias("distinct_students"))
+    return (demand.join(stored_offers(t), OFFER_KEY, "left")
+            .select(*OFFER_KEY, "requests", "distinct_students", "capacity", "enrollments",
+                    fails(F.col("enrollments") + F.col("distinct_students") > F.col("capacity"))
+                    .alias("oversubscribed")))
+
+
+OFFERING_DEMAND_SQL = f"""
+WITH {_INSERTS}, {_OFFERS},
+d AS (SELECT course_id, session, semester, count(*) AS requests, count(DISTINCT student_id) AS distinct_students
+      FROM ins WHERE course_id IS NOT NULL AND session IS NOT NULL AND semester IS NOT NULL GROUP BY 1, 2, 3)
+SELECT d.course_id, d.session, d.semester, CAST(d.requests AS BIGINT) AS requests,
+       CAST(d.distinct_students AS BIGINT) AS distinct_students, ofr.capacity, ofr.enrollments,
+       coalesce(ofr.enrollments + d.distinct_students > ofr.capacity, false) AS oversubscribed
+FROM d LEFT JOIN ofr USING (course_id, session, semester)
+"""

@@ -109,3 +109,7 @@ def professor_active_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def department_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.department_empty_check(load_tables(spark, data_dir),
                                      _feed(spark, data_dir, "department_requests"))
+
+
+def offering_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ec.offering_demand(load_tables(spark, data_dir), _feed(spark, data_dir, "enrollment_requests"))

@@ -25,6 +25,7 @@ CASES = [
     (jobs.first_year_course_check, ec.FIRST_YEAR_COURSE_CHECK_SQL),
     (jobs.term_credit_limit_check, ec.TERM_CREDIT_LIMIT_CHECK_SQL),
     (jobs.enrollment_rule_flags, ec.ENROLLMENT_RULE_FLAGS_SQL),
+    (jobs.offering_demand, ec.OFFERING_DEMAND_SQL),
     (jobs.offering_reference_check, oc.OFFERING_REFERENCE_CHECK_SQL),
     (jobs.professor_load_check, oc.PROFESSOR_LOAD_CHECK_SQL),
     (jobs.professor_active_check, oc.PROFESSOR_ACTIVE_CHECK_SQL),
