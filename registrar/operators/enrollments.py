@@ -161,26 +161,35 @@ def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[T
     def bucket(df: DataFrame) -> DataFrame:
         return df.withColumn("_fb", F.pmod(F.xxhash64("_sk"), F.lit(buckets)))
 
+    first = [True]
+
     def step(cur: DataFrame) -> DataFrame:
-        stale = cur.filter(~F.col("full").eqNullSafe(F.col("full_used"))).select("_sk").distinct()
-        todo = cur.join(stale, "_sk", "left_semi")
-        keep = cur.join(stale, "_sk", "left_anti")
+        # the first round judges everything; later ones only what a changed flag touches
+        everything, first[0] = first[0], False
+        if everything:
+            todo, keep, mine = cur, None, stored
+        else:
+            stale = cur.filter(~F.col("full").eqNullSafe(F.col("full_used"))).select("_sk").distinct()
+            todo, keep = cur.join(stale, "_sk", "left_semi"), cur.join(stale, "_sk", "left_anti")
+            mine = stored.join(stale, "_sk", "left_semi")
         judged = (bucket(todo.select("_sk", *FOLD_REQUEST_COLUMNS)).groupBy("_fb")
-                  .cogroup(bucket(stored.join(stale, "_sk", "left_semi")).groupBy("_fb"))
+                  .cogroup(bucket(mine).groupBy("_fb"))
                   .applyInPandas(lambda a, b: fold_students(a, b), fold_schema))
         refolded = todo.drop("rule").join(judged, "request_seq").withColumn("full_used", F.col("full"))
-        out = reliable_checkpoint(spark, keep.unionByName(refolded))
+        out = reliable_checkpoint(spark, refolded if keep is None else keep.unionByName(refolded))
         accepted = F.col("rule").isNull()
-        stale_o = out.filter(~accepted.eqNullSafe(F.col("acc_used"))).select(*OFFER_KEY).distinct()
-        todo_o = out.join(stale_o, OFFER_KEY, "left_semi")
-        keep_o = out.join(stale_o, OFFER_KEY, "left_anti")
+        if everything:
+            todo_o, keep_o = out, None
+        else:
+            stale_o = out.filter(~accepted.eqNullSafe(F.col("acc_used"))).select(*OFFER_KEY).distinct()
+            todo_o, keep_o = out.join(stale_o, OFFER_KEY, "left_semi"), out.join(stale_o, OFFER_KEY, "left_anti")
         taken = prior_sum_bucketed(todo_o, OFFER_KEY, todo_o.filter(accepted), OFFER_KEY, F.lit(1),
                                    "taken_before", bounds)
         recounted = (todo_o.drop("taken_before").join(taken, "request_seq")
                      .withColumn("acc_used", accepted))
-        return (keep_o.unionByName(recounted)
-                .withColumn("full", ec.offering_full(F.col("enrollments") + F.col("taken_before"),
-                                                     F.col("capacity"))))
+        merged = recounted if keep_o is None else keep_o.unionByName(recounted)
+        return merged.withColumn("full", ec.offering_full(F.col("enrollments") + F.col("taken_before"),
+                                                          F.col("capacity")))
 
     seed = base.withColumns({"rule": F.lit(None).cast("string"), "full_used": F.lit(None).cast("boolean"),
                              "acc_used": F.lit(None).cast("boolean"), "taken_before": F.lit(0).cast("bigint")})

@@ -145,7 +145,20 @@ def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     estimates of joins multiply with every round.)"""
     path = f"{checkpoint_dir(spark).rstrip('/')}/registrar-rounds/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    out = spark.read.parquet(path)
+    out._materialized_at = path
+    return out
+
+
+def release(spark: SparkSession, df: DataFrame) -> None:
+    """Delete the folder of a frame materialized by ``reliable_checkpoint`` in this run,
+    once nothing reads it any more."""
+    path = getattr(df, "_materialized_at", None)
+    if path is None:
+        return
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def settle(spark: SparkSession, base: DataFrame, initial: Column,
@@ -164,10 +177,12 @@ def settle(spark: SparkSession, base: DataFrame, initial: Column,
     while True:
         rounds += 1
         started = time.time()
-        nxt = reliable_checkpoint(spark, step(cur.withColumn("_prev", F.col(flag))))
-        changed = nxt.filter(~F.col(flag).eqNullSafe(F.col("_prev"))).limit(1).count()
+        materialized = reliable_checkpoint(spark, step(cur.withColumn("_prev", F.col(flag))))
+        changed = materialized.filter(~F.col(flag).eqNullSafe(F.col("_prev"))).limit(1).count()
         log.info("%s: round %d took %.1fs, settled=%s", label, rounds, time.time() - started, changed == 0)
-        nxt = nxt.drop("_prev")
+        nxt = materialized.drop("_prev")
+        nxt._materialized_at = materialized._materialized_at
+        release(spark, cur)
         if changed == 0:
             return nxt, rounds
         if max_rounds is not None and rounds >= max_rounds:

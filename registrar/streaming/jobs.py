@@ -20,19 +20,21 @@ from registrar.sources.tables import table_path
 from registrar.streaming.runner import run_stream
 
 
-def _changed_enrollments(spark: SparkSession, data_dir: str, report, name: str):
+def _stream_report(spark, data_dir, out_dir, report, name, max_files_per_trigger):
     t = load_tables(spark, data_dir)
 
-    def derive(spark: SparkSession, log: DataFrame) -> dict[str, DataFrame]:
-        rows = apply_enrollment_changes(spark, t.student_courses, log)
+    def from_rows(spark: SparkSession, rows: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
+        rows = apply_enrollment_changes(spark, rows, log)
         return {"student_courses": rows, name: report(t.with_(student_courses=rows))}
 
-    return derive
+    def derive(spark: SparkSession, log: DataFrame) -> dict[str, DataFrame]:
+        return from_rows(spark, t.student_courses, log)
 
+    def advance(spark: SparkSession, new: DataFrame, previous: str) -> dict[str, DataFrame]:
+        return from_rows(spark, spark.read.parquet(table_path(previous, "student_courses")), new)
 
-def _stream_report(spark, data_dir, out_dir, report, name, max_files_per_trigger):
-    version = run_stream(spark, data_dir, "enrollment_requests",
-                         _changed_enrollments(spark, data_dir, report, name), name, out_dir, max_files_per_trigger)
+    version = run_stream(spark, data_dir, "enrollment_requests", derive, name, out_dir, max_files_per_trigger,
+                         advance=advance)
     return spark.read.parquet(table_path(version, name))
 
 
@@ -59,13 +61,20 @@ def stream_student_credit_totals(spark: SparkSession, data_dir: str, out_dir: st
 def _stream_admission(spark, data_dir, out_dir, feed, operator, written, label, max_files_per_trigger):
     t = load_tables(spark, data_dir)
 
-    def derive(spark: SparkSession, log: DataFrame) -> dict[str, DataFrame]:
-        new, verdicts = operator(spark, t, log)[:2]
+    def judge(spark: SparkSession, tables, requests: DataFrame, earlier: DataFrame | None) -> dict[str, DataFrame]:
+        new, verdicts = operator(spark, tables, requests)[:2]
         out = {name: getattr(new, name) for name in written}
-        out["verdicts"] = verdicts
+        out["verdicts"] = verdicts if earlier is None else earlier.unionByName(verdicts)
         return out
 
-    version = run_stream(spark, data_dir, feed, derive, label, out_dir, max_files_per_trigger)
+    def derive(spark: SparkSession, log: DataFrame) -> dict[str, DataFrame]:
+        return judge(spark, t, log, None)
+
+    def advance(spark: SparkSession, new: DataFrame, previous: str) -> dict[str, DataFrame]:
+        current = t.with_(**{name: spark.read.parquet(table_path(previous, name)) for name in written})
+        return judge(spark, current, new, spark.read.parquet(table_path(previous, "verdicts")))
+
+    version = run_stream(spark, data_dir, feed, derive, label, out_dir, max_files_per_trigger, advance=advance)
     return spark.read.parquet(table_path(version, "verdicts"))
 
 

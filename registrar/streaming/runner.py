@@ -1,18 +1,24 @@
-"""Micro-batch runner: keep a derived table exact while a request feed streams in.
+"""Micro-batch runner: keep derived tables exact while a request feed streams in.
 
 Each micro-batch of the feed is appended to a durable change log under the job's
 folder, keyed by batch id, so a batch replayed after a failure overwrites its own
-slot and is never applied twice. The derived tables are then re-derived from the
-snapshot and the whole log with the same batch operator as the offline job and
-written as a new version; a small marker names the latest complete version.
+slot and is never applied twice. Then a new version of the derived tables is
+written and a small marker names the latest complete version:
 
-Because the log is deduplicated by request_seq and every derivation replays it in
-request_seq order, late rows, replays and restarts (resuming from the streaming
-checkpoint in the same folder) all give the result of the offline job.
+* **incremental path**: when the batch's new requests (replays of logged requests
+  removed) all come after the log's highest request_seq, earlier verdicts cannot
+  change, so only the new requests are applied, to the previous version;
+* **full path**: when some request arrives late (a smaller request_seq than one
+  already applied), the version is re-derived from the snapshot and the whole log.
+
+Either way the log is deduplicated by request_seq and applied in request_seq
+order, so late rows, replays and restarts (resuming from the streaming checkpoint
+in the same folder) all give the result of the offline job.
 """
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable
 
@@ -23,7 +29,10 @@ from pyspark.sql import functions as F
 from registrar.sources import REQUEST_SCHEMAS
 from registrar.sources.tables import output_dir, table_path
 
+log_ = logging.getLogger(__name__)
+
 Derive = Callable[[SparkSession, DataFrame], dict[str, DataFrame]]
+Advance = Callable[[SparkSession, DataFrame, str], dict[str, DataFrame]]
 
 
 def feed_source(data_dir: str, feed: str) -> str:
@@ -34,10 +43,23 @@ def feed_source(data_dir: str, feed: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def _latest(spark: SparkSession, out: str):
+    try:
+        row = spark.read.parquet(f"{out}/latest").first()
+    except AnalysisException:
+        return None
+    return row
+
+
 def run_stream(spark: SparkSession, data_dir: str, feed: str, derive: Derive, label: str,
-               out_dir: str | None = None, max_files_per_trigger: int | None = None) -> str:
+               out_dir: str | None = None, max_files_per_trigger: int | None = None,
+               advance: Advance | None = None) -> str:
     """Stream ``feed`` to completion (available-now trigger) and return the folder of the
-    latest derived version. Reusing ``out_dir`` resumes where the last run stopped."""
+    latest derived version. Reusing ``out_dir`` resumes where the last run stopped.
+
+    ``derive(spark, log)`` builds a version from the whole log; ``advance(spark, new,
+    previous_version)`` builds it from the previous version and requests that all
+    come after it."""
     out = (out_dir or output_dir(spark, label)).rstrip("/")
     schema = REQUEST_SCHEMAS[feed]
     reader = spark.readStream.schema(schema)
@@ -48,23 +70,40 @@ def run_stream(spark: SparkSession, data_dir: str, feed: str, derive: Derive, la
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/log/batch={batch_id}")
         log = spark.read.schema(schema).parquet(f"{out}/log/batch=*")
+        prev = _latest(spark, out)
         version = f"{out}/versions/{batch_id}"
-        for name, df in derive(spark, log).items():
+        tables = None
+        high = None
+        if advance is not None and prev is not None and prev["batch"] < batch_id:
+            earlier = spark.read.parquet(f"{out}/log").filter(F.col("batch") <= prev["batch"]).select("request_seq")
+            new = (spark.read.schema(schema).parquet(f"{out}/log/batch={batch_id}")
+                   .join(earlier, "request_seq", "left_anti"))
+            low, high = new.agg(F.min("request_seq"), F.max("request_seq")).first()
+            if low is None:
+                tables = {name: spark.read.parquet(table_path(prev["version"], name)) for name in prev["names"]}
+                high = prev["high"]
+            elif prev["high"] is None or low > prev["high"]:
+                tables = advance(spark, new, prev["version"])
+        if tables is None:
+            log_.info("%s batch %d: re-derived from the whole log", label, batch_id)
+            tables = derive(spark, log)
+            high = log.agg(F.max("request_seq")).first()[0]
+        else:
+            log_.info("%s batch %d: applied incrementally", label, batch_id)
+        for name, df in tables.items():
             df.write.mode("overwrite").parquet(table_path(version, name))
-        spark.createDataFrame([(int(batch_id),)], "batch bigint").write.mode("overwrite").parquet(f"{out}/latest")
+        spark.createDataFrame([(int(batch_id), version, high, sorted(tables))],
+                              "batch bigint, version string, high bigint, names array<string>") \
+            .write.mode("overwrite").parquet(f"{out}/latest")
 
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).queryName(f"{label}_{os.path.basename(out)}").start())
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        latest = spark.read.parquet(f"{out}/latest").agg(F.max("batch")).first()[0]
-    except AnalysisException:
-        latest = None
+    latest = _latest(spark, out)
     if latest is None:
-        empty = spark.createDataFrame([], schema)
         version = f"{out}/versions/empty"
-        for name, df in derive(spark, empty).items():
+        for name, df in derive(spark, spark.createDataFrame([], schema)).items():
             df.write.mode("overwrite").parquet(table_path(version, name))
         return version
-    return f"{out}/versions/{latest}"
+    return latest["version"]

@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 
 from registrar.operators import enrollments as en
@@ -28,13 +29,14 @@ def split_feed(src: str, feed: str, parts: int, late: int = 50) -> tuple[str, li
     work = tempfile.mkdtemp(prefix="registrar-stream-test-")
     for t in SNAPSHOT_TABLES:
         shutil.copy(os.path.join(src, f"{t}.parquet"), os.path.join(work, f"{t}.parquet"))
-    table = pq.read_table(os.path.join(src, f"{feed}.parquet"))
+    table = pq.read_table(os.path.join(src, f"{feed}.parquet")).sort_by("request_seq")
     n = table.num_rows
-    late_rows = table.slice(0, late)
-    rest = table.slice(late, n - late)
+    late_rows = table.slice(n // 2, late)
+    rest = pa.concat_tables([table.slice(0, n // 2), table.slice(n // 2 + late, n)])
     size = -(-rest.num_rows // parts)
     chunks = [rest.slice(i * size, size) for i in range(parts)]
-    chunks[-1] = pa.concat_tables([chunks[-1], late_rows])
+    if late:
+        chunks[-1] = pa.concat_tables([chunks[-1], late_rows])
     chunks[0] = pa.concat_tables([chunks[0], chunks[0].slice(0, 5)])
     os.makedirs(os.path.join(work, f"{feed}.parquet"))
     return work, chunks
@@ -91,9 +93,10 @@ def test_stream_course_eval_restart_and_late_rows(spark):
     assert rows_of(got, list(want.columns)) == rows_of(want, list(want.columns))
 
 
-def test_stream_admit_enrollments_equals_batch(spark):
+@pytest.mark.parametrize("late", [0, 50])
+def test_stream_admit_enrollments_equals_batch(spark, late):
     src = sf_dir("sf0.001")
-    work, chunks = split_feed(src, "enrollment_requests", 3)
+    work, chunks = split_feed(src, "enrollment_requests", 3, late)
     for i, c in enumerate(chunks):
         write_chunk(work, "enrollment_requests", i, c)
     got = jobs.stream_admit_enrollments(spark, work, max_files_per_trigger=1)
@@ -101,3 +104,14 @@ def test_stream_admit_enrollments_equals_batch(spark):
     t = load_tables(spark, src)
     _, want, _ = en.admit_enrollments(spark, t, read_requests(spark, src, "enrollment_requests"))
     assert got.count() == want.count()
+
+
+def test_stream_admit_students_and_offerings_equal_batch(spark):
+    for feed, job, model in (("student_requests", jobs.stream_admit_students, sm.admit_students),
+                             ("offering_requests", jobs.stream_admit_offerings, sm.admit_offerings)):
+        src = sf_dir("sf0.01")
+        work, chunks = split_feed(src, feed, 3, late=5)
+        for i, c in enumerate(chunks):
+            write_chunk(work, feed, i, c)
+        got = job(spark, work, max_files_per_trigger=1)
+        assert {r.request_seq: r.rule for r in got.collect()} == model(src)
