@@ -28,8 +28,8 @@ from registrar.functions import fails, round_half_away, trimmed
 from registrar.operators import enrollment_checks as ec
 from registrar.operators.ordered import (
     prior_sum,
-    prior_sum_bucketed,
     reliable_checkpoint,
+    running_before,
     seq_bounds,
     settle,
 )
@@ -183,9 +183,8 @@ def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[T
         else:
             stale_o = out.filter(~accepted.eqNullSafe(F.col("acc_used"))).select(*OFFER_KEY).distinct()
             todo_o, keep_o = out.join(stale_o, OFFER_KEY, "left_semi"), out.join(stale_o, OFFER_KEY, "left_anti")
-        taken = prior_sum_bucketed(todo_o, OFFER_KEY, todo_o.filter(accepted), OFFER_KEY, F.lit(1),
-                                   "taken_before", bounds)
-        recounted = (todo_o.drop("taken_before").join(taken, "request_seq")
+        recounted = (running_before(todo_o.drop("taken_before"), OFFER_KEY, accepted.cast("int"),
+                                    "taken_before", bounds)
                      .withColumn("acc_used", accepted))
         merged = recounted if keep_o is None else keep_o.unionByName(recounted)
         return merged.withColumn("full", ec.offering_full(F.col("enrollments") + F.col("taken_before"),

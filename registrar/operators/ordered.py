@@ -137,6 +137,36 @@ def prior_sum_bucketed(probes: DataFrame, probe_keys: Sequence[str | Column],
             .select(SEQ, F.coalesce(F.col(out), F.lit(0).cast("bigint")).alias(out)))
 
 
+def running_before(df: DataFrame, keys: Sequence[str], value: Column, out: str,
+                   bounds: list[int] | None = None) -> DataFrame:
+    """``df`` with ``out`` = the sum of ``value`` over earlier rows (smaller request_seq)
+    of ``df`` with the same key; 0 for rows with a null key part.
+
+    When each request is both the probe and (if ``value`` is non-zero) the event, one
+    window over the key does it, with no union and no join back. With ``bounds`` a
+    hot key is split into request_seq ranges: a window per (key, range) plus the
+    prefix of earlier ranges from a small (key, range) table.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    v = F.coalesce(value.cast("bigint"), F.lit(0).cast("bigint"))
+    if not bounds:
+        w = Window.partitionBy(*keys).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn(out, F.when(present, F.coalesce(F.sum(v).over(w), F.lit(0))).otherwise(F.lit(0))
+                             .cast("bigint"))
+    b = df.withColumn("_b", _bucket(F.col(SEQ), bounds)).withColumn("_v", v)
+    w_in = Window.partitionBy(*keys, "_b").orderBy(SEQ).rowsBetween(Window.unboundedPreceding, -1)
+    totals = b.groupBy(*keys, "_b").agg(F.sum("_v").alias("_t"))
+    w_pre = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.withColumn("_pre", F.coalesce(F.sum("_t").over(w_pre), F.lit(0))).drop("_t")
+    return (b.withColumn("_in", F.coalesce(F.sum("_v").over(w_in), F.lit(0)))
+            .join(before, [*keys, "_b"], "left")
+            .withColumn(out, F.when(present, F.col("_in") + F.coalesce("_pre", F.lit(0))).otherwise(F.lit(0))
+                        .cast("bigint"))
+            .drop("_b", "_v", "_in", "_pre"))
+
+
 def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Materialize to a fresh folder under the shared checkpoint folder and read it
     back: the lineage is cut, a lost executor recomputes nothing before this point,
