@@ -11,7 +11,7 @@ Each ``*_SQL`` constant states the same report for DuckDB over the stored tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.functions import decimal_lit, mean_double, round_half_away
@@ -247,3 +247,46 @@ SELECT d.dept_id, d.dept_name,
 FROM d LEFT JOIN s USING (dept_id) LEFT JOIN p USING (dept_id) LEFT JOIN o USING (dept_id)
 LEFT JOIN e USING (dept_id)
 """
+
+
+# ---- student_cgpa ------------------------------------------------------------
+
+def student_cgpa(t: Tables, pass_grade: str = "5") -> DataFrame:
+    """Cumulative credit-weighted grade average after each term, over passed courses.
+
+    Terms are ordered by session then semester. The term sums are one aggregate; the
+    running sums are a window per student, whose size is the student's number of
+    terms, so no task holds more than one student's terms per key.
+    """
+    terms = (passed_with_credits(t, pass_grade).groupBy("student_id", "session", "semester")
+             .agg(F.sum(F.col("grade") * F.col("credits")).alias("_w"), F.sum("credits").alias("term_credits")))
+    w = (Window.partitionBy("student_id").orderBy("session", "semester")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (terms.withColumn("_cw", F.sum("_w").over(w))
+            .withColumn("cumulative_credits", F.sum("term_credits").over(w))
+            .select("student_id", "session", "semester",
+                    F.when(F.col("term_credits") != 0, F.col("_w").cast("double") / F.col("term_credits").cast("double"))
+                    .alias("sgpa"),
+                    "term_credits", "cumulative_credits",
+                    F.when(F.col("cumulative_credits") != 0,
+                           F.col("_cw").cast("double") / F.col("cumulative_credits").cast("double")).alias("cgpa")))
+
+
+STUDENT_CGPA_SQL = """
+WITH terms AS (
+  SELECT rtrim(sc.student_id) AS student_id, rtrim(sc.session) AS session, sc.semester,
+         sum(sc.grade * c.credits) AS w, sum(c.credits) AS term_credits
+  FROM student_courses sc JOIN courses c ON rtrim(sc.course_id) = rtrim(c.course_id)
+  WHERE sc.grade >= 5 GROUP BY 1, 2, 3),
+run AS (
+  SELECT *, sum(w) OVER (PARTITION BY student_id ORDER BY session, semester
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cw,
+            sum(term_credits) OVER (PARTITION BY student_id ORDER BY session, semester
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cc
+  FROM terms)
+SELECT student_id, session, semester,
+       CASE WHEN term_credits <> 0 THEN CAST(w AS DOUBLE) / CAST(term_credits AS DOUBLE) END AS sgpa,
+       CAST(term_credits AS DECIMAL(16,2)) AS term_credits, CAST(cc AS DECIMAL(26,2)) AS cumulative_credits,
+       CASE WHEN cc <> 0 THEN CAST(cw AS DOUBLE) / CAST(cc AS DOUBLE) END AS cgpa
+FROM run
+"""

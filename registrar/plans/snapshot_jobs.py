@@ -36,6 +36,11 @@ def student_semester_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return df
 
 
+def student_cgpa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative grade average after each term, over passed courses."""
+    return reports.student_cgpa(_t(spark, data_dir))
+
+
 def student_total_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.student_total_credits(_t(spark, data_dir))
 

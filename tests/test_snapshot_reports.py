@@ -12,6 +12,7 @@ CASES = [
     (jobs.course_eval, reports.COURSE_EVAL_SQL),
     (jobs.student_semester_summary, reports.STUDENT_SEMESTER_SUMMARY_SQL),
     (jobs.student_total_credits, reports.STUDENT_TOTAL_CREDITS_SQL),
+    (jobs.student_cgpa, reports.STUDENT_CGPA_SQL),
     (jobs.student_average_grade, reports.STUDENT_AVERAGE_GRADE_SQL),
     (jobs.student_term_load, reports.STUDENT_TERM_LOAD_SQL),
     (jobs.professor_session_load, reports.PROFESSOR_SESSION_LOAD_SQL),
