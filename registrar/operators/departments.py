@@ -49,19 +49,20 @@ def _prefix_is(code: str):
 def rename_verdict(t: Tables, code: str, new_code: str | None, new_name: str | None) -> str | None:
     target = new_code if new_code is not None else code
     d = t.department
-    parts = {"exists": d.filter(F.col("dept_id") == code),
-             "target_exists": d.filter(F.col("dept_id") == target)}
-    if new_name is not None:
-        parts["name_taken"] = d.filter((F.col("dept_name") == new_name) & (F.col("dept_id") != code))
-    else:
-        parts["name_long"] = d.filter((F.col("dept_id") == code) & (F.char_length("dept_name") > MAX_NAME_LENGTH))
-    n = _counts(parts)
+    resulting = d.filter(F.col("dept_id") == code).select(
+        F.coalesce(F.lit(new_name).cast("string"), F.col("dept_name")).alias("_n"))
+    n = _counts({
+        "exists": d.filter(F.col("dept_id") == code),
+        "target_exists": d.filter(F.col("dept_id") == target),
+        "name_taken": d.filter(F.col("dept_id") != code).join(resulting, F.col("dept_name") == F.col("_n"),
+                                                               "left_semi"),
+        "name_long": resulting.filter(F.char_length("_n") > MAX_NAME_LENGTH),
+    })
     if n["exists"] == 0:
         return "missing"
     if target != code and n["target_exists"] > 0:
         return "code_in_use"
-    if (len(target) > MAX_CODE_LENGTH or (new_name is not None and len(new_name) > MAX_NAME_LENGTH)
-            or n.get("name_taken", 0) > 0 or n.get("name_long", 0) > 0):
+    if len(target) > MAX_CODE_LENGTH or n["name_taken"] > 0 or n["name_long"] > 0:
         return "constraint"
     return None
 

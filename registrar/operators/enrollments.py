@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from registrar.functions import fails, round_half_away, trimmed
 from registrar.operators import enrollment_checks as ec
 from registrar.operators.ordered import (
+    seq_range,
     prior_sum,
     reliable_checkpoint,
     running_before,
@@ -43,8 +44,10 @@ FOLD_REQUEST_COLUMNS = ["request_seq", "student_id", "course_id", "session", "se
                         "tot_credits", "full", "fy", "static_bad"]
 # Requests folded per pandas call: a bucket of whole students of about this many requests.
 FOLD_BUCKET_ROWS = 20_000
+# A student with more insert requests than this is folded in request_seq ranges, in parallel.
+HOT_STUDENT_ROWS = 50_000
 NULL_STUDENT = "\u0001"
-FOLD_STORED_COLUMNS = ["student_id", "course_id", "session", "semester", "cents"]
+FOLD_STORED_COLUMNS = ["student_id", "course_id", "session", "semester", "cents", "_extra"]
 
 
 def _round_cents(cents: int) -> int:
@@ -61,7 +64,9 @@ def fold_students(reqs: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
     request_seq order.
 
     ``full`` (the seat rule) comes from the offering pass; every other rule reads
-    the state left by the student's stored and earlier accepted enrollments.
+    the state left by the student's stored and earlier accepted enrollments. Rows
+    marked ``_extra`` are enrollments accepted in earlier request_seq ranges of a
+    student folded range by range; the balance then starts refreshed.
     """
     state: dict = {}
 
@@ -72,8 +77,9 @@ def fold_students(reqs: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
                                "total": 0, "balance": None, "fresh": True}
         return st
 
-    for sid, cid, ses, sem, cents in zip(*(stored[c].tolist() for c in FOLD_STORED_COLUMNS)):
+    for sid, cid, ses, sem, cents, extra in zip(*(stored[c].tolist() for c in FOLD_STORED_COLUMNS)):
         st = student(sid)
+        st["extra"] = st.get("extra", False) or bool(extra)
         key = (ses, int(sem))
         st["courses"][key].add(cid)
         st["held"].add(cid)
@@ -88,7 +94,10 @@ def fold_students(reqs: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         st = student(sid)
         if st["fresh"]:
             st["fresh"] = False
-            st["balance"] = None if _missing(tot) else int(tot)
+            if st.get("extra"):
+                st["balance"] = _round_cents(st["total"])
+            else:
+                st["balance"] = None if _missing(tot) else int(tot)
         if full:
             rules.append("capacity")
             continue
@@ -141,21 +150,40 @@ def stored_for_requesters(t: Tables, base: DataFrame) -> DataFrame:
             .select("student_id", "course_id", "session", "semester", _cents("credits").alias("cents")))
 
 
-def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tables, DataFrame, int]:
+def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame,
+                      hot_student_rows: int = HOT_STUDENT_ROWS) -> tuple[Tables, DataFrame, int]:
     """Ordered admission of insert requests.
 
     Returns the new tables (enrollments inserted, seats counted, balances refreshed
     for students who gained an enrollment), one verdict per request and the number
     of rounds the resolution took. After the first round only students whose seat
-    flags changed are refolded, and only offerings whose acceptances changed are
-    recounted.
+    flags (or, for range-folded students, earlier-range acceptances) changed are
+    refolded, and only offerings whose acceptances changed are recounted.
+
+    A student with more than ``hot_student_rows`` requests is folded per request_seq
+    range: each range starts from the stored rows plus the student's acceptances in
+    earlier ranges of the previous round (a few rows: a student holds each course
+    once and at most five per term), so no task holds all of that student's requests.
     """
-    base = reliable_checkpoint(spark, admission_base(t, req).withColumn(
-        "_sk", F.coalesce("student_id", F.lit(NULL_STUDENT))))
-    stored = reliable_checkpoint(spark, stored_for_requesters(t, base).withColumn("_sk", F.col("student_id")))
+    base = admission_base(t, req).withColumn("_sk", F.coalesce("student_id", F.lit(NULL_STUDENT)))
+    hot = (base.groupBy("_sk").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_student_rows)
+           .select("_sk", F.lit(True).alias("_hot")))
+    base = reliable_checkpoint(spark, base.join(hot, "_sk", "left")
+                               .withColumn("_hot", F.coalesce("_hot", F.lit(False))))
     rows = base.count()
     buckets = max(1, -(-rows // FOLD_BUCKET_ROWS))
     bounds = seq_bounds(base, buckets=max(1, min(256, rows // 100_000)))
+    hot_bounds = seq_bounds(base, buckets=max(1, min(4096, -(-rows // hot_student_rows))))
+    parts = len(hot_bounds) + 1
+    base = base.withColumn("_part", F.when(F.col("_hot"), seq_range(F.col("request_seq"), hot_bounds))
+                           .otherwise(F.lit(0)))
+    hot_keys = base.filter("_hot").select("_sk").distinct()
+    stored = stored_for_requesters(t, base).withColumn("_sk", F.col("student_id"))
+    stored = reliable_checkpoint(spark, stored.join(hot_keys.withColumn("_hot", F.lit(True)), "_sk", "left")
+                                 .withColumn("_part", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0),
+                                                                                                 F.lit(parts - 1)))
+                                                                .otherwise(F.array(F.lit(0)))))
+                                 .withColumn("_extra", F.lit(False)).drop("_hot"))
     fold_schema = "request_seq bigint, rule string"
 
     def bucket(df: DataFrame) -> DataFrame:
@@ -166,16 +194,24 @@ def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[T
     def step(cur: DataFrame) -> DataFrame:
         # the first round judges everything; later ones only what a changed flag touches
         everything, first[0] = first[0], False
+        earlier = (cur.filter(F.col("_hot") & F.col("rule").isNull() & (F.col("_part") < parts - 1))
+                   .select("_sk", "student_id", "course_id", "session", "semester", "cents",
+                           F.explode(F.sequence(F.col("_part") + 1, F.lit(parts - 1))).alias("_part"),
+                           F.lit(True).alias("_extra")))
+        context = stored.unionByName(earlier)
         if everything:
-            todo, keep, mine = cur, None, stored
+            todo, keep, mine = cur, None, context
         else:
-            stale = cur.filter(~F.col("full").eqNullSafe(F.col("full_used"))).select("_sk").distinct()
+            changed = ~F.col("full").eqNullSafe(F.col("full_used")) | (
+                F.col("_hot") & ~F.col("rule").eqNullSafe(F.col("_rule_in")))
+            stale = cur.filter(changed).select("_sk").distinct()
             todo, keep = cur.join(stale, "_sk", "left_semi"), cur.join(stale, "_sk", "left_anti")
-            mine = stored.join(stale, "_sk", "left_semi")
-        judged = (bucket(todo.select("_sk", *FOLD_REQUEST_COLUMNS)).groupBy("_fb")
-                  .cogroup(bucket(mine).groupBy("_fb"))
+            mine = context.join(stale, "_sk", "left_semi")
+        judged = (bucket(todo.select("_sk", "_part", *FOLD_REQUEST_COLUMNS)).groupBy("_fb", "_part")
+                  .cogroup(bucket(mine).groupBy("_fb", "_part"))
                   .applyInPandas(lambda a, b: fold_students(a, b), fold_schema))
-        refolded = todo.drop("rule").join(judged, "request_seq").withColumn("full_used", F.col("full"))
+        refolded = (todo.withColumn("_rule_in", F.col("rule")).drop("rule").join(judged, "request_seq")
+                    .withColumn("full_used", F.col("full")))
         out = reliable_checkpoint(spark, refolded if keep is None else keep.unionByName(refolded))
         accepted = F.col("rule").isNull()
         if everything:
@@ -187,13 +223,19 @@ def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[T
                                     "taken_before", bounds)
                      .withColumn("acc_used", accepted))
         merged = recounted if keep_o is None else keep_o.unionByName(recounted)
-        return merged.withColumn("full", ec.offering_full(F.col("enrollments") + F.col("taken_before"),
-                                                          F.col("capacity")))
-
-    seed = base.withColumns({"rule": F.lit(None).cast("string"), "full_used": F.lit(None).cast("boolean"),
-                             "acc_used": F.lit(None).cast("boolean"), "taken_before": F.lit(0).cast("bigint")})
-    settled, rounds = settle(spark, seed, ec.offering_full(F.col("enrollments"), F.col("capacity")),
-                             step, label="admit_enrollments", flag="full")
+        return (merged.withColumn("full", ec.offering_full(F.col("enrollments") + F.col("taken_before"),
+                                                           F.col("capacity")))
+                .withColumn("_state", F.when(F.col("_hot"), F.concat_ws("|", F.col("full").cast("string"),
+                                                                        F.coalesce("rule", F.lit(""))))
+                            .otherwise(F.col("full").cast("string"))))
+
+    # "pending" until a request is first folded, so no acceptance is assumed before then
+    seed = base.withColumns({"rule": F.lit("pending"), "full_used": F.lit(None).cast("boolean"),
+                             "acc_used": F.lit(None).cast("boolean"), "taken_before": F.lit(0).cast("bigint"),
+                             "_rule_in": F.lit(None).cast("string"),
+                             "full": ec.offering_full(F.col("enrollments"), F.col("capacity"))})
+    settled, rounds = settle(spark, seed, F.lit(None).cast("string"), step, label="admit_enrollments",
+                             flag="_state")
     verdicts = settled.select("request_seq", F.col("rule").isNull().alias("accepted"), "rule",
                               ec.rule_message(F.col("rule")).alias("message"))
     accepted = settled.filter(F.col("rule").isNull()).select(*ROW)

@@ -93,7 +93,8 @@ def seq_bounds(df: DataFrame, buckets: int = 64, relative_error: float = 0.001)
     return sorted(set(int(q) for q in qs))
 
 
-def _bucket(seq: Column, bounds: list[int]) -> Column:
+def seq_range(seq: Column, bounds: list[int]) -> Column:
+    """Index of the request_seq range (between consecutive bounds) holding ``seq``."""
     if not bounds:
         return F.lit(0)
     arr = F.array(*[F.lit(b).cast("bigint") for b in bounds])
@@ -120,7 +121,7 @@ def prior_sum_bucketed(probes: DataFrame, probe_keys: Sequence[str | Column],
     for c in kcols:
         present = present & F.col(c).isNotNull()
     both = (p.filter(present).unionByName(e.filter(present))
-            .withColumn("_b", _bucket(F.col("_s"), bounds)))
+            .withColumn("_b", seq_range(F.col("_s"), bounds)))
     # running sum inside each (key, range)
     w_in = (Window.partitionBy(*kcols, "_b").orderBy("_s", "_kind")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -155,7 +156,7 @@ def running_before(df: DataFrame, keys: Sequence[str], value: Column, out: str,
         w = Window.partitionBy(*keys).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, -1)
         return df.withColumn(out, F.when(present, F.coalesce(F.sum(v).over(w), F.lit(0))).otherwise(F.lit(0))
                              .cast("bigint"))
-    b = df.withColumn("_b", _bucket(F.col(SEQ), bounds)).withColumn("_v", v)
+    b = df.withColumn("_b", seq_range(F.col(SEQ), bounds)).withColumn("_v", v)
     w_in = Window.partitionBy(*keys, "_b").orderBy(SEQ).rowsBetween(Window.unboundedPreceding, -1)
     totals = b.groupBy(*keys, "_b").agg(F.sum("_v").alias("_t"))
     w_pre = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -48,6 +48,13 @@ def test_code_change_is_carried_everywhere(spark):
     assert ("EEE", "Power") in collect(new.department, "dept_id", "dept_name")
 
 
+def test_kept_name_held_by_another_department(spark):
+    t = snapshot(spark, department=DEPTS + [("MEC", "Electrical")])
+    _, v = dp.rename_departments(spark, t, requests(spark, [(1, None, "update", "MEC", "MCH", None),
+                                                            (2, None, "update", "CS", "CSY", None)]))
+    assert collect(v, "request_seq", "rule") == {(1, "constraint"), (2, None)}
+
+
 def test_deletions(spark):
     t = snapshot(spark)
     req = requests(spark, [(1, None, "delete", "CSE", None, None), (2, None, "delete", "CS", None, None),

@@ -26,3 +26,12 @@ def test_equals_serial_model(spark, sf, operator, model):
     assert len(got) == len(want)
     wrong = [(k, got.get(k), v) for k, v in want.items() if got.get(k) != v]
     assert not wrong, wrong[:10]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_students_folded_in_ranges_give_the_same_verdicts(spark, sf):
+    d = sf_dir(sf)
+    _, verdicts, _ = en.admit_enrollments(spark, load_tables(spark, d), read_requests(spark, d, "enrollment_requests"),
+                                          hot_student_rows=20)
+    got = {r.request_seq: r.rule for r in verdicts.collect()}
+    assert got == sm.admit_enrollments(d)
