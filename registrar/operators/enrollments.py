@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from registrar.functions import fails, round_half_away, trimmed
 from registrar.operators import enrollment_checks as ec
 from registrar.operators.ordered import (
-    seq_range,
     prior_sum,
+    prior_sum_bucketed,
     reliable_checkpoint,
+    seq_range,
     running_before,
     seq_bounds,
     settle,
@@ -317,7 +318,7 @@ def update_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[
         ek = [F.col("_e0"), F.col("_e1")]
         old_now = prior_sum(cur, key_old, ev, ek, "_d", "old_delta")
         new_now = prior_sum(cur, key_new, ev, ek, "_d", "new_delta")
-        bal = prior_sum(cur, ["student_id"], acc, ["student_id"], "delta", "bal_delta")
+        bal = prior_sum_bucketed(cur, ["student_id"], acc, ["student_id"], "delta", "bal_delta", bounds)
         j = (cur.drop("old_delta", "new_delta", "bal_delta", "rule")
              .join(old_now, "request_seq").join(new_now, "request_seq").join(bal, "request_seq"))
         old_n = F.coalesce("old_n0", F.lit(0)) + F.col("old_delta")
@@ -328,6 +329,7 @@ def update_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[
                 .when(F.col("static_bad") | (old_n > 1) | held_other | negative, F.lit("constraint")))
         return j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
 
+    bounds = seq_bounds(upd, buckets=max(1, min(256, upd.count() // 100_000)))
     seed = base.withColumns({"old_delta": F.lit(0).cast("bigint"), "new_delta": F.lit(0).cast("bigint"),
                              "bal_delta": F.lit(0).cast("bigint"), "rule": F.lit(None).cast("string")})
     settled, rounds = settle(spark, seed, ~F.col("static_bad") & F.coalesce(F.col("old_n0") == 1, F.lit(False)),
@@ -380,13 +382,14 @@ def drop_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Ta
     def step(cur: DataFrame) -> DataFrame:
         acc = cur.filter(F.col("accepted"))
         gone = prior_sum(cur, key, acc, key, F.lit(1), "dropped_before")
-        spent = prior_sum(cur, ["student_id"], acc, ["student_id"], "refund", "refunded_before")
+        spent = prior_sum_bucketed(cur, ["student_id"], acc, ["student_id"], "refund", "refunded_before", bounds)
         j = cur.drop("dropped_before", "refunded_before", "rule").join(gone, "request_seq").join(spent, "request_seq")
         rule = (F.when(~F.col("exists") | (F.col("dropped_before") > 0), F.lit("missing"))
                 .when(fails(F.col("tot_credits") - F.col("refunded_before") - F.col("refund") < 0),
                       F.lit("constraint")))
         return j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
 
+    bounds = seq_bounds(drops, buckets=max(1, min(256, drops.count() // 100_000)))
     seed = drops.withColumns({"dropped_before": F.lit(0).cast("bigint"),
                               "refunded_before": F.lit(0).cast("bigint"), "rule": F.lit(None).cast("string")})
     settled, rounds = settle(spark, seed, F.col("exists"), step, label="drop_enrollments")

@@ -108,8 +108,11 @@ def prior_sum_bucketed(probes: DataFrame, probe_keys: Sequence[str | Column],
 
     Within a request_seq range the running sum is a window over (key, range), so a
     hot key spreads over as many tasks as there are ranges; the sums of earlier
-    ranges come from a small (key, range) table prefix-summed per key.
+    ranges come from a small (key, range) table prefix-summed per key. Without
+    bounds it is ``prior_sum``.
     """
+    if not bounds:
+        return prior_sum(probes, probe_keys, events, event_keys, value, out)
     n = len(probe_keys)
     kcols = [f"_k{i}" for i in range(n)]
     value = F.col(value) if isinstance(value, str) else value
