@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from registrar.operators.ordered import prior_sum, prior_sum_bucketed, running_before
 
 
-
 def test_running_sums_equal_brute_force(spark):
     rows = [(i * 7 % 401, str(i % 3) if i % 11 else None, i % 5) for i in range(401)]
     df = spark.createDataFrame(rows, "request_seq bigint, k string, v int")
