@@ -25,9 +25,6 @@ MAX_TOTAL_CREDITS = 60
 FIRST_YEAR_COURSE_CREDITS = 5
 MAX_TERM_CREDITS = 26
 
-RULE_ORDER = ["capacity", "term_course_limit", "total_credit_limit", "first_year_course",
-              "constraint", "term_credit_limit"]
-
 
 def enrollment_inserts(req: DataFrame) -> DataFrame:
     """Insert requests, one per request_seq, key strings without trailing blanks."""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from registrar.functions import (
     decimal_lit,
     email_matches,
-    first_rule,
     id_dept,
     id_serial_text,
     id_year_text,
