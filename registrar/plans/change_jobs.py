@@ -136,7 +136,7 @@ def apply_change_requests(spark: SparkSession, data_dir: str, out_dir: str | Non
     verdicts = []
     for feed, operator in phases:
         new, v = operator(spark, t, feeds[feed])[:2]
-        t = type(t)(**{k: reliable_checkpoint(spark, df) for k, df in new.items()})
+        t = type(t)(**{k: df if df is getattr(t, k) else reliable_checkpoint(spark, df) for k, df in new.items()})
         cols = v.columns
         verdicts.append(v.select(
             F.lit(feed).alias("feed"), F.lit(operator.__name__).alias("operation"), "request_seq", "accepted",
