@@ -9,29 +9,49 @@ over the whole feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.operators import enrollments as en
 from registrar.operators import offerings as of
 from registrar.operators import reports
 from registrar.operators import students as so
-from registrar.operators.enrollment_log import apply_enrollment_changes
+from registrar.operators.enrollment_log import apply_enrollment_changes, change_log
 from registrar.sources import load_tables
 from registrar.sources.tables import table_path
 from registrar.streaming.runner import run_stream
 
 
-def _stream_report(spark, data_dir, out_dir, report, name, max_files_per_trigger):
-    t = load_tables(spark, data_dir)
+def _matching(df: DataFrame, keys: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``cols`` in which nulls match nulls (null groups are groups too)."""
+    k = keys.select(*[F.col(c).alias(f"_t_{c}") for c in cols])
+    cond = None
+    for c in cols:
+        part = F.col(c).eqNullSafe(F.col(f"_t_{c}"))
+        cond = part if cond is None else cond & part
+    return df.join(k, cond, how)
 
-    def from_rows(spark: SparkSession, rows: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
-        rows = apply_enrollment_changes(spark, rows, log)
-        return {"student_courses": rows, name: report(t.with_(student_courses=rows))}
+
+def _stream_report(spark, data_dir, out_dir, report, name, group, max_files_per_trigger):
+    """A report over the changed enrollments, kept current. After a batch without late
+    rows only the report groups its changes touch (through their new or old row) are
+    recomputed; the rest of the previous version is kept."""
+    t = load_tables(spark, data_dir)
 
     def derive(spark: SparkSession, log: DataFrame) -> dict[str, DataFrame]:
-        return from_rows(spark, t.student_courses, log)
+        rows = apply_enrollment_changes(spark, t.student_courses, log)
+        return {"student_courses": rows, name: report(t.with_(student_courses=rows))}
 
     def advance(spark: SparkSession, new: DataFrame, previous: str) -> dict[str, DataFrame]:
-        return from_rows(spark, spark.read.parquet(table_path(previous, "student_courses")), new)
+        rows = apply_enrollment_changes(spark, spark.read.parquet(table_path(previous, "student_courses")), new)
+        changes = change_log(new)
+        touched = (changes.select(*[F.col("new").getField(c).alias(c) for c in group])
+                   .unionByName(changes.filter(F.col("okey").isNotNull())
+                                .select(*[F.col("old").getField(c).alias(c) for c in group]))
+                   .distinct())
+        kept = _matching(spark.read.parquet(table_path(previous, name)), touched, group, "left_anti")
+        fresh = _matching(report(t.with_(student_courses=_matching(rows, touched, group, "left_semi"))),
+                          touched, group, "left_semi")
+        return {"student_courses": rows, name: kept.unionByName(fresh)}
 
     version = run_stream(spark, data_dir, "enrollment_requests", derive, name, out_dir, max_files_per_trigger,
                          advance=advance)
@@ -41,21 +61,22 @@ def _stream_report(spark, data_dir, out_dir, report, name, max_files_per_trigger
 def stream_course_eval(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Course grade statistics kept current under a stream of enrollment changes."""
-    return _stream_report(spark, data_dir, out_dir, reports.course_eval, "course_eval", max_files_per_trigger)
+    return _stream_report(spark, data_dir, out_dir, reports.course_eval, "course_eval",
+                          ["course_id", "session", "semester"], max_files_per_trigger)
 
 
 def stream_semester_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-term weighted grade average kept current under a stream of enrollment changes."""
     return _stream_report(spark, data_dir, out_dir, reports.student_semester_summary, "student_semester_summary",
-                          max_files_per_trigger)
+                          ["student_id", "session", "semester"], max_files_per_trigger)
 
 
 def stream_student_credit_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Each student's recomputed credit total kept current under a stream of changes."""
     return _stream_report(spark, data_dir, out_dir, reports.student_total_credits, "student_total_credits",
-                          max_files_per_trigger)
+                          ["student_id"], max_files_per_trigger)
 
 
 def _stream_admission(spark, data_dir, out_dir, feed, operator, written, label, max_files_per_trigger):

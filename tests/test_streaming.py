@@ -115,3 +115,23 @@ def test_stream_admit_students_and_offerings_equal_batch(spark):
             write_chunk(work, feed, i, c)
         got = job(spark, work, max_files_per_trigger=1)
         assert {r.request_seq: r.rule for r in got.collect()} == model(src)
+
+
+@pytest.mark.parametrize("job,report", [
+    (jobs.stream_course_eval, reports.course_eval),
+    (jobs.stream_semester_summary, reports.student_semester_summary),
+    (jobs.stream_student_credit_totals, reports.student_total_credits),
+])
+def test_report_streams_equal_offline_reports(spark, job, report):
+    src = sf_dir("odd")
+    work, chunks = split_feed(src, "enrollment_requests", 4, late=30)
+    out = tempfile.mkdtemp(prefix="registrar-stream-out-")
+    for i, c in enumerate(chunks[:3]):
+        write_chunk(work, "enrollment_requests", i, c)
+    job(spark, work, out_dir=out, max_files_per_trigger=1).count()
+    write_chunk(work, "enrollment_requests", 3, chunks[3])
+    got = job(spark, work, out_dir=out, max_files_per_trigger=1).toPandas()
+    t = load_tables(spark, src)
+    rows = apply_enrollment_changes(spark, t.student_courses, read_requests(spark, src, "enrollment_requests"))
+    want = report(t.with_(student_courses=rows)).toPandas()
+    assert rows_of(got, list(want.columns)) == rows_of(want, list(want.columns))
