@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm import personal_data, quality_rules, url_filter
+from registrar.llm import bpe_automaton, packing, personal_data, quality_rules, url_filter
 
 #: Host, path, verdict: the site policy of the crawl.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -17,6 +19,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of the line rules for every document."""
     return quality_rules.clean_documents(read_table(spark, data_dir, "documents")).select(
@@ -39,3 +45,18 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(placed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"),
                         placed(F.col("spans")).alias("spans"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences of at most 4,096: where every piece lies."""
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by the byte-level vocabulary and decoded again, as digests."""
+    file = _vocabulary("byte_bpe_50k.json")
+    encoded = bpe_automaton.encode_documents(read_table(spark, data_dir, "documents"), file)
+    return bpe_automaton.decode_documents(encoded, file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
