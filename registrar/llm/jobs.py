@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm import bpe_automaton, packing, personal_data, quality_rules, url_filter
+from registrar.llm import (bpe_automaton, masked_lm, near_duplicates, nearest, packing, personal_data, quality_network,
+                           quality_rules, url_filter)
 
 #: Host, path, verdict: the site policy of the crawl.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"),
@@ -60,3 +61,37 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return bpe_automaton.decode_documents(encoded, file).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How good each document is, by a network trained on labelled documents outside the held-out third."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    net = quality_network.train_quality_network(quality_training_rows(docs, labels))
+    return quality_network.score_documents(docs, net).select(
+        "doc_id", F.coalesce(_held_out("doc_id"), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _held_out(key: str) -> Column:
+    return F.crc32(F.col(key).cast("string")) % 3 == 1
+
+
+def quality_training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Text and quality of the labelled documents that a model may learn from."""
+    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality").filter(~_held_out("doc_id")), "doc_id")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0, 20)
+
+
+def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a model of the whole corpus predicts each document's tokens."""
+    docs, file = read_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json")
+    return masked_lm.score_documents(docs, masked_lm.train_masked_model(docs, file), file)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))

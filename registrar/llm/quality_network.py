@@ -44,11 +44,6 @@ class Training:
     seed: int = 7
 
 
-def _pair(x: np.ndarray) -> np.ndarray:
-    """Each row beside the next one; the last beside itself."""
-    return np.concatenate([x, np.concatenate([x[1:], x[-1:]])], axis=1)
-
-
 class QualityNetwork:
     def __init__(self, how: Training = Training()):
         draw = np.random.default_rng(how.seed)
@@ -62,7 +57,10 @@ class QualityNetwork:
         w = self.weights
         blocks = np.array([len(t) // BLOCK + 1 for t in texts])
         raw = np.frombuffer(b"".join(t.ljust(n * BLOCK, b"\0") for t, n in zip(texts, blocks)), np.uint8)
-        windows = _pair(w["bytes"][raw].reshape(len(raw) // STEP, -1))
+        steps = w["bytes"][raw].reshape(len(raw) // STEP, -1)
+        windows = np.concatenate([steps, np.roll(steps, -1, 0)], axis=1)  # each step and the next one
+        last = np.cumsum(blocks) * HOP - 1  # a document's last step stands beside itself
+        windows[last, steps.shape[1]:] = steps[last]
         answers = np.maximum(windows @ w["filters"] + w["filter_bias"], 0)
         by_block = answers.reshape(-1, HOP, answers.shape[1])
         means, tops = by_block.mean(1), by_block.max(1)
@@ -73,7 +71,8 @@ class QualityNetwork:
         pooled = np.maximum.reduceat(found, starts)
         score = 1 / (1 + np.exp(-(pooled @ w["out"] + w["out_bias"][0]).astype(np.float64)))
         return {"raw": raw, "windows": windows, "answers": answers, "by_block": by_block, "tops": tops, "later": later,
-                "chunks": chunks, "found": found, "pooled": pooled, "starts": starts, "blocks": blocks, "score": score}
+                "chunks": chunks, "found": found, "pooled": pooled, "starts": starts, "blocks": blocks,
+                "last": last, "score": score}
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         return self._forward(texts)["score"]
@@ -92,13 +91,15 @@ class QualityNetwork:
         own = x["tops"] >= x["tops"][x["later"]]
         to_tops += to_chunks[:, f:] * own
         np.add.at(to_tops, x["later"], to_chunks[:, f:] * ~own)
-        to_answers = ((to_means / HOP)[:, None] + to_tops[:, None] * (x["by_block"] == x["tops"][:, None])).reshape(x["answers"].shape)
+        top = x["by_block"] == x["tops"][:, None]
+        to_answers = ((to_means / HOP)[:, None] + (to_tops / top.sum(1))[:, None] * top).reshape(x["answers"].shape)
         to_answers *= x["answers"] > 0
         to_windows = to_answers @ w["filters"].T
         half = to_windows.shape[1] // 2
-        to_steps = to_windows[:, :half].copy()
-        to_steps[1:] += to_windows[:-1, half:]
-        to_steps[-1] += to_windows[-1, half:]
+        to_steps, to_next = to_windows[:, :half].copy(), to_windows[:, half:]
+        to_steps[x["last"]] += to_next[x["last"]]
+        to_next[x["last"]] = 0
+        to_steps[1:] += to_next[:-1]
         to_bytes = to_steps.reshape(len(x["raw"]), -1)
         return {"bytes": np.stack([np.bincount(x["raw"], c, 256) for c in to_bytes.T], 1), "filters": x["windows"].T @ to_answers,
                 "filter_bias": to_answers.sum(0), "patterns": x["chunks"].T @ to_found, "pattern_bias": to_found.sum(0),
@@ -144,15 +145,19 @@ def train_quality_network(labelled: DataFrame, text: str = "text", label: str =
 
 def score_documents(docs: DataFrame, net: QualityNetwork, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key and score (0 to 1, higher: better) of every row."""
-    source = keyed_texts(docs, key, text)
-    schema = T.StructType([T.StructField("key", source.schema["key"].dataType), T.StructField("score", T.DoubleType())])
+    return with_score(keyed_texts(docs, key, text), net, "score").select(F.col("key").alias(key), "score")
+
+
+def with_score(docs: DataFrame, net: QualityNetwork, into: str = "score", text: str = "text") -> DataFrame:
+    """``docs`` with a column ``into``: the score of its text."""
+    schema = T.StructType([*docs.schema, T.StructField(into, T.DoubleType())])
     packed = pickle.dumps(net.weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = QualityNetwork()
         own.weights = pickle.loads(packed)
-        for batch in small_slices(batches, most_bytes=250_000):
-            scores = own.score([x.encode() for x in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(scores, pa.float64())], names=["key", "score"])
+        for batch in small_slices(batches, text, 250_000):
+            scores = own.score([(x or "").encode() for x in batch.column(text).to_pylist()])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=schema.names)
 
-    return source.mapInArrow(score, schema).withColumnRenamed("key", key)
+    return docs.mapInArrow(score, schema)

@@ -88,13 +88,19 @@ def _repeat_positions(windows: Column, repeated: Column, ordered: Column) -> Col
 
 def clean_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     rules: LineRules = LineRules()) -> DataFrame:
-    """Per row of ``docs``: key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (all
-    long), base_failed, lost_share, kept and clean_text (the text without failing lines).
+    """Per row of ``docs``: key and the measures and verdict of ``with_verdict``."""
+    return with_verdict(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", rules, "found").select(
+        F.col("key").alias(key), "found.*")
+
+
+def with_verdict(docs: DataFrame, text: str = "text", rules: LineRules = LineRules(), into: str = "judged") -> DataFrame:
+    """``docs`` with a struct ``into``: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words
+    (all long), base_failed, kept, lost_share and clean_text (the text without failing lines).
 
     ``n_repeat_words`` counts words in three-word windows found twice or more in the text; windows
     are compared by 64-bit hashes.
     """
-    measured = (docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    measured = (docs.select(F.struct("*").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
                 .withColumn("words", _words(F.col("text")))
                 .withColumn("lines", F.split("text", "\n")))
     words, lines, windows, repeated = (F.col(x) for x in ("words", "lines", "windows", "repeated"))
@@ -113,7 +119,7 @@ def clean_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 .withColumn("repeats", _repeat_positions(windows, repeated, F.col("ordered"))))
     repeats, size = F.col("repeats"), F.char_length("text")
     measured = measured.select(
-        "key", F.size(words).cast("long").alias("n_words"),
+        "doc", F.size(words).cast("long").alias("n_words"),
         F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.when(F.col("text").rlike(f"[{SYMBOLS}]"), size - F.char_length(F.translate("text", SYMBOLS, "")))
         .otherwise(0).cast("long").alias("n_symbols"),
@@ -121,10 +127,12 @@ def clean_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         F.aggregate(F.transform(repeats, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(repeats, k + 1) - x, F.lit(3)))),
                     F.lit(0), lambda a, b: a + b).cast("long").alias("n_repeat_words"),
         F.when(size > 0, 1 - F.char_length("clean") / size).otherwise(0.0).alias("lost_share"),
-        F.col("clean").alias("clean_text"))
+        F.col("clean").alias("clean_text"),
+        # Filters on the verdict stay behind a projection that numbers rows. Pushed further down, they
+        # would hold a copy of all the steps above for each use of a step.
+        F.monotonically_increasing_id().alias("row"))
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
-    return measured.select(
-        F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & (F.col("lost_share") <= rules.max_lost)).alias("kept"),
-        "lost_share", "clean_text")
+    return measured.select("doc.*", F.struct(
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("lost_share") <= rules.max_lost) & (F.col("row") >= 0)).alias("kept"), "lost_share", "clean_text").alias(into))
