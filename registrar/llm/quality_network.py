@@ -134,12 +134,14 @@ class QualityNetwork:
 
 
 def train_quality_network(labelled: DataFrame, text: str = "text", label: str = "quality", how: Training = Training()) -> QualityNetwork:
-    """``labelled`` has a text and a label (1 good, 0 bad). At most ``how.rows`` of its rows are used,
-    chosen by a hash of their text, which does not depend on how the table is stored."""
+    """``labelled`` has a text and a label (1 good, 0 bad). Of more than ``how.rows`` rows, an even
+    share is used, chosen by a hash of the text, so that about as many reach the driver."""
     good = F.col(label).cast("int")
-    sample = (labelled.select(F.encode(F.coalesce(text, F.lit("")), "utf-8").alias("text"), good.alias("label"))
-              .filter(F.col("label").isin(0, 1) & (F.octet_length("text") <= how.row_bytes))
-              .withColumn("order", F.xxhash64("text")).orderBy("order", "label").limit(how.rows).toPandas())
+    usable = (labelled.select(F.encode(F.coalesce(text, F.lit("")), "utf-8").alias("text"), good.alias("label"))
+              .filter(F.col("label").isin(0, 1) & (F.octet_length("text") <= how.row_bytes)))
+    share = int(1_000_000 * min(1.0, how.rows / max(1, usable.count())))
+    sample = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * how.rows).toPandas()
+    sample = sample.sort_values(["text", "label"], ignore_index=True)
     return QualityNetwork.trained([bytes(x) for x in sample["text"]], sample["label"].to_numpy(np.float64), how)
 
 
