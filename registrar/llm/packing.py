@@ -120,14 +120,16 @@ def place_pieces(pieces: DataFrame, capacity: int, bucket_rows: int = 4096) -> D
     spark = pieces.sparkSession
     sizes = spark.createDataFrame([(k, -(-n // bucket_rows)) for k, n in counts.items()], "length long, buckets long")
     plan = spark.createDataFrame(runs, "length long, first_rank long, pieces long, each long, first_sequence long, filled long")
-    spread = pieces.join(sizes, "length").withColumn("bucket", F.pmod(F.xxhash64("row"), "buckets")).drop("buckets")
+    # Both small tables have a bound that follows from the capacity, whatever the corpus. Joined by
+    # length instead, all pieces of a common length would meet in one task.
+    spread = pieces.join(F.broadcast(sizes), "length").withColumn("bucket", F.pmod(F.xxhash64("row"), "buckets")).drop("buckets")
     before = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = spread.groupBy("length", "bucket").agg(F.count("*").alias("n")).select(
         "length", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranked_before"))
     ranked = (spread.withColumn("nth", F.row_number().over(Window.partitionBy("length", "bucket").orderBy("row")) - 1)
               .join(starts, ["length", "bucket"]).withColumn("rank", F.col("nth") + F.col("ranked_before")))
     nth = F.col("rank") - F.col("first_rank")
-    return (ranked.join(plan, (ranked["length"] == plan["length"]) & (nth >= 0) & (nth < F.col("pieces")))
+    return (ranked.join(F.broadcast(plan), (ranked["length"] == plan["length"]) & (nth >= 0) & (nth < F.col("pieces")))
             .select(*[ranked[c] for c in pieces.columns if c != "row"],
                     (F.col("first_sequence") + F.floor(nth / F.col("each"))).cast("long").alias("sequence_id"),
                     (F.col("filled") + nth % F.col("each") * ranked["length"]).cast("long").alias("offset")))
