@@ -28,7 +28,7 @@ MAX_TERM_CREDITS = 26
 
 def enrollment_inserts(req: DataFrame) -> DataFrame:
     """Insert requests, one per request_seq, key strings without trailing blanks."""
-    return (dedupe_requests(req).filter(F.col("op") == "insert")
+    return (dedupe_requests(req, "insert")
             .select("request_seq", trimmed("student_id").alias("student_id"),
                     trimmed("course_id").alias("course_id"), trimmed("session").alias("session"),
                     "semester", "grade"))

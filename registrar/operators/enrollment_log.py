@@ -36,7 +36,7 @@ def _fields(prefix: str | None) -> list[Column]:
 
 def change_log(req: DataFrame) -> DataFrame:
     """(request_seq, op, new, old, nk, okey): distinct changes with trimmed row values."""
-    ch = (dedupe_requests(req).filter(F.col("op").isin("insert", "update", "delete"))
+    ch = (dedupe_requests(req, "insert", "update", "delete")
           .select("request_seq", "op", F.struct(*_fields(None)).alias("new"), F.struct(*_fields("old")).alias("old"),
                   F.col("old").isNull().alias("_no_old")))
     return (ch.withColumn("nk", value_key([F.col("new").getField(c) for c in ROW]))

@@ -48,9 +48,9 @@ def not_null_violations(t: Tables) -> DataFrame:
 def check_primary_key(df: DataFrame, table: str, key: tuple[str, ...]) -> DataFrame:
     """Key values (no null part) held by two or more rows."""
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    return (df.filter(present).groupBy(key_text(*key).alias("key_value"))
+    return (df.filter(present).groupBy(*key)
             .agg(F.count(F.lit(1)).alias("row_count")).filter("row_count > 1")
-            .select(F.lit(table).alias("table_name"), "key_value", "row_count"))
+            .select(F.lit(table).alias("table_name"), key_text(*key).alias("key_value"), "row_count"))
 
 
 def primary_key_duplicates(t: Tables) -> DataFrame:

@@ -296,15 +296,19 @@ def transfer_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[T
     settled, rounds = settle(spark, seed, initial, step, label="transfer_students")
     verdicts = settled.select("request_seq", "accepted", "message")
     acc = settled.filter("accepted").withColumn("email_id", issued_email(F.col("student_id")))
-    moved = acc.select("old_student_id", *sc.STUDENT_COLUMNS)
+    # A student may move more than once: the tables hold where the last move led.
+    last_move = Window.partitionBy("old_student_id").orderBy(F.col("request_seq").desc())
+    final = acc.withColumn("_rn", F.row_number().over(last_move)).filter("_rn = 1")
+    moved = final.select("old_student_id", *sc.STUDENT_COLUMNS)
     students = (t.student.join(moved.select(F.col("old_student_id").alias("student_id")), "student_id", "left_anti")
                 .unionByName(moved.drop("old_student_id")))
-    rekey = acc.select(F.col("old_student_id").alias("student_id"), F.col("student_id").alias("_new"))
+    rekey = final.select(F.col("old_student_id").alias("student_id"), F.col("student_id").alias("_new"))
     enrollments = (t.student_courses.join(rekey, "student_id", "left")
                    .withColumn("student_id", F.coalesce("_new", "student_id")).drop("_new")
                    .select(*t.student_courses.columns))
     log = t.student_dept_change.unionByName(acc.select(
-        "old_student_id", "old_dept_id", F.col("dept_id").alias("new_dept_id"),
+        "old_student_id", F.when(F.col("prev").isNotNull(), F.col("prev.d")).otherwise(F.col("old_dept_id")).alias("old_dept_id"),
+        F.col("dept_id").alias("new_dept_id"),
         F.col("student_id").alias("new_student_id")))
     issued = (acc.groupBy("dept_id", F.substring("student_id", 1, 4).try_cast("int").alias("entry_year"))
               .agg(F.count(F.lit(1)).alias("_n")))

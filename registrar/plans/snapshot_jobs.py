@@ -18,11 +18,18 @@ def _t(spark: SparkSession, data_dir: str):
     return load_tables(spark, data_dir)
 
 
+def _published(report: DataFrame, name: str) -> DataFrame:
+    """The report as a written table that SQL reads by its name."""
+    path = table_path(output_dir(report.sparkSession, "reports"), name)
+    report.write.parquet(path)
+    table = report.sparkSession.read.schema(report.schema).parquet(path)
+    table.createOrReplaceTempView(name)
+    return table
+
+
 def course_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade statistics per course and term, registered as the view ``course_eval``."""
-    df = reports.course_eval(_t(spark, data_dir))
-    df.createOrReplaceTempView("course_eval")
-    return df
+    """Grade statistics per course and term, written and readable as ``course_eval``."""
+    return _published(reports.course_eval(_t(spark, data_dir)), "course_eval")
 
 
 def course_eval_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +37,8 @@ def course_eval_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_semester_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weighted grade average per student and term, registered as ``student_semester_summary``."""
-    df = reports.student_semester_summary(_t(spark, data_dir))
-    df.createOrReplaceTempView("student_semester_summary")
-    return df
+    """Weighted grade average per student and term, written and readable as ``student_semester_summary``."""
+    return _published(reports.student_semester_summary(_t(spark, data_dir)), "student_semester_summary")
 
 
 def student_cgpa(spark: SparkSession, data_dir: str) -> DataFrame:

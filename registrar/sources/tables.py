@@ -9,6 +9,7 @@ as stored; their operators trim what they compare.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass, fields, replace
@@ -65,9 +66,10 @@ def read_requests(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_raw(spark, data_dir, name)
 
 
-def dedupe_requests(df: DataFrame) -> DataFrame:
-    """Replays share a request_seq and are equal in every column: keep one."""
-    return df.dropDuplicates(["request_seq"])
+def dedupe_requests(df: DataFrame, *ops: str) -> DataFrame:
+    """Replays share a request_seq and are equal in every column: keep one. Naming the wanted ``ops``
+    here filters before that, in the scan itself."""
+    return (df.filter(F.col("op").isin(*ops)) if ops else df).dropDuplicates(["request_seq"])
 
 
 def too_long_values(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -125,7 +127,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         conf = tempfile.mkdtemp(prefix="registrar-checkpoints-")
     sc.setCheckpointDir(conf)

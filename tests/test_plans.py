@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from registrar.operators import integrity, reports
-from registrar.plans import request_jobs, snapshot_jobs
+from registrar.plans import request_jobs
+from registrar.sources import load_tables
 from tests.conftest import sf_dir
 
 SNAPSHOT = [reports.course_eval, reports.student_semester_summary, reports.student_total_credits,
@@ -40,7 +41,7 @@ def test_request_plans(spark, job):
 
 
 def test_filter_and_columns_reach_the_scan(spark):
-    df = snapshot_jobs.student_semester_summary(spark, sf_dir("sf0.01"))
+    df = reports.student_semester_summary(load_tables(spark, sf_dir("sf0.01")))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(grade" in text
     courses_scan = [line for line in text.splitlines() if "courses.parquet" in line][0]
