@@ -191,17 +191,20 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness(), key: str
     nodes = stored(sets.filter("digest is not null").groupBy("digest").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"), F.first("tiles").alias("tiles"))
         .filter("key is not null").withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-    members = nodes.select(F.explode("tiles").alias("tile"), "node")
+    members = nodes.select(F.explode("tiles").alias("tile"), "node", "n")
     firsts = members.groupBy("tile").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
     shared = stored(members.join(firsts.select("tile", "first"), "tile"), "shared-tiles")
     partners = (shared.filter("node > first").groupBy("node", "first").count()
                 .groupBy("node").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
                 .select(F.col("first").alias("a"), F.col("node").alias("b")))
     close = components(_links(partners, nodes, docs, like, key, text))
-    grouped = shared.join(close, "node", "left").select("tile", "node", F.coalesce("root", "node").alias("root"))
-    roots = grouped.groupBy("tile", "root").agg(F.count("*").alias("members"))
-    apart = (roots.select("tile", F.col("root").alias("root_a")).join(roots.select("tile", F.col("root").alias("root_b")), "tile")
-             .filter("root_a < root_b"))
+    grouped = shared.join(close, "node", "left").select("tile", "node", "n", F.coalesce("root", "node").alias("root"))
+    roots = grouped.groupBy("tile", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    side = lambda x: roots.select("tile", *[F.col(c).alias(f"{c}_{x}") for c in ("root", "least", "most")])
+    # Groups whose sizes lie in bands too far apart have no pair that could link.
+    apart = side("a").join(side("b"), "tile").filter(
+        (F.col("root_a") < F.col("root_b")) & (100 * F.col("most_a") >= like.percent * F.col("least_b"))
+        & (100 * F.col("most_b") >= like.percent * F.col("least_a"))).select("tile", "root_a", "root_b")
     across = (apart.join(grouped.select("tile", F.col("root").alias("root_a"), F.col("node").alias("a")), ["tile", "root_a"])
               .join(grouped.select("tile", F.col("root").alias("root_b"), F.col("node").alias("b")), ["tile", "root_b"])
               .select("a", "b").distinct())
