@@ -5,11 +5,12 @@ agree in a band of minhashes. Two sets at the threshold of 0.8 miss each other i
 four with a probability under one in a billion, and more similar ones with far less. Comparing all
 nodes of similar size instead would grow with the square of the corpus.
 
-Within tiles, no group is paired off in full. First, each node is compared with one partner only,
-the first node of most of its tiles, which joins the copies of a text however many there are. Then
-what is left apart within a tile is compared across the groups found so far. A comparison rules out
-sizes too far apart, then bounds the overlap from above by the differing bits of hashed bitmaps, and
-last intersects the sorted shingle hashes of what remains, which decides.
+Within tiles, no group is paired off in full. First, each node is compared with one partner only:
+the most central node that it meets in tiles, which is the least edited copy of a text and so the
+nearest to the others. That joins the copies of a text however many there are. Then only the nodes
+outside a tile's largest group are compared with the rest of the tile. A comparison rules out sizes
+too far apart, then bounds the overlap from above by the differing bits of hashed bitmaps, and last
+intersects the sorted shingle hashes of what remains, which decides.
 
 Defined results for odd input: a text without words, or a null one, has an empty set and links with
 nothing; a null key has no group; rows that repeat a key are judged by their own texts; an empty
@@ -31,6 +32,7 @@ from pyspark.sql import types as T
 from registrar.llm.text_batches import PieceCache, keyed_texts, small_slices, stored
 
 BITMAP_BITS = 1024
+TILE_BLOCK = 512
 SET_COLUMNS = "n long, digest binary, bitmap array<long>, tiles array<long>"
 
 
@@ -124,21 +126,17 @@ def _exact_sets(docs: DataFrame, nodes: DataFrame, like: Likeness, key: str, tex
     return source.mapInArrow(shingle, schema)
 
 
-def _may_link(a: Column, b: Column, like: Likeness) -> Column:
-    """False if sizes or bitmaps show that the overlap can't reach the threshold."""
-    both = a["n"] + b["n"]
-    differing = F.aggregate(F.zip_with(a["bitmap"], b["bitmap"], lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    return ((100 * F.least(a["n"], b["n"]) >= like.percent * F.greatest(a["n"], b["n"]))
-            & ((100 + like.percent) * (both - differing) >= 2 * like.percent * both))
+def _may_link(a: str, b: str, like: Likeness) -> Column:
+    """False if the sizes or bitmaps in two columns of nodes show that the overlap can't reach the
+    threshold."""
+    n_a, n_b, bits = F.col(f"{a}.n"), F.col(f"{b}.n"), BITMAP_BITS // 64
+    differing = sum((F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(bits)), F.lit(0))
+    return ((100 * F.least(n_a, n_b) >= like.percent * F.greatest(n_a, n_b))
+            & ((100 + like.percent) * (n_a + n_b - differing) >= 2 * like.percent * (n_a + n_b)))
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Likeness, key: str, text: str) -> DataFrame:
+def _links(near: DataFrame, nodes: DataFrame, docs: DataFrame, like: Likeness, key: str, text: str) -> DataFrame:
     """The pairs (a, b) of nodes whose sets reach the threshold."""
-    about = nodes.select("node", F.struct("n", "bitmap").alias("about"))
-    near = stored(
-        pairs.join(about.select(F.col("node").alias("a"), F.col("about").alias("about_a")), "a")
-        .join(about.select(F.col("node").alias("b"), F.col("about").alias("about_b")), "b")
-        .filter(_may_link(F.col("about_a"), F.col("about_b"), like)).select("a", "b"), "near-pairs")
     wanted = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
     sets = _exact_sets(docs, wanted, like, key, text)
     percent = like.percent
@@ -158,6 +156,39 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, like: Likeness,
             .filter(reaches("set_a", "set_b")).select("a", "b"))
 
 
+def _central_partners(shared: DataFrame, about: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs (a, b) that may link: each node b with the most central node a of most of its tiles.
+    A node is the more central, the more others it meets in all its tiles."""
+    central = shared.groupBy("node").agg(F.sum("many").alias("met"))
+    centres = shared.join(central, "node").groupBy("tile").agg(F.max(F.struct("met", "node")).alias("centre"))
+    partners = (shared.join(centres, "tile").filter("node != centre.node").groupBy("node", "centre").count()
+                .groupBy("node").agg(F.max(F.struct("count", "centre")).alias("best"))
+                .select(F.col("best.centre.node").alias("a"), F.col("node").alias("b")))
+    return (partners.join(about.select(F.col("node").alias("a"), F.col("about").alias("about_a")), "a")
+            .join(about.select(F.col("node").alias("b"), F.col("about").alias("about_b")), "b")
+            .filter(_may_link("about_a", "about_b", like)).select("a", "b"))
+
+
+def _pairs_apart(shared: DataFrame, close: DataFrame, about: DataFrame, like: Likeness) -> DataFrame:
+    """Pairs (a, b) that may link, of nodes that share a tile but no group of ``close`` yet. The
+    nodes outside a large tile's main group are dealt to blocks, so that no task compares them all."""
+    grouped = shared.join(close, "node", "left").select(
+        "tile", "node", F.coalesce("root", "node").alias("root"), F.ceil(F.col("many") / TILE_BLOCK).alias("blocks"))
+    largest = (grouped.groupBy("tile", "root").count().groupBy("tile")
+               .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("groups"))
+               .filter("groups > 1").drop("groups"))
+    mixed = grouped.join(largest, "tile").join(about, "node").withColumn("outside", F.col("root") != F.col("main"))
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("node", "root", "outside", "about")]
+    # Few bytes can mean much comparing, so the number of tasks is set here and not by size.
+    spread = lambda df: df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "tile", "block")
+    outside = spread(mixed.filter("outside").select("tile", F.pmod(F.xxhash64("node"), "blocks").alias("block"), *side("a")))
+    everyone = spread(mixed.select("tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), *side("b")))
+    return (outside.join(everyone, ["tile", "block"])
+            .filter((F.col("root_a") != F.col("root_b")) & (~F.col("outside_b") | (F.col("node_a") < F.col("node_b")))
+                    & _may_link("about_a", "about_b", like))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """node and root, the smallest node reachable by links (a, b), for every node that has one.
 
@@ -191,24 +222,13 @@ def near_duplicate_groups(docs: DataFrame, like: Likeness = Likeness(), key: str
     nodes = stored(sets.filter("digest is not null").groupBy("digest").agg(
         F.min("key").alias("key"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"), F.first("tiles").alias("tiles"))
         .filter("key is not null").withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
-    members = nodes.select(F.explode("tiles").alias("tile"), "node", "n")
-    firsts = members.groupBy("tile").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    shared = stored(members.join(firsts.select("tile", "first"), "tile"), "shared-tiles")
-    partners = (shared.filter("node > first").groupBy("node", "first").count()
-                .groupBy("node").agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("first"))
-                .select(F.col("first").alias("a"), F.col("node").alias("b")))
+    about = nodes.select("node", F.struct("n", "bitmap").alias("about"))
+    members = nodes.select(F.explode("tiles").alias("tile"), "node")
+    shared = stored(members.join(members.groupBy("tile").agg(F.count("*").alias("many")).filter("many > 1"), "tile"), "shared-tiles")
+    partners = stored(_central_partners(shared, about, like), "partners")
     close = components(_links(partners, nodes, docs, like, key, text))
-    grouped = shared.join(close, "node", "left").select("tile", "node", "n", F.coalesce("root", "node").alias("root"))
-    roots = grouped.groupBy("tile", "root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    side = lambda x: roots.select("tile", *[F.col(c).alias(f"{c}_{x}") for c in ("root", "least", "most")])
-    # Groups whose sizes lie in bands too far apart have no pair that could link.
-    apart = side("a").join(side("b"), "tile").filter(
-        (F.col("root_a") < F.col("root_b")) & (100 * F.col("most_a") >= like.percent * F.col("least_b"))
-        & (100 * F.col("most_b") >= like.percent * F.col("least_a"))).select("tile", "root_a", "root_b")
-    across = (apart.join(grouped.select("tile", F.col("root").alias("root_a"), F.col("node").alias("a")), ["tile", "root_a"])
-              .join(grouped.select("tile", F.col("root").alias("root_b"), F.col("node").alias("b")), ["tile", "root_b"])
-              .select("a", "b").distinct())
-    links = _links(across, nodes, docs, like, key, text).union(close.select("node", "root"))
+    apart = stored(_pairs_apart(shared, close, about, like), "pairs-apart")
+    links = _links(apart, nodes, docs, like, key, text).union(close.select("node", "root"))
     found = components(links)
     labelled = nodes.select("node", "digest", "key").join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = labelled.groupBy("root").agg(F.min("key").alias("component_id"))
