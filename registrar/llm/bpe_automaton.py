@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,7 @@ class MergeAutomaton:
                 if node == len(self.ends):
                     self.ends.append(-1)
             self.ends[node] = token
+        self.longest = max(map(len, labels.values()), default=0)
 
     def _open(self, x: int, y: int, gadgets: int = NEVER) -> bool:
         """Whether the arc from x's state to y exists after that many gadgets."""
@@ -91,27 +93,35 @@ class MergeAutomaton:
             found = self.known[x, y] = self._open(x, y)
         return found
 
+    def _tokens_at(self, word: bytes, at: int) -> list[int]:
+        """The tokens that ``word`` holds at a place, the longest last."""
+        steps, ends, node, found = self.steps, self.ends, 0, []
+        for byte in word[at:at + self.longest]:
+            node = steps.get(node << 8 | byte, 0)
+            if not node:
+                break
+            if ends[node] >= 0:
+                found.append(ends[node])
+        return found
+
     def encode(self, word: bytes) -> list[int]:
-        """The tokens of one piece of text."""
-        steps, ends = self.steps, self.ends
-        last: list[int] = [-1] * (len(word) + 1)  # the token that ends there
-        for i in range(len(word)):
-            before = last[i]
-            if i and before < 0:
+        """The tokens of one piece of text. Of the arcs at each place the longest is tried first. One
+        path at most leads to any place, so a place that led nowhere is never tried again."""
+        path: list[int] = []
+        at, untried, dead = 0, [self._tokens_at(word, 0)], set()
+        while at < len(word):
+            if not untried[-1]:
+                dead.add(at)
+                untried.pop()
+                at -= len(self.labels[path.pop()])
                 continue
-            node = 0
-            for j in range(i, len(word)):
-                node = steps.get(node << 8 | word[j], 0)
-                if not node:
-                    break
-                token = ends[node]
-                if token >= 0 and (not i or self._follows(before, token)):
-                    last[j + 1] = token
-        out, at = [], len(word)
-        while at:
-            out.append(last[at])
-            at -= len(self.labels[last[at]])
-        return out[::-1]
+            token = untried[-1].pop()
+            end = at + len(self.labels[token])
+            if end not in dead and (not path or self._follows(path[-1], token)):
+                path.append(token)
+                at = end
+                untried.append(self._tokens_at(word, at))
+        return path
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.labels.__getitem__, ids))
@@ -145,13 +155,19 @@ class Encoder:
                         for i, p in enumerate(parts))
 
 
+@lru_cache(maxsize=2)
+def compiled(vocabulary: str) -> Encoder:
+    """The encoder of a vocabulary file, compiled once in each Python process."""
+    return Encoder(vocabulary)
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key and ids (array of int) of every document; ``vocabulary`` is a byte-level BPE file."""
     source = keyed_texts(docs, key, text)
     schema = T.StructType([T.StructField("key", source.schema["key"].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = compiled(vocabulary)
         for batch in small_slices(batches):
             found = [encoder.encode(x) for x in batch.column("text").to_pylist()]
             offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
@@ -166,7 +182,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str, ids: str = "ids", into
     schema = T.StructType([f for f in encoded.schema if f.name != into] + [T.StructField(into, T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = Encoder(vocabulary).automaton
+        automaton = compiled(vocabulary).automaton
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 texts = [automaton.decode(x or []).decode("utf-8", "replace") for x in part.column(ids).to_pylist()]
