@@ -1,7 +1,7 @@
 """Department renames and deletions, carried through every table.
 
-Department requests are a low-volume administrative feed (a handful per year),
-and each accepted one rewrites whole tables: a code change re-keys six tables
+Department requests are an administrative feed, far smaller than the others (about
+one for every 3,000 students). Accepted ones rewrite whole tables: a code change re-keys six tables
 and every course ID with that prefix; a deletion removes courses, professors,
 offerings and enrollments. Requests are therefore judged one at a time in
 request_seq order, each by one aggregate job over the current tables (only a
@@ -37,7 +37,7 @@ def _counts(parts: dict[str, DataFrame]) -> dict[str, int]:
 
 def _requests(req: DataFrame, op: str) -> list:
     """The department requests of one kind, in order (a small administrative feed)."""
-    return oc.department_rows(req).filter(F.col("op") == op).orderBy("request_seq").collect()
+    return oc.department_rows(req, op).orderBy("request_seq").collect()
 
 
 def _prefix_is(code: str):
@@ -97,8 +97,8 @@ def rename_departments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[
     for r in _requests(req, "update"):
         rule = rename_verdict(t, r.dept_id, r.new_dept_id, r.new_dept_name)
         if rule is None:
-            t = apply_rename(t, r.dept_id, r.new_dept_id, r.new_dept_name)
-            t = Tables(**{k: reliable_checkpoint(spark, v) for k, v in t.items()})
+            renamed = apply_rename(t, r.dept_id, r.new_dept_id, r.new_dept_name)
+            t = Tables(**{k: v if v is getattr(t, k) else reliable_checkpoint(spark, v) for k, v in renamed.items()})
         verdicts.append((r.request_seq, rule is None, rule))
     return t, spark.createDataFrame(verdicts, "request_seq bigint, accepted boolean, rule string")
 

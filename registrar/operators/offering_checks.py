@@ -15,14 +15,14 @@ MAX_PROFESSOR_OFFERINGS = 4
 MSG_HAS_STUDENTS = "Department has students"
 
 
-def offering_rows(req: DataFrame) -> DataFrame:
-    return dedupe_requests(req).select(
+def offering_rows(req: DataFrame, op: str) -> DataFrame:
+    return dedupe_requests(req, op).select(
         "request_seq", "op", trimmed("course_id").alias("course_id"), trimmed("session").alias("session"),
         "semester", trimmed("professor_id").alias("professor_id"), "capacity", "enrollments")
 
 
 def offering_inserts(req: DataFrame) -> DataFrame:
-    return offering_rows(req).filter(F.col("op") == "insert")
+    return offering_rows(req, "insert")
 
 
 def with_references(t: Tables, ins: DataFrame) -> DataFrame:
@@ -69,8 +69,8 @@ def professor_active_check(t: Tables, req: DataFrame) -> DataFrame:
 
 # ---- departments -------------------------------------------------------------
 
-def department_rows(req: DataFrame) -> DataFrame:
-    return dedupe_requests(req).select(
+def department_rows(req: DataFrame, op: str) -> DataFrame:
+    return dedupe_requests(req, op).select(
         "request_seq", "op", trimmed("dept_id").alias("dept_id"),
         trimmed("new_dept_id").alias("new_dept_id"), trimmed("new_dept_name").alias("new_dept_name"))
 
@@ -81,7 +81,7 @@ def department_students(t: Tables) -> DataFrame:
 
 
 def department_empty_check(t: Tables, req: DataFrame) -> DataFrame:
-    d = department_rows(req).filter(F.col("op") == "delete")
+    d = department_rows(req, "delete")
     out = (d.join(department_students(t), "dept_id", "left")
            .select("request_seq", F.coalesce("students", F.lit(0).cast("bigint")).alias("students")))
     return out.withColumn("violated", F.col("students") > 0).withColumn(

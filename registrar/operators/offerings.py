@@ -60,10 +60,11 @@ def admit_offerings(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tab
 
 # ---- cancellations -----------------------------------------------------------
 
-def refunds_per_student(t: Tables) -> DataFrame:
-    """(offering key, student_id, refund, rows): what cancelling each offering takes
+def refunds_per_student(t: Tables, offerings: DataFrame) -> DataFrame:
+    """(offering key, student_id, refund, rows): what cancelling each of ``offerings`` takes
     from each enrolled student, round(credits) per removed row."""
-    return (t.student_courses.join(course_lookup(t).select("course_id", "c"), "course_id", "left")
+    return (t.student_courses.join(offerings.select(*OFFER_KEY), OFFER_KEY, "left_semi")
+            .join(course_lookup(t).select("course_id", "c"), "course_id", "left")
             .groupBy(*OFFER_KEY, "student_id")
             .agg(F.sum(F.coalesce("c", F.lit(0))).cast("bigint").alias("refund"),
                  F.count(F.lit(1)).alias("rows_removed")))
@@ -73,10 +74,10 @@ def cancel_offerings(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Ta
     """Cancellations in order: 'missing' without a stored target (or one already
     cancelled), 'constraint' when a student's balance would turn negative."""
     stored_keys = t.course_offers.select(*OFFER_KEY).distinct().withColumn("exists", F.lit(True))
-    dels = (oc.offering_rows(req).filter(F.col("op") == "delete").select("request_seq", *OFFER_KEY)
+    dels = (oc.offering_rows(req, "delete").select("request_seq", *OFFER_KEY)
             .join(stored_keys, OFFER_KEY, "left").withColumn("exists", F.coalesce("exists", F.lit(False))))
     students = t.student.select("student_id", "tot_credits").dropDuplicates(["student_id"])
-    pairs = (dels.select("request_seq", *OFFER_KEY).join(refunds_per_student(t), OFFER_KEY)
+    pairs = (dels.select("request_seq", *OFFER_KEY).join(refunds_per_student(t, dels), OFFER_KEY)
              .join(students, "student_id", "left").select("request_seq", "student_id", "refund", "tot_credits"))
     pairs = reliable_checkpoint(spark, pairs)
 
@@ -105,7 +106,7 @@ def cancel_offerings(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Ta
 
 def apply_cancellations(t: Tables, cancelled: DataFrame) -> Tables:
     """Remove the offerings, their enrollments, and refund round(credits) per removed row."""
-    refunds = (refunds_per_student(t).join(cancelled, OFFER_KEY, "left_semi")
+    refunds = (refunds_per_student(t, cancelled)
                .groupBy("student_id").agg(F.sum("refund").alias("_r")))
     students = (t.student.join(refunds, "student_id", "left")
                 .withColumn("tot_credits", (F.col("tot_credits") - F.coalesce("_r", F.lit(0))).cast("int"))
@@ -117,9 +118,9 @@ def apply_cancellations(t: Tables, cancelled: DataFrame) -> Tables:
 
 def offering_credit_refunds(t: Tables, req: DataFrame) -> DataFrame:
     """Credits each student would lose if every requested cancellation took effect."""
-    keys = (oc.offering_rows(req).filter(F.col("op") == "delete").select(*OFFER_KEY).distinct()
+    keys = (oc.offering_rows(req, "delete").select(*OFFER_KEY).distinct()
             .join(t.course_offers.select(*OFFER_KEY), OFFER_KEY, "left_semi"))
-    return (refunds_per_student(t).join(keys, OFFER_KEY, "left_semi").groupBy("student_id")
+    return (refunds_per_student(t, keys).groupBy("student_id")
             .agg(F.sum("refund").cast("bigint").alias("refund"),
                  F.sum("rows_removed").cast("bigint").alias("rows_removed")))
 

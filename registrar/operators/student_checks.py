@@ -34,9 +34,9 @@ STUDENT_COLUMNS = ["student_id", "first_name", "last_name", "address", "contact_
                    "tot_credits", "dept_id"]
 
 
-def student_rows(req: DataFrame) -> DataFrame:
-    """Requests with trimmed strings and the parts of the requested ID."""
-    out = dedupe_requests(req).select(
+def student_rows(req: DataFrame, op: str) -> DataFrame:
+    """Requests of one kind with trimmed strings and the parts of the requested ID."""
+    out = dedupe_requests(req, op).select(
         "request_seq", "op", trimmed("old_student_id").alias("old_student_id"),
         *[trimmed(c).alias(c) if c != "tot_credits" else F.col(c) for c in STUDENT_COLUMNS])
     sid = F.col("student_id")
@@ -48,7 +48,7 @@ def student_rows(req: DataFrame) -> DataFrame:
 
 
 def student_inserts(req: DataFrame) -> DataFrame:
-    return student_rows(req).filter(F.col("op") == "insert")
+    return student_rows(req, "insert")
 
 
 def cohorts(t: Tables) -> DataFrame:
@@ -99,7 +99,7 @@ def transfer_requests(t: Tables, req: DataFrame) -> DataFrame:
     with the stored row's department alongside."""
     stored = t.student.select(F.col("student_id").alias("old_student_id"),
                               F.col("dept_id").alias("old_dept_id")).dropDuplicates(["old_student_id"])
-    return (student_rows(req).filter(F.col("op") == "update")
+    return (student_rows(req, "update")
             .join(stored, "old_student_id")
             .filter(~F.col("dept_id").eqNullSafe(F.col("old_dept_id"))
                     | F.col("dept_id").isNull() | F.col("old_dept_id").isNull()))

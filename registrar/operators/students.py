@@ -169,7 +169,7 @@ def update_candidates(t: Tables, req: DataFrame) -> DataFrame:
         F.col("student_id").alias("old_student_id"), F.col("dept_id").alias("old_dept_id"),
         F.col("contact_number").alias("old_contact"), F.col("email_id").alias("old_email"),
         F.lit(True).alias("stored")).dropDuplicates(["old_student_id"])
-    u = sc.student_rows(req).filter(F.col("op") == "update").join(stored, "old_student_id", "left")
+    u = sc.student_rows(req, "update").join(stored, "old_student_id", "left")
     return u.filter(F.col("stored").isNull()
                     | (F.col("dept_id").isNotNull() & F.col("old_dept_id").isNotNull()
                        & (F.col("dept_id") == F.col("old_dept_id"))))

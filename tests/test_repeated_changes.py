@@ -4,8 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
 from registrar.operators.enrollment_checks import enrollment_inserts
+from registrar.operators.departments import apply_rename
 from registrar.operators.integrity import check_primary_key
+from registrar.operators.offering_checks import department_rows, offering_rows
+from registrar.operators.offerings import refunds_per_student
+from registrar.operators.student_checks import student_rows
 from registrar.operators.students import transfer_students
 from registrar.plans import snapshot_jobs
 from registrar.sources import read_requests
@@ -41,6 +47,26 @@ def test_reports_are_tables_readable_by_name(spark):
     assert report.inputFiles() and spark.table("course_eval").count() == report.count() > 0
 
 
-def test_the_kind_of_request_is_filtered_in_the_scan(spark):
-    plan = enrollment_inserts(read_requests(spark, sf_dir("sf0.001"), "enrollment_requests"))._jdf.queryExecution().toString()
+@pytest.mark.parametrize("feed,rows", [
+    ("enrollment_requests", enrollment_inserts), ("student_requests", lambda r: student_rows(r, "insert")),
+    ("offering_requests", lambda r: offering_rows(r, "insert")), ("department_requests", lambda r: department_rows(r, "insert"))])
+def test_the_kind_of_request_is_filtered_in_the_scan(spark, feed, rows):
+    plan = rows(read_requests(spark, sf_dir("sf0.001"), feed))._jdf.queryExecution().toString()
     assert "In(op" in plan or "EqualTo(op,insert)" in plan
+
+
+def test_enrollments_of_cancelled_offerings_are_selected_before_grouping(spark):
+    t = tables(spark, student_courses=[("2023CSE001", "CSE101", "2023-2024", 1, "9.5"), ("2023CSE001", "CSE102", "2023-2024", 1, "9.5")],
+               courses=[])
+    cancelled = t.student_courses.filter("course_id = 'CSE101'")
+    refunds = refunds_per_student(t, cancelled)
+    assert [(r.course_id, r.rows_removed) for r in refunds.collect()] == [("CSE101", 1)]
+    plan = refunds._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")  # plans are printed from the last step to the first
+
+
+def test_a_new_name_changes_only_the_department_table(spark):
+    t = tables(spark, department=[("CSE", "Computing")])
+    renamed = apply_rename(t, "CSE", None, "Informatics")
+    assert [k for k, v in renamed.items() if v is not getattr(t, k)] == ["department"]
+    assert collect(renamed.department, "dept_name") == {"Informatics"}
