@@ -9,6 +9,8 @@ one per enrollment.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,17 @@ FIRST_YEAR_COURSE_CREDITS = 5
 MAX_TERM_CREDITS = 26
 
 
+@dataclass(frozen=True)
+class AdmissionLimits:
+    """What a student may take on. With ``requested_counts_twice`` the term limit adds a
+    requested course's credits to a term total that already includes them."""
+
+    term_courses: int = MAX_TERM_COURSES
+    total_credits: int = MAX_TOTAL_CREDITS
+    term_credits: int = MAX_TERM_CREDITS
+    requested_counts_twice: bool = True
+
+
 def enrollment_inserts(req: DataFrame) -> DataFrame:
     """Insert requests, one per request_seq, key strings without trailing blanks."""
     return (dedupe_requests(req, "insert")

@@ -60,7 +60,8 @@ def _missing(v) -> bool:
     return v is None or (isinstance(v, float) and v != v)
 
 
-def fold_students(reqs: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+def fold_students(reqs: pd.DataFrame, stored: pd.DataFrame,
+                  limits: ec.AdmissionLimits = ec.AdmissionLimits()) -> pd.DataFrame:
     """Judge the insert requests of a bucket of students, each student in
     request_seq order.
 
@@ -106,15 +107,16 @@ def fold_students(reqs: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
         c = None if _missing(c) else int(c)
         cents = None if _missing(cents) else int(cents)
         balance = st["balance"]
-        if key is not None and len(st["courses"].get(key, ())) >= ec.MAX_TERM_COURSES:
+        if key is not None and len(st["courses"].get(key, ())) >= limits.term_courses:
             rules.append("term_course_limit")
-        elif balance is not None and c is not None and balance + c > ec.MAX_TOTAL_CREDITS:
+        elif balance is not None and c is not None and balance + c > limits.total_credits:
             rules.append("total_credit_limit")
         elif fy:
             rules.append("first_year_course")
         elif static_bad or cid in st["held"]:
             rules.append("constraint")
-        elif cents is not None and _round_cents(st["cents"].get(key, 0) + cents) + c > ec.MAX_TERM_CREDITS:
+        elif cents is not None and (_round_cents(st["cents"].get(key, 0) + cents)
+                                    + (c if limits.requested_counts_twice else 0)) > limits.term_credits:
             rules.append("term_credit_limit")
         else:
             rules.append(None)
@@ -152,7 +154,8 @@ def stored_for_requesters(t: Tables, base: DataFrame) -> DataFrame:
 
 
 def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame,
-                      hot_student_rows: int = HOT_STUDENT_ROWS) -> tuple[Tables, DataFrame, int]:
+                      hot_student_rows: int = HOT_STUDENT_ROWS,
+                      limits: ec.AdmissionLimits = ec.AdmissionLimits()) -> tuple[Tables, DataFrame, int]:
     """Ordered admission of insert requests.
 
     Returns the new tables (enrollments inserted, seats counted, balances refreshed
@@ -210,7 +213,7 @@ def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame,
             mine = context.join(stale, "_sk", "left_semi")
         judged = (bucket(todo.select("_sk", "_part", *FOLD_REQUEST_COLUMNS)).groupBy("_fb", "_part")
                   .cogroup(bucket(mine).groupBy("_fb", "_part"))
-                  .applyInPandas(lambda a, b: fold_students(a, b), fold_schema))
+                  .applyInPandas(lambda a, b: fold_students(a, b, limits), fold_schema))
         refolded = (todo.withColumn("_rule_in", F.col("rule")).drop("rule").join(judged, "request_seq")
                     .withColumn("full_used", F.col("full")))
         out = reliable_checkpoint(spark, refolded if keep is None else keep.unionByName(refolded))
@@ -260,6 +263,18 @@ def apply_admissions(t: Tables, accepted: DataFrame) -> Tables:
     return t.with_(student_courses=enrollments, course_offers=offers, student=students)
 
 
+def term_cap_impact(spark: SparkSession, t: Tables, req: DataFrame) -> DataFrame:
+    """Insert requests that are accepted under one reading of the term credit limit only: the
+    requested course counted twice, as the rule stands, or once. Each reading is judged from the
+    stored tables, so a request can also win or lose by what others gain."""
+    run = lambda twice, name: admit_enrollments(spark, t, req, limits=ec.AdmissionLimits(
+        requested_counts_twice=twice))[1].select("request_seq", F.col("rule").alias(name))
+    judged = run(True, "rule_twice").join(run(False, "rule_once"), "request_seq")
+    return (judged.filter(F.col("rule_twice").isNull() != F.col("rule_once").isNull())
+            .join(ec.enrollment_inserts(req), "request_seq")
+            .select("request_seq", "student_id", "course_id", "session", "semester", "rule_twice", "rule_once"))
+
+
 def enrollment_verdict_summary(req: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Requests per (session, semester, rule) after ordered admission."""
     ins = ec.enrollment_inserts(req).select("request_seq", "session", "semester")
@@ -274,7 +289,7 @@ def _old(c: str):
 
 
 def enrollment_changes(req: DataFrame, op: str) -> DataFrame:
-    return (dedupe_requests(req).filter(F.col("op") == op)
+    return (dedupe_requests(req, op)
             .select("request_seq", *[trimmed(c).alias(c) if c in ("student_id", "course_id", "session")
                                      else F.col(c) for c in ROW],
                     _old("student_id").alias("old_student_id"), _old("course_id").alias("old_course_id")))

@@ -67,6 +67,43 @@ def professor_active_check(t: Tables, req: DataFrame) -> DataFrame:
     return with_references(t, offering_inserts(req)).select("request_seq", resigned().alias("violated"))
 
 
+def professor_schedule_conflicts(t: Tables, req: DataFrame) -> DataFrame:
+    """Professors who would teach one course twice in a term ('same_course') or more offerings in
+    a session than allowed ('load') if every requested new offering were granted."""
+    columns = ["professor_id", "session", "semester", "course_id"]
+    schedule = (t.course_offers.select(*columns, F.lit(False).alias("asked"))
+                .unionByName(offering_inserts(req).select(*columns, F.lit(True).alias("asked")))
+                .filter(F.col("professor_id").isNotNull() & F.col("session").isNotNull()))
+    counted = [F.count(F.lit(1)).alias("offerings"), F.count_if("asked").alias("requested")]
+    per_course = schedule.groupBy(*columns).agg(*counted)
+    load = (per_course.groupBy("professor_id", "session")
+            .agg(F.sum("offerings").alias("offerings"), F.sum("requested").alias("requested"))
+            .filter(F.col("offerings") > MAX_PROFESSOR_OFFERINGS)
+            .withColumns({"conflict": F.lit("load"), "semester": F.lit(None).cast("int"),
+                          "course_id": F.lit(None).cast("string")}))
+    same = (per_course.filter("offerings > 1 and semester is not null and course_id is not null")
+            .withColumn("conflict", F.lit("same_course")))
+    return same.unionByName(load).select("conflict", *columns, "offerings", "requested")
+
+
+PROFESSOR_SCHEDULE_CONFLICTS_SQL = f"""
+WITH schedule AS (
+  SELECT rtrim(professor_id) AS professor_id, rtrim(session) AS session, semester,
+         rtrim(course_id) AS course_id, 0 AS asked FROM course_offers
+  UNION ALL
+  SELECT rtrim(professor_id), rtrim(session), semester, rtrim(course_id), 1
+  FROM (SELECT DISTINCT ON (request_seq) * FROM offering_requests WHERE op = 'insert'))
+SELECT 'same_course' AS conflict, professor_id, session, semester, course_id,
+       count(*) AS offerings, CAST(sum(asked) AS BIGINT) AS requested
+FROM schedule WHERE professor_id || session || course_id || semester IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT 'load', professor_id, session, NULL, NULL, count(*), CAST(sum(asked) AS BIGINT)
+FROM schedule WHERE professor_id || session IS NOT NULL
+GROUP BY professor_id, session HAVING count(*) > {MAX_PROFESSOR_OFFERINGS}
+"""
+
+
 # ---- departments -------------------------------------------------------------
 
 def department_rows(req: DataFrame, op: str) -> DataFrame:

@@ -290,3 +290,70 @@ SELECT student_id, session, semester,
        CASE WHEN cc <> 0 THEN CAST(cw AS DOUBLE) / CAST(cc AS DOUBLE) END AS cgpa
 FROM run
 """
+
+
+# ---- student_transcript ------------------------------------------------------
+
+def student_transcript(t: Tables, pass_grade: str = "5") -> DataFrame:
+    """Every graded course with its credits, the term's grade average over passed courses and the
+    credits earned up to that term. Both windows share one shuffle and one sort by student."""
+    courses = t.courses.select("course_id", "course_name", "credits").dropDuplicates(["course_id"])
+    so_far = Window.partitionBy("student_id").orderBy("session", "semester")
+    term = Window.partitionBy("student_id", "session", "semester")
+    earned = F.when(F.col("passed"), F.col("credits"))
+    return (t.student_courses.join(courses, "course_id", "left")
+            .withColumn("passed", F.col("grade") >= decimal_lit(pass_grade))
+            .withColumn("cum_credits", F.coalesce(F.sum(earned).over(so_far), F.lit(0)).cast("decimal(16,2)"))
+            .withColumn("_credits", F.sum(earned).over(term))
+            .withColumn("_points", F.sum(F.col("grade") * earned).over(term))
+            .select("student_id", "session", "semester", "course_id", "course_name", "credits", "grade", "passed",
+                    F.when(F.col("_credits") != 0, F.col("_points").cast("double") / F.col("_credits").cast("double"))
+                    .alias("sgpa"), "cum_credits"))
+
+
+STUDENT_TRANSCRIPT_SQL = """
+WITH graded AS (
+  SELECT rtrim(sc.student_id) AS student_id, rtrim(sc.session) AS session, sc.semester,
+         rtrim(sc.course_id) AS course_id, rtrim(c.course_name) AS course_name, c.credits, sc.grade,
+         sc.grade >= 5 AS passed, CASE WHEN sc.grade >= 5 THEN c.credits END AS earned
+  FROM student_courses sc LEFT JOIN courses c ON rtrim(sc.course_id) = rtrim(c.course_id))
+SELECT student_id, session, semester, course_id, course_name, credits, grade, passed,
+       CASE WHEN sum(earned) OVER term <> 0
+            THEN CAST(sum(grade * earned) OVER term AS DOUBLE) / CAST(sum(earned) OVER term AS DOUBLE) END AS sgpa,
+       CAST(coalesce(sum(earned) OVER so_far, 0) AS DECIMAL(16,2)) AS cum_credits
+FROM graded
+WINDOW term AS (PARTITION BY student_id, session, semester),
+       so_far AS (PARTITION BY student_id ORDER BY session NULLS FIRST, semester NULLS FIRST)
+"""
+
+
+# ---- grade_forecast ----------------------------------------------------------
+
+def grade_forecast(t: Tables, student_weight: float = 4.0, course_weight: float = 30.0) -> DataFrame:
+    """Grades of the latest term beside what earlier terms let one expect: the student's mean,
+    drawn towards the mean of all by ``student_weight`` further grades, plus how the course's
+    grades differ from the mean of all, drawn towards no difference in the same way.
+
+    Only the latest term and the mean of all earlier grades reach the driver.
+    """
+    graded = t.student_courses.filter(F.col("semester").isin(1, 2) & F.col("grade").between(0, 10))
+    term = F.struct("session", "semester")
+    latest = graded.agg(F.max(term).alias("t")).first()["t"]
+    if latest is None:
+        return graded.select("student_id", "course_id", "grade", F.lit(None).cast("double").alias("forecast"))
+    is_latest = (F.col("session").eqNullSafe(F.lit(latest["session"]))) & (F.col("semester") == latest["semester"])
+    earlier = graded.filter(~is_latest)
+    usual = earlier.agg(F.avg(F.col("grade").cast("double")).alias("m")).first()["m"]
+    usual = F.lit(usual).cast("double")
+
+    def apart(key: str, weight: float, name: str) -> DataFrame:
+        """How far the grades of each ``key`` lie from the mean of all, drawn towards none."""
+        return earlier.groupBy(key).agg(
+            ((F.sum(F.col("grade").cast("double")) - F.count("grade") * usual) / (F.count("grade") + weight)).alias(name))
+
+    none = F.lit(0.0)
+    forecast = usual + F.coalesce("by_student", none) + F.coalesce("by_course", none)
+    return (graded.filter(is_latest).join(apart("student_id", student_weight, "by_student"), "student_id", "left")
+            .join(apart("course_id", course_weight, "by_course"), "course_id", "left")
+            .select("student_id", "course_id", "grade",
+                    F.when(usual.isNotNull(), F.least(F.lit(10.0), F.greatest(none, forecast))).alias("forecast")))

@@ -161,6 +161,28 @@ def admit_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tabl
     return t.with_(student=students, valid_entry=cohorts), verdicts, rounds
 
 
+def cohort_fill(t: Tables, req: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per open cohort: serials given out before the feed, its admission requests by outcome
+    (``verdicts`` of ``admit_students``) and the serial that comes next."""
+    ids = (t.student.select("student_id")
+           .unionByName(t.student_dept_change.select(F.col("old_student_id").alias("student_id")))
+           .unionByName(t.student_dept_change.select(F.col("new_student_id").alias("student_id"))))
+    year, serial = F.substring("student_id", 1, 4).alias("_year"), F.substring("student_id", 8, 3).alias("serial")
+    issued = (ids.select(F.substring("student_id", 5, 3).alias("dept_id"), year, serial)
+              .filter(F.col("serial").rlike(r"^[0-9]+\z")).groupBy("dept_id", "_year")
+              .agg(F.count_distinct("serial").alias("issued")))
+    counts = {"accepted": F.col("rule").isNull()} | {f"rejected_{r}": F.col("rule") == r for r in
+                                                     ("parse", "serial", "email", "constraint")}
+    asked = (sc.student_inserts(req).select("request_seq", "dept_id", year)
+             .join(verdicts.select("request_seq", "rule"), "request_seq").groupBy("dept_id", "_year")
+             .agg(*[F.count_if(c).alias(n) for n, c in counts.items()]))
+    filled = (t.valid_entry.withColumn("_year", F.col("entry_year").cast("string"))
+              .join(issued, ["dept_id", "_year"], "left").join(asked, ["dept_id", "_year"], "left")
+              .fillna(0, ["issued", *counts]))
+    return filled.select("dept_id", "entry_year", "issued", *counts,
+                         (F.col("seq_number") + F.col("accepted")).alias("next_seq"))
+
+
 # ---- plain updates -----------------------------------------------------------
 
 def update_candidates(t: Tables, req: DataFrame) -> DataFrame:
@@ -180,13 +202,36 @@ def _holders(t: Tables, column: str, name: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias(name)))
 
 
+def _with_holder(cur: DataFrame) -> DataFrame:
+    """``cur`` with ``root`` brought up to date: the student who holds ``old_student_id`` when the
+    request comes, given which requests are taken as accepted."""
+    moved = cur.filter(F.col("accepted") & F.col("root").isNotNull() & (F.col("student_id") != F.col("prev_id")))
+    event = lambda holder: F.struct(holder.alias("holder"))
+    moves = (moved.select("request_seq", F.col("student_id").alias("_v"), event(F.col("root")).alias("_event"))
+             .unionByName(moved.select("request_seq", F.col("prev_id").alias("_v"),
+                                       event(F.lit(None).cast("string")).alias("_event"))))
+    asked = cur.join(moves.select("_v").distinct(), F.col("old_student_id") == F.col("_v")).select(
+        "request_seq", "_v", F.lit(None).cast(moves.schema["_event"].dataType).alias("_event"), F.lit(True).alias("_asked"))
+    # a request asks before its own move
+    before = Window.partitionBy("_v").orderBy("request_seq", F.col("_asked").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    found = (asked.unionByName(moves.withColumn("_asked", F.lit(False)))
+             .withColumn("_event", F.last("_event", ignorenulls=True).over(before)).filter("_asked")
+             .select("request_seq", "_event"))
+    return (cur.drop("root").join(found, "request_seq", "left")
+            .withColumn("root", F.when(F.col("_event").isNotNull(), F.col("_event.holder"))
+                        .when(F.col("stored"), F.col("old_student_id"))).drop("_event"))
+
+
 def update_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tables, DataFrame, int]:
     """Plain updates in order, table constraints only; each sees earlier accepted ones.
 
-    A student is identified by its stored ID. Uniqueness of ID, contact and email
-    is checked against each value's holders at the request's time: stored holders
-    plus, for every accepted earlier update, +1 on its new value and -1 on the
-    value that student held just before it.
+    ``root`` is the stored ID of the student a request names: whoever holds the named ID
+    at that time, which earlier updates may have given or taken. Uniqueness of ID, contact
+    and email is checked against each value's holders at the request's time: stored holders
+    plus, for every accepted earlier update, +1 on its new value and -1 on the value that
+    student held just before it. An ID whose holder has another department than the request
+    is 'missing', since plain updates never change the department.
     """
     named = (t.student_courses.select(F.col("student_id").alias("_n_v"))
              .unionByName(t.student_dept_change.select(F.col("old_student_id").alias("_n_v")))
@@ -199,20 +244,22 @@ def update_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tab
     b = (b.join(named, F.col("old_student_id") == F.col("_n_v"), "left").drop("_n_v")
          .withColumn("named", F.coalesce("named", F.lit(False)))
          .withColumn("static_bad", _null_required() | F.coalesce(F.col("tot_credits") < 0, F.lit(False))))
-    ident = Window.partitionBy("old_student_id").orderBy("request_seq").rowsBetween(Window.unboundedPreceding, -1)
+    # a request that names nobody stands alone
+    student = F.coalesce("root", F.concat(F.lit("\u0001"), F.col("request_seq").cast("string")))
+    ident = Window.partitionBy(student).orderBy("request_seq").rowsBetween(Window.unboundedPreceding, -1)
 
     def step(cur: DataFrame) -> DataFrame:
-        last = F.last(F.when(F.col("accepted"), F.struct(F.col("student_id").alias("i"),
-                                                          F.col("contact_number").alias("c"),
-                                                          F.col("email_id").alias("e"))), ignorenulls=True)
-        w = (cur.drop("prev", "d_id", "d_contact", "d_email", "rule")
+        last = F.last(F.when(F.col("accepted"), F.struct(
+            F.col("student_id").alias("i"), F.col("contact_number").alias("c"), F.col("email_id").alias("e"),
+            F.col("dept_id").alias("d"))), ignorenulls=True)
+        w = (_with_holder(cur.drop("prev", "d_id", "d_contact", "d_email", "rule"))
              .withColumn("prev", last.over(ident)))
         w = reliable_checkpoint(spark, w.withColumns({
             "prev_id": F.coalesce(F.col("prev.i"), F.col("old_student_id")),
             "prev_contact": F.when(F.col("prev").isNotNull(), F.col("prev.c")).otherwise(F.col("old_contact")),
             "prev_email": F.when(F.col("prev").isNotNull(), F.col("prev.e")).otherwise(F.col("old_email")),
         }))
-        acc = w.filter(F.col("accepted") & F.col("stored"))
+        acc = w.filter(F.col("accepted") & F.col("root").isNotNull())
         sums = []
         for new, prev, out in (("student_id", "prev_id", "d_id"), ("contact_number", "prev_contact", "d_contact"),
                                ("email_id", "prev_email", "d_email")):
@@ -228,26 +275,30 @@ def update_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tab
             return F.col(new).isNotNull() & (holders > 0)
 
         id_changed = F.col("student_id") != F.col("prev_id")
-        rule = (F.when(~F.col("stored") | (F.col("prev_id") != F.col("old_student_id")), F.lit("missing"))
+        other_dept = F.col("prev").isNotNull() & ~F.col("dept_id").eqNullSafe(F.col("prev.d"))
+        rule = (F.when(F.col("root").isNull() | other_dept, F.lit("missing"))
                 .when(F.col("static_bad") | taken("id_h0", "d_id", "student_id", "prev_id")
                       | taken("contact_h0", "d_contact", "contact_number", "prev_contact")
                       | taken("email_h0", "d_email", "email_id", "prev_email")
                       | F.coalesce(id_changed & F.col("named"), F.lit(False)), F.lit("constraint")))
-        return j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
+        return (j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
+                .withColumn("_state", F.struct("accepted", "root", "prev_id")))
 
     zero = F.lit(0).cast("bigint")
-    prev_t = "struct<i:string,c:string,e:string>"
-    seed = b.withColumns({"prev": F.lit(None).cast(prev_t), "prev_id": F.lit(None).cast("string"),
+    prev_t = "struct<i:string,c:string,e:string,d:string>"
+    seed = b.withColumns({"root": F.when(F.col("stored"), F.col("old_student_id")),
+                          "accepted": F.col("stored") & ~F.col("static_bad"), "prev": F.lit(None).cast(prev_t), "prev_id": F.when(F.col("stored"), F.col("old_student_id")),
                           "prev_contact": F.lit(None).cast("string"), "prev_email": F.lit(None).cast("string"),
                           "d_id": zero, "d_contact": zero, "d_email": zero, "rule": F.lit(None).cast("string")})
-    settled, rounds = settle(spark, seed, F.col("stored") & ~F.col("static_bad"), step, label="update_students")
+    settled, rounds = settle(spark, seed, F.struct("accepted", "root", "prev_id"), step, label="update_students",
+                             flag="_state")
     verdicts = settled.select("request_seq", "accepted", "rule")
     acc = settled.filter("accepted")
-    last_w = Window.partitionBy("old_student_id").orderBy(F.col("request_seq").desc())
+    last_w = Window.partitionBy("root").orderBy(F.col("request_seq").desc())
     final = (acc.withColumn("_rn", F.row_number().over(last_w)).filter("_rn = 1")
-             .select("old_student_id", *sc.STUDENT_COLUMNS))
-    kept = t.student.join(final.select(F.col("old_student_id").alias("student_id")), "student_id", "left_anti")
-    return t.with_(student=kept.unionByName(final.drop("old_student_id"))), verdicts, rounds
+             .select("root", *sc.STUDENT_COLUMNS))
+    kept = t.student.join(final.select(F.col("root").alias("student_id")), "student_id", "left_anti")
+    return t.with_(student=kept.unionByName(final.drop("root"))), verdicts, rounds
 
 
 # ---- transfers ---------------------------------------------------------------

@@ -44,6 +44,11 @@ def enrollment_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.enrollment_verdict_summary(req, verdicts)
 
 
+def term_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests whose fate hangs on how the term credit limit counts the requested course."""
+    return en.term_cap_impact(spark, load_tables(spark, data_dir), read_requests(spark, data_dir, "enrollment_requests"))
+
+
 def update_enrollments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or output_dir(spark, "update_enrollments")
     t = load_tables(spark, data_dir)
@@ -72,6 +77,12 @@ def admit_students(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                 ("student", "valid_entry"))
 
 
+def cohort_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each open cohort is filled after the admission feed."""
+    t, req = load_tables(spark, data_dir), read_requests(spark, data_dir, "student_requests")
+    return so.cohort_fill(t, req, so.admit_students(spark, t, req)[1])
+
+
 def update_students(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     return _run(spark, data_dir, out_dir, "update_students", "student_requests", so.update_students,
                 ("student",))

@@ -106,6 +106,11 @@ def professor_active_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.professor_active_check(load_tables(spark, data_dir), _feed(spark, data_dir, "offering_requests"))
 
 
+def professor_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clashes and overloads of professors if all requested offerings were granted."""
+    return oc.professor_schedule_conflicts(load_tables(spark, data_dir), _feed(spark, data_dir, "offering_requests"))
+
+
 def department_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.department_empty_check(load_tables(spark, data_dir),
                                      _feed(spark, data_dir, "department_requests"))

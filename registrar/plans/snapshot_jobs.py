@@ -46,6 +46,19 @@ def student_cgpa(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.student_cgpa(_t(spark, data_dir))
 
 
+def student_transcript(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Transcripts for printing, written with each student's rows together and in term order."""
+    path = table_path(out_dir or output_dir(spark, "student_transcript"), "student_transcript")
+    rows = reports.student_transcript(_t(spark, data_dir))
+    rows.sortWithinPartitions("student_id", "session", "semester", "course_id").write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def grade_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest term's grades and what earlier terms let advisers expect."""
+    return reports.grade_forecast(_t(spark, data_dir))
+
+
 def student_total_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.student_total_credits(_t(spark, data_dir))
 

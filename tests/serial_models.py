@@ -43,7 +43,7 @@ def dedupe(df: pd.DataFrame) -> pd.DataFrame:
     return df.drop_duplicates(subset=["request_seq"]).sort_values("request_seq")
 
 
-def admit_enrollments(data_dir: str) -> dict[int, str | None]:
+def admit_enrollments(data_dir: str, counted_twice: bool = True) -> dict[int, str | None]:
     """request_seq -> rule (None when accepted)."""
     courses = {rt(r.course_id): Decimal(r.credits) for r in read(data_dir, "courses").itertuples()}
     students = {rt(r.student_id): (None if na(r.tot_credits) else int(r.tot_credits))
@@ -82,7 +82,7 @@ def admit_enrollments(data_dir: str) -> dict[int, str | None]:
         elif (None in (sid, cid, ses, sem, grade) or sem not in (1, 2) or not (0 <= grade <= 10)
               or sid not in students or credits is None or cid in {x[0] for x in mine}):
             rule = "constraint"
-        elif rnd(sum((courses[x[0]] for x in term if x[0] in courses), Decimal(0)) + credits) + c > 26:
+        elif rnd(sum((courses[x[0]] for x in term if x[0] in courses), Decimal(0)) + credits) + c * counted_twice > 26:
             rule = "term_credit_limit"
         else:
             rule = None
@@ -281,6 +281,7 @@ def update_students(data_dir: str) -> dict[int, str | None]:
     rows = {rt(r.student_id): {f: rt(getattr(r, f)) for f in STUDENT_FIELDS} for r in st.itertuples()}
     snapshot_dept = {k: v["dept_id"] for k, v in rows.items()}
     current = {k: dict(v) for k, v in rows.items()}
+    holder = {k: k for k in rows}
     named = ({rt(x) for x in read(data_dir, "student_courses").student_id}
              | {rt(x) for x in read(data_dir, "student_dept_change").old_student_id}
              | {rt(x) for x in read(data_dir, "student_dept_change").new_student_id})
@@ -293,16 +294,17 @@ def update_students(data_dir: str) -> dict[int, str | None]:
         if stored and not (q["dept_id"] is not None and snapshot_dept[old] is not None
                            and q["dept_id"] == snapshot_dept[old]):
             continue
-        if not stored or current[old]["student_id"] != old:
+        root = holder.get(old)
+        if root is None or current[root]["dept_id"] != q["dept_id"]:
             out[int(r.request_seq)] = "missing"
             continue
-        me = current[old]
+        me = current[root]
 
         def held(field):
             v = q[field]
             if v is None:
                 return False
-            return any(other[field] == v for k, other in current.items() if k != old)
+            return any(other[field] == v for k, other in current.items() if k != root)
 
         bad = (None in (q["student_id"], q["first_name"], q["contact_number"], q["tot_credits"])
                or q["tot_credits"] < 0 or held("contact_number") or held("email_id") or held("student_id")
@@ -310,7 +312,9 @@ def update_students(data_dir: str) -> dict[int, str | None]:
         if bad:
             out[int(r.request_seq)] = "constraint"
             continue
-        current[old] = {f: q[f] for f in STUDENT_FIELDS}
+        del holder[me["student_id"]]
+        holder[q["student_id"]] = root
+        current[root] = {f: q[f] for f in STUDENT_FIELDS}
         out[int(r.request_seq)] = None
     return out
 

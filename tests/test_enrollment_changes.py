@@ -28,6 +28,15 @@ def test_equals_serial_model(spark, sf, operator, model):
     assert not wrong, wrong[:10]
 
 
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_requests_that_hang_on_the_term_limit(spark, sf):
+    d = sf_dir(sf)
+    got = {r.request_seq: (r.rule_twice, r.rule_once) for r in
+           en.term_cap_impact(spark, load_tables(spark, d), read_requests(spark, d, "enrollment_requests")).collect()}
+    twice, once = sm.admit_enrollments(d), sm.admit_enrollments(d, counted_twice=False)
+    assert got == {k: (twice[k], once[k]) for k in twice if (twice[k] is None) != (once[k] is None)}
+
+
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 def test_students_folded_in_ranges_give_the_same_verdicts(spark, sf):
     d = sf_dir(sf)

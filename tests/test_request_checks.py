@@ -29,6 +29,7 @@ CASES = [
     (jobs.offering_reference_check, oc.OFFERING_REFERENCE_CHECK_SQL),
     (jobs.professor_load_check, oc.PROFESSOR_LOAD_CHECK_SQL),
     (jobs.professor_active_check, oc.PROFESSOR_ACTIVE_CHECK_SQL),
+    (jobs.professor_schedule_conflicts, oc.PROFESSOR_SCHEDULE_CONFLICTS_SQL),
     (jobs.department_empty_check, oc.DEPARTMENT_EMPTY_CHECK_SQL),
 ]
 

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, duck, sf_dir
 CASES = [
     (jobs.course_eval, reports.COURSE_EVAL_SQL),
     (jobs.student_semester_summary, reports.STUDENT_SEMESTER_SUMMARY_SQL),
+    (jobs.student_transcript, reports.STUDENT_TRANSCRIPT_SQL),
     (jobs.student_total_credits, reports.STUDENT_TOTAL_CREDITS_SQL),
     (jobs.student_cgpa, reports.STUDENT_CGPA_SQL),
     (jobs.student_average_grade, reports.STUDENT_AVERAGE_GRADE_SQL),
