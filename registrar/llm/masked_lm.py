@@ -7,7 +7,7 @@ small layers instead of one as wide as the vocabulary. Their biases are token fr
 whole corpus.
 
 Training reads all documents. Each task counts its tokens and trains its own copy of the network on
-every ``every``-th position of each of its documents; the copies are then averaged by Spark, in
+every position of each of its documents; the copies are then averaged by Spark, in
 blocks and in two steps, so that no task or driver holds more than a bounded part of them. What is
 gathered grows with the number of tasks, and so with the corpus.
 
@@ -40,7 +40,6 @@ class Network:
     vocabulary: int = 49_408
     width: int = 16
     reach: int = 3
-    every: int = 16
     rate: float = 0.1
     seed: int = 5
 
@@ -170,10 +169,10 @@ def train_masked_model(docs: DataFrame, tokenizer_file: str, text: str = "text",
         model, reader = MaskedModel(how), TextReader(tokenizer_file, how)
         counts, learned, seen = np.zeros(how.vocabulary), 0, 0
         for batch in small_slices(batches, most_bytes=2_000_000):
-            ids, starts, ends = reader.padded(batch.column("text").to_pylist())
+            ids, starts, _ = reader.padded(batch.column("text").to_pylist())
             counts += np.bincount(ids, minlength=how.vocabulary + 1)[:-1]
             model.set_counts(counts)
-            at = np.concatenate([np.arange(s + (seen + i) % how.every, e, how.every) for i, (s, e) in enumerate(zip(starts, ends))])
+            at = np.flatnonzero(ids < how.vocabulary)
             seen += len(starts)
             learned += len(at)
             model.learn(ids, np.random.default_rng(seen).permutation(at))

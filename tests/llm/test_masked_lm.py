@@ -33,10 +33,22 @@ def orderly(draw, n=250):
     return " ".join(words[i] for i in out)
 
 
+def test_training_reads_every_position(spark):
+    draw = random.Random(3)
+    texts = [orderly(draw, 60), "red", "blue tree", "", orderly(draw, 10), "moon"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    want = MaskedModel(Network())
+    ids, starts, ends = TextReader(FILE, want.how).padded(texts)
+    want.set_counts(np.bincount(ids, minlength=want.how.vocabulary + 1)[:-1])
+    at = np.concatenate([np.arange(s, e) for s, e in zip(starts, ends)])
+    want.learn(ids, np.random.default_rng(len(texts)).permutation(at))
+    assert np.allclose(train_masked_model(docs, FILE).flat(), want.flat(), atol=1e-5)
+
+
 def test_documents_score_above_their_shuffled_words(spark):
-    draw, how = random.Random(4), Network(every=2)
+    draw = random.Random(4)
     docs = spark.createDataFrame([(i, orderly(draw), 1) for i in range(500)], "doc_id long, text string, n_tokens int")
-    model = train_masked_model(docs.filter("doc_id % 5 != 0"), FILE, how=how)
+    model = train_masked_model(docs.filter("doc_id % 5 != 0"), FILE)
     held_out = docs.filter("doc_id % 5 = 0").collect()
     draw = random.Random(1)
     rows = [(r.doc_id, r.text) for r in held_out] + [(-1 - r.doc_id, " ".join(draw.sample(w := r.text.split(), len(w)))) for r in held_out]
