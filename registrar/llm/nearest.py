@@ -3,8 +3,9 @@
 Centroids are fitted on a bounded sample; every vector is then listed under its nearest centroid and,
 if it lies near a boundary, under further ones whose distance is close to that. A graph between the
 centroids, held in memory, leads each vector and query to the centroids around it. A query reads all
-lists whose centroid is at most a certain ratio farther away than the nearest one. That ratio is
-measured: it is the smallest that finds ``recall`` of the true neighbours within the sample.
+lists whose centroid is at most a certain ratio farther away than the nearest one, or, where that one
+holds too few vectors for a full result, than the last one needed for it. That ratio is measured: it
+is the smallest that finds ``recall`` of the true neighbours within the sample.
 
 Long lists are cut into parts of bounded size, so no task gathers a whole one. Equal vectors are one
 entry with the few smallest ids that any result can hold, so copies make no list long.
@@ -101,18 +102,37 @@ class CentroidGraph:
                 found[r, c] = np.linalg.norm(points[r] - self.centroids[c], axis=1)
         return np.where(found <= found.min(1)[:, None] * ratio, found, np.inf)
 
+    def set_sizes(self, sizes: np.ndarray, wanted: int) -> None:
+        """``sizes``: how many vectors are nearest to each centroid; a search is to meet ``wanted``."""
+        self.sizes, self.wanted = sizes, wanted
+
+    def _covering(self, distances: np.ndarray) -> np.ndarray:
+        """The distance within which the lists hold ``wanted`` vectors, or all there are."""
+        order = distances.argsort(1)
+        last = np.minimum((self.sizes[order].cumsum(1) < self.wanted).sum(1), len(self.sizes) - 1)
+        return np.maximum(distances[np.arange(len(order)), order[np.arange(len(order)), last]], 1e-6 * self.longest)
+
+    def sought(self, queries: np.ndarray) -> np.ndarray:
+        """Whether each query reads each list."""
+        found = self.around(queries, self.ratio)
+        few, reads = self.sizes[found.argmin(1)] < self.wanted, np.isfinite(found)
+        if few.any():
+            distances = self._distances(queries[few], self.centroids)
+            reads[few] = distances <= self._covering(distances)[:, None] * self.ratio
+        return reads
+
     def homes(self, points: np.ndarray, how: Lists) -> np.ndarray:
-        """Whether each point is listed under each centroid."""
+        """Distances to the centroids that each point is listed under; infinite for others."""
         found = self.around(points, how.boundary)
         farthest = np.partition(found, min(how.copies, found.shape[1]) - 1, 1)[:, min(how.copies, found.shape[1]) - 1]
-        return np.isfinite(found) & (found <= farthest[:, None])
+        return np.where(found <= farthest[:, None], found, np.inf)
 
     def fit_ratio(self, sample: np.ndarray, k: int, how: Lists) -> None:
         some = sample[:: max(1, len(sample) // 300)]
         near = (-(some @ sample.T)).argsort(1)[:, :k + 1]
-        homes, distances = self.homes(self.lifted(sample), how), self._distances(self.aimed(some), self.centroids)
-        needed = np.where(homes[near], distances[:, None, :], np.inf).min(2) / distances.min(1)[:, None]
-        self.ratio = float(np.quantile(needed, how.recall)) + 1e-9
+        homes, distances = np.isfinite(self.homes(self.lifted(sample), how)), self._distances(self.aimed(some), self.centroids)
+        needed = np.where(homes[near], distances[:, None, :], np.inf).min(2) / self._covering(distances)[:, None]
+        self.ratio = max(1.0, float(np.quantile(needed, how.recall))) + 1e-9
 
 
 def usable(vector: Column) -> Column:
@@ -120,9 +140,9 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, number) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _in_parts(listed: DataFrame, part: str, how: Lists) -> tuple[DataFrame, DataFrame]:
+def _in_parts(listed: DataFrame, counts: DataFrame, part: str, how: Lists) -> tuple[DataFrame, DataFrame]:
     """Rows with a part number within their list, and the number of parts of each list."""
-    sizes = listed.groupBy("list").agg(F.ceil(F.count("*") / how.part_rows).cast("int").alias(f"{part}s"))
+    sizes = F.broadcast(counts.select("list", F.ceil(F.col("count") / how.part_rows).cast("int").alias(f"{part}s")))
     return listed.join(sizes, "list").withColumn(part, F.pmod(F.xxhash64("entry"), f"{part}s").cast("int")).drop(f"{part}s"), sizes
 
 
@@ -146,22 +166,41 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, how: Li
     sample = np.stack(sample["vector"]).astype(np.float64) if len(sample) else np.stack([entries.first()["vector"]]).astype(np.float64)
     lists = int(min(how.most, max(1, total // how.rows), len(sample)))
     graph = CentroidGraph(sample, lists, longest, how)
+    unsized = pickle.dumps(graph)
+
+    def slices(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+        for whole in batches:
+            for part in (whole.iloc[i:i + 500] for i in range(0, len(whole), 500)):
+                yield part, np.stack(part["vector"]).astype(np.float64)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = pickle.loads(unsized)
+        for part, x in slices(batches):
+            homes = own.homes(own.lifted(x), how)
+            row, at = np.nonzero(np.isfinite(homes))
+            yield part.iloc[row].assign(list=at.astype(np.int32), nearest=at == homes.argmin(1)[row])
+
+    listed = entries.select("entry", "vector", "ids").mapInPandas(place, "entry long, vector array<float>, ids array<long>, list int, nearest boolean")
+    # One row for each list.
+    counts = listed.groupBy("list").agg(F.count("*").alias("count"), F.sum(F.when(F.col("nearest"), F.size("ids")).otherwise(0)).alias("held")).collect()
+    sizes = np.zeros(lists, np.int64)
+    sizes[[r["list"] for r in counts]] = [r["held"] for r in counts]
+    graph.set_sizes(sizes, k + 1)
     graph.fit_ratio(sample, k, how)
     packed = pickle.dumps(graph)
 
-    def spread(batches: Iterator[pd.DataFrame], search: bool) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = pickle.loads(packed)
-        for whole in batches:
-            for part in (whole.iloc[i:i + 500] for i in range(0, len(whole), 500)):
-                x = np.stack(part["vector"]).astype(np.float64)
-                row, at = np.nonzero(np.isfinite(own.around(own.aimed(x), own.ratio)) if search else own.homes(own.lifted(x), how))
-                yield part.iloc[row].assign(list=at.astype(np.int32))
+        for part, x in slices(batches):
+            row, at = np.nonzero(own.sought(own.aimed(x)))
+            yield part.iloc[row].assign(list=at.astype(np.int32))
 
     asked = rows.filter(queries).join(entries.select("vector", "entry"), "vector").select("id", "entry")
     wanted = entries.join(asked.select("entry").distinct(), "entry").select("entry", "vector")
-    listed, list_parts = _in_parts(entries.select("entry", "vector", "ids").mapInPandas(
-        lambda b: spread(b, False), "entry long, vector array<float>, ids array<long>, list int"), "part", how)
-    seeking, query_parts = _in_parts(wanted.mapInPandas(lambda b: spread(b, True), "entry long, vector array<float>, list int"), "group", how)
+    counts = vectors.sparkSession.createDataFrame([(r["list"], r["count"]) for r in counts], "list int, count long")
+    listed, list_parts = _in_parts(listed.drop("nearest"), counts, "part", how)
+    seeking = wanted.mapInPandas(search, "entry long, vector array<float>, list int")
+    seeking, query_parts = _in_parts(seeking, seeking.groupBy("list").count(), "group", how)
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     listed = listed.join(query_parts, "list").withColumn("group", each("groups")).drop("groups")
     seeking = seeking.join(list_parts, "list").withColumn("part", each("parts")).drop("parts")

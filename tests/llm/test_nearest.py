@@ -49,3 +49,19 @@ def test_odd_rows_copies_and_small_parts(spark):
     assert nearest_neighbours(table.limit(0), F.col("id") % 20 == 0).count() == 0
     two = found(nearest_neighbours(table.filter("vec_id in (0, 1)"), F.col("id") % 20 == 0))
     assert [i for i, _ in two[0]] == [1]
+
+
+def test_isolated_vectors_and_small_groups_get_full_results(spark):
+    draw, rows = np.random.default_rng(2), []
+    for group in range(120):
+        middle = draw.standard_normal(12)
+        for _ in range(1 + group % 12):
+            x = middle / np.linalg.norm(middle) + 0.001 * draw.standard_normal(12)
+            rows.append((len(rows), [float(v) for v in x / np.linalg.norm(x)]))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = brute(rows, 20)
+    got = found(nearest_neighbours(table, F.col("id") % 20 == 0, how=Lists(rows=8)))
+    assert got.keys() == want.keys() and all(len(v) == 20 for v in got.values())
+    assert np.mean([len({i for i, _ in want[q]} & {i for i, _ in got[q]}) / 20 for q in want]) >= 0.9
+    few = found(nearest_neighbours(table.filter("vec_id < 15"), F.col("id") % 20 == 0, how=Lists(rows=2)))
+    assert {i for i, _ in few[0]} == set(range(1, 15))
