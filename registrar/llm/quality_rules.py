@@ -54,8 +54,8 @@ def _words(text: Column) -> Column:
 
 
 def _has_stock_phrase(text: Column) -> Column:
-    """The first letter is left out, as it may be a capital."""
-    return reduce(or_, [F.contains(text, F.lit(x[1:])) for x in STOCK_PHRASES])
+    """In capitals or not. As the one item of an array, the text is lower-cased once for all phrases."""
+    return F.exists(F.array(F.lower(text)), lambda x: reduce(or_, [F.contains(x, F.lit(p)) for p in STOCK_PHRASES]))
 
 
 def _line_fails(line: Column, rules: LineRules) -> Column:

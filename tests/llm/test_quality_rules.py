@@ -58,3 +58,11 @@ def test_failing_lines_go_and_spoiled_documents_are_rejected(spark):
     got = {r.doc_id: r for r in clean_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {k: r.kept for k, r in got.items()} == {1: True, 2: False, 3: False, 4: True}
     assert got[1].clean_text == prose and got[4].clean_text == prose
+
+
+def test_stock_phrases_in_any_case_go(spark):
+    # Made-up page furniture.
+    prose = "\n".join(" ".join(f"plain{i * 9 + j}" for j in range(9)) + "." for i in range(12))
+    lines = ["Privacy Policy", "Terms of Service", "Skip to Content", "ALL RIGHTS RESERVED", "Click here"]
+    docs = spark.createDataFrame([(i, f"{prose}\n{x}") for i, x in enumerate(lines)], "doc_id long, text string")
+    assert [r.clean_text for r in clean_documents(docs).collect()] == [prose] * len(lines)
