@@ -26,8 +26,9 @@ SYMBOLS = "#*$%&|<>"
 #: A run of marks that no sentence needs: "!!", "###", "$$$".
 MARK_RUN = r"[!?#*$%&~^=<>_]{2,}"
 MENU_MARK = r"[|»›•·]"
-#: The same word four times in a row, after a blank.
-STUCK_WORD = r"[\x20\x09]([^\x20\x09-\x0D]++)(?:[\x20\x09]\1){3}(?![^\x20\x09-\x0D])"
+#: The same word four times in a row; in a line, it follows a blank.
+STUCK = r"([^\x20\x09-\x0D]++)(?:[\x20\x09]\1){3}(?![^\x20\x09-\x0D])"
+STUCK_WORD = r"[\x20\x09]" + STUCK
 STOCK_PHRASES = ("all rights reserved", "cookie policy", "accept cookies", "accept all cookies", "privacy policy",
                  "terms of use", "terms of service", "enable javascript", "subscribe to our newsletter", "lorem ipsum",
                  "click here", "skip to content", "skip to main content")
@@ -69,7 +70,7 @@ def _line_fails(line: Column, rules: LineRules) -> Column:
 
 def _may_have_failing_lines(text: Column) -> Column:
     """False for texts in which no rule finds anything, whose lines need no look of their own."""
-    return (text.rlike(f"{MARK_RUN}|{MENU_MARK}") | F.concat(F.lit(" "), text).rlike(STUCK_WORD)
+    return (text.rlike(f"{MARK_RUN}|{MENU_MARK}") | F.concat(F.lit(" "), text).rlike(r"[\x20\x09\n]" + STUCK)
             | _has_stock_phrase(text))
 
 

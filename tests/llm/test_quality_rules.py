@@ -66,3 +66,10 @@ def test_stock_phrases_in_any_case_go(spark):
     lines = ["Privacy Policy", "Terms of Service", "Skip to Content", "ALL RIGHTS RESERVED", "Click here"]
     docs = spark.createDataFrame([(i, f"{prose}\n{x}") for i, x in enumerate(lines)], "doc_id long, text string")
     assert [r.clean_text for r in clean_documents(docs).collect()] == [prose] * len(lines)
+
+
+def test_a_later_line_of_one_word_four_times_goes(spark):
+    prose = "\n".join(" ".join(f"plain{i * 9 + j}" for j in range(9)) + "." for i in range(12))
+    first, rest = prose.split("\n", 1)
+    docs = spark.createDataFrame([(1, f"{first}\nbuy buy buy buy\n{rest}")], "doc_id long, text string")
+    assert clean_documents(docs).first().clean_text == prose
