@@ -31,10 +31,10 @@ BLOCK = STEP * HOP
 
 @dataclass(frozen=True)
 class Training:
-    """``rows`` bounds the labelled sample, ``row_bytes`` the size of a text that may be in it."""
+    """``rows`` and ``total_bytes`` bound the labelled sample, in which texts of any length may be."""
 
     rows: int = 6000
-    row_bytes: int = 20_000
+    total_bytes: int = 120_000_000
     passes: int = 6
     batch: int = 32
     rate: float = 0.004
@@ -105,6 +105,15 @@ class QualityNetwork:
                 "filter_bias": to_answers.sum(0), "patterns": x["chunks"].T @ to_found, "pattern_bias": to_found.sum(0),
                 "out": x["pooled"].T @ wrong, "out_bias": np.array([wrong.sum()])}
 
+    def _batch_gradients(self, texts: list[bytes], labels: np.ndarray) -> dict[str, np.ndarray]:
+        """Of the mean loss. Long texts are read a few at a time, so that a batch of them needs no more memory."""
+        cuts, total = np.flatnonzero(np.diff(np.cumsum([len(t) for t in texts]) // 250_000)) + 1, {}
+        for rows in np.split(np.arange(len(texts)), cuts):
+            x = self._forward([texts[i] for i in rows])
+            found = self._gradients(x, ((x["score"] - labels[rows]) / len(texts)).astype(np.float32))
+            total = {k: total[k] + g if total else g for k, g in found.items()}
+        return total
+
     @classmethod
     def trained(cls, texts: list[bytes], labels: np.ndarray, how: Training = Training()) -> "QualityNetwork":
         """Adam on the logistic loss. With one class only, the score is that class for any text."""
@@ -122,11 +131,9 @@ class QualityNetwork:
             order = draw.permutation(len(texts))
             for at in range(0, len(order), how.batch):
                 rows = order[at:at + how.batch]
-                x = net._forward([texts[i] for i in rows])
-                wrong = ((x["score"] - labels[rows]) / len(rows)).astype(np.float32)
                 step += 1
                 rate = how.rate * (1 - (step - 1) / total)
-                for k, g in net._gradients(x, wrong).items():
+                for k, g in net._batch_gradients([texts[i] for i in rows], labels[rows]).items():
                     first[k] += 0.1 * (g - first[k])
                     second[k] += 0.01 * (g * g - second[k])
                     net.weights[k] -= (rate * first[k] / (1 - 0.9 ** step) / (np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-7)).astype(np.float32)
@@ -134,12 +141,14 @@ class QualityNetwork:
 
 
 def train_quality_network(labelled: DataFrame, text: str = "text", label: str = "quality", how: Training = Training()) -> QualityNetwork:
-    """``labelled`` has a text and a label (1 good, 0 bad). Of more than ``how.rows`` rows, an even
-    share is used, chosen by a hash of the text, so that about as many reach the driver."""
+    """``labelled`` has a text and a label (1 good, 0 bad). Of more than ``how.rows`` rows or
+    ``how.total_bytes`` of text, an even share is used, chosen by a hash of the text, so that about as
+    much reaches the driver."""
     good = F.col(label).cast("int")
     usable = (labelled.select(F.encode(F.coalesce(text, F.lit("")), "utf-8").alias("text"), good.alias("label"))
-              .filter(F.col("label").isin(0, 1) & (F.octet_length("text") <= how.row_bytes)))
-    share = int(1_000_000 * min(1.0, how.rows / max(1, usable.count())))
+              .filter(F.col("label").isin(0, 1)))
+    rows, size = usable.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    share = int(1_000_000 * min(1.0, how.rows / max(1, rows), how.total_bytes / max(1, size)))
     sample = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * how.rows).toPandas()
     sample = sample.sort_values(["text", "label"], ignore_index=True)
     return QualityNetwork.trained([bytes(x) for x in sample["text"]], sample["label"].to_numpy(np.float64), how)

@@ -44,3 +44,12 @@ def test_one_class_gives_that_class(spark):
     rows = spark.createDataFrame([("a", 1), (None, 1), ("b", None)], "text string, quality int")
     assert train_quality_network(rows).score([b"x"])[0] > 0.5
     assert train_quality_network(rows.limit(0)).score([b"x"])[0] > 0.5
+
+
+def test_long_texts_are_learned_from(spark):
+    draw = np.random.default_rng(4)
+    text = lambda words: " ".join(draw.choice(words, 4500))
+    good, bad = ["river", "stone", "house", "tree"], ["$$$!", "BUY!", "##WIN", "NOW!!"]
+    rows = spark.createDataFrame([(text(good if i % 2 else bad), i % 2) for i in range(12)], "text string, quality int")
+    net = train_quality_network(rows, how=Training(batch=2))
+    assert net.score([text(bad).encode()])[0] < 0.5 < net.score([text(good).encode()])[0]
