@@ -38,12 +38,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near-duplicates, once. Documents
-    without words are no duplicates, and rows without a doc_id stay as they are."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    chosen = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns).unionByName(
-        docs.filter("doc_id is null"))
+    """The document with the smallest doc_id of each group of near-duplicates, once; one without a
+    doc_id only if no other is in the group. Documents without words are no duplicates."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(numbered.select("_row", "text"), key="_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    chosen = groups.join(numbered.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    # Repeated rows without words are left to drop; those without a doc_id can't be told to be repeats.
+    return (numbered.join(chosen, "_row", "left_semi").withColumn("_row", F.when(F.col("doc_id").isNull(), F.col("_row")))
+            .dropDuplicates(["doc_id", "text", "_row"]).select(*docs.columns))
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_one_of_each_group, run
 from tests.conftest import sf_dir
 
 
@@ -32,5 +32,12 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark):
         assert stage(spark, stored.limit(0), folder).count() == 0
 
 
+def test_copies_without_an_id_go(spark):
+    rows = [(None, prose(1)), (7, prose(1)), (None, prose(1) + " more"), (9, prose(1)), (None, prose(2)), (None, prose(2)), (None, ""), (None, ""), (3, prose(3)), (3, prose(3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(7, prose(1)), (None, prose(2)), (None, ""), (None, ""), (3, prose(3))], key=str)
+
+
 def test_whole_run(spark):
     assert run(spark, sf_dir("sf0.001")).count() > 50
