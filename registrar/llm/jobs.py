@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.llm import (bpe_automaton, masked_lm, near_duplicates, nearest, packing, personal_data, quality_network,
+from registrar.llm import (bpe_automaton, first_fit, masked_lm, near_duplicates, nearest, packing, personal_data, quality_network,
                            quality_rules, url_filter)
 
 #: Host, path, verdict: the site policy of the crawl.
@@ -95,3 +95,9 @@ def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def sequences_without_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as token sequences of 1,024, or of a smaller power of two: where every piece lies."""
+    packed = first_fit.pack_documents(read_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
