@@ -35,10 +35,12 @@ STUDENT_COLUMNS = ["student_id", "first_name", "last_name", "address", "contact_
 
 
 def student_rows(req: DataFrame, op: str) -> DataFrame:
-    """Requests of one kind with trimmed strings and the parts of the requested ID."""
+    """Requests of one kind with trimmed strings and the parts of the requested ID. The email
+    address of an admission stays as given: it must match the ID exactly."""
+    exact = {"tot_credits", "email_id"} if op == "insert" else {"tot_credits"}
     out = dedupe_requests(req, op).select(
         "request_seq", "op", trimmed("old_student_id").alias("old_student_id"),
-        *[trimmed(c).alias(c) if c != "tot_credits" else F.col(c) for c in STUDENT_COLUMNS])
+        *[F.col(c) if c in exact else trimmed(c).alias(c) for c in STUDENT_COLUMNS])
     sid = F.col("student_id")
     return out.withColumns({
         "entry_year": int_text(id_year_text(sid)),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions import email_matches, issued_email
 from registrar.operators import student_checks as sc
-from registrar.operators.ordered import prior_sum, reliable_checkpoint, settle
+from registrar.operators.ordered import prior_sum, reliable_checkpoint, running_before, settle
 from registrar.sources import Tables
 
 MSG_INVALID = "invalid"
@@ -305,62 +305,50 @@ def update_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tab
 
 def transfer_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tables, DataFrame, int]:
     """Department changes in order. Accepting re-keys the student everywhere, rebuilds
-    the email from the new ID, logs the change and advances the new cohort's serial."""
+    the email from the new ID, logs the change and advances the new cohort's serial.
+
+    Departments must be known on both sides, and the log then bars a second change, so a
+    student moves at most once.
+    """
     depts = t.department.select(F.col("dept_id").alias("_d_v")).distinct().withColumn("dept_known", F.lit(True))
     ids = t.student.select(F.col("student_id").alias("_i_v")).distinct().withColumn("id_stored", F.lit(True))
+    both = F.col("dept_id").isNotNull() & F.col("old_dept_id").isNotNull()
     b = sc.with_transfer_state(t, sc.transfer_requests(t, req))
     b = (b.join(depts, F.col("dept_id") == F.col("_d_v"), "left").drop("_d_v")
          .join(ids, F.col("student_id") == F.col("_i_v"), "left").drop("_i_v")
-         .withColumn("dept_known", F.coalesce("dept_known", F.lit(False)) | F.col("dept_id").isNull())
+         .withColumn("dept_known", F.coalesce("dept_known", F.lit(False)) & both)
          .withColumn("id_stored", F.coalesce("id_stored", F.lit(False))))
 
-    ident = Window.partitionBy("old_student_id").orderBy("request_seq").rowsBetween(Window.unboundedPreceding, -1)
-
     def step(cur: DataFrame) -> DataFrame:
-        prev = F.last(F.when(F.col("accepted"), F.struct(F.col("dept_id").alias("d"),
-                                                         F.col("student_id").alias("i"))), ignorenulls=True)
-        w = reliable_checkpoint(spark, cur.drop("prev", "id_delta", "message").withColumn("prev", prev.over(ident)))
+        w = reliable_checkpoint(spark, running_before(cur.drop("moves", "id_delta", "message"), ["old_student_id"],
+                                                      F.col("accepted").cast("int"), "moves"))
         acc = w.filter(F.col("accepted"))
         ev = (acc.select("request_seq", F.col("student_id").alias("_v"), F.lit(1).alias("_d"))
               .unionByName(acc.select("request_seq", F.col("old_student_id").alias("_v"), F.lit(-1).alias("_d"))))
-        held = prior_sum(w, ["student_id"], ev, ["_v"], "_d", "id_delta")
-        j = w.join(held, "request_seq")
-        moved = F.col("prev").isNotNull()
-        current_dept = F.when(moved, F.col("prev.d")).otherwise(F.col("old_dept_id"))
-        both = F.col("dept_id").isNotNull() & current_dept.isNotNull()
-        logged = F.coalesce("changed_before", F.lit(False)) | moved
-        msg = (F.when(both & logged, F.lit(sc.MSG_CHANGED_BEFORE))
-               .otherwise(sc.transfer_message(F.lit(False), F.col("grade_sum"), F.col("grade_count"))))
-        gone = moved & (F.col("prev.i") != F.col("old_student_id"))
+        j = w.join(prior_sum(w, ["student_id"], ev, ["_v"], "_d", "id_delta"), "request_seq")
+        logged = F.coalesce("changed_before", F.lit(False)) | (F.col("moves") > 0)
+        message = sc.transfer_message(logged, F.col("grade_sum"), F.col("grade_count"))
         other_holds = ((F.col("student_id") != F.col("old_student_id"))
                        & (F.col("id_stored").cast("int") + F.col("id_delta") > 0))
-        constraint = (~F.col("dept_known") | F.col("student_id").isNull() | F.coalesce(other_holds, F.lit(False))
-                      | F.coalesce(gone, F.lit(False)))
-        msg = F.when(msg.isNotNull(), msg).when(constraint, F.lit("constraint"))
-        return j.withColumn("message", msg).withColumn("accepted", F.col("message").isNull())
+        constraint = ~F.col("dept_known") | F.col("student_id").isNull() | F.coalesce(other_holds, F.lit(False))
+        return (j.withColumn("message", F.coalesce(message, F.when(constraint, F.lit("constraint"))))
+                .withColumn("accepted", F.col("message").isNull()))
 
     zero = F.lit(0).cast("bigint")
-    seed = b.withColumns({"prev": F.lit(None).cast("struct<d:string,i:string>"), "id_delta": zero,
-                          "message": F.lit(None).cast("string")})
+    seed = b.withColumns({"moves": zero, "id_delta": zero, "message": F.lit(None).cast("string")})
     initial = (sc.transfer_message(F.col("changed_before"), F.col("grade_sum"), F.col("grade_count")).isNull()
                & F.col("dept_known") & F.col("student_id").isNotNull())
     settled, rounds = settle(spark, seed, initial, step, label="transfer_students")
     verdicts = settled.select("request_seq", "accepted", "message")
     acc = settled.filter("accepted").withColumn("email_id", issued_email(F.col("student_id")))
-    # A student may move more than once: the tables hold where the last move led.
-    last_move = Window.partitionBy("old_student_id").orderBy(F.col("request_seq").desc())
-    final = acc.withColumn("_rn", F.row_number().over(last_move)).filter("_rn = 1")
-    moved = final.select("old_student_id", *sc.STUDENT_COLUMNS)
-    students = (t.student.join(moved.select(F.col("old_student_id").alias("student_id")), "student_id", "left_anti")
-                .unionByName(moved.drop("old_student_id")))
-    rekey = final.select(F.col("old_student_id").alias("student_id"), F.col("student_id").alias("_new"))
+    students = (t.student.join(acc.select(F.col("old_student_id").alias("student_id")), "student_id", "left_anti")
+                .unionByName(acc.select(*sc.STUDENT_COLUMNS)))
+    rekey = acc.select(F.col("old_student_id").alias("student_id"), F.col("student_id").alias("_new"))
     enrollments = (t.student_courses.join(rekey, "student_id", "left")
                    .withColumn("student_id", F.coalesce("_new", "student_id")).drop("_new")
                    .select(*t.student_courses.columns))
     log = t.student_dept_change.unionByName(acc.select(
-        "old_student_id", F.when(F.col("prev").isNotNull(), F.col("prev.d")).otherwise(F.col("old_dept_id")).alias("old_dept_id"),
-        F.col("dept_id").alias("new_dept_id"),
-        F.col("student_id").alias("new_student_id")))
+        "old_student_id", "old_dept_id", F.col("dept_id").alias("new_dept_id"), F.col("student_id").alias("new_student_id")))
     issued = (acc.groupBy("dept_id", F.substring("student_id", 1, 4).try_cast("int").alias("entry_year"))
               .agg(F.count(F.lit(1)).alias("_n")))
     cohorts = (t.valid_entry.join(issued, ["dept_id", "entry_year"], "left")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.operators import integrity, reports
-from registrar.sources import SNAPSHOT, load_tables, read_raw, too_long_values, within_length
+from registrar.operators import cleaning, integrity, reports, timetable
+from registrar.sources import SNAPSHOT, load_tables, read_raw, too_long_values, within_length, write_tables
 from registrar.sources.tables import conform, output_dir, table_path
 
 
@@ -162,3 +162,19 @@ def load_academic_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     q.write.mode("overwrite").parquet(table_path(out, "too_long_values"))
     return spark.read.parquet(table_path(out, "too_long_values")).select(
         "table_name", "column_name", F.col("char_length").cast("int"), "row_key")
+
+
+def clean_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the eight tables without the rows that break a rule. Those go, whole and with the rule, to
+    ``<out_dir>/removed/<table>.parquet``, and their keys to ``removed_rows.parquet``, which is returned."""
+    out = out_dir or output_dir(spark, "clean_snapshot")
+    kept, removed = cleaning.clean_snapshot(spark, _t(spark, data_dir))
+    write_tables(kept, out)
+    write_tables(removed, f"{out}/removed")
+    write_tables({"removed_rows": cleaning.removed_rows(removed)}, out)
+    return spark.read.parquet(table_path(out, "removed_rows"))
+
+
+def exam_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An exam slot for every course of each term, without clashes for any student."""
+    return timetable.exam_timetable(spark, _t(spark, data_dir))

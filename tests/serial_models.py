@@ -200,7 +200,7 @@ def admit_students(data_dir: str) -> dict[int, str | None]:
         year = int_text(sid[:4]) if sid else None
         serial = int_text(sid[-3:]) if sid else None
         id_dept = sid[4:7] if sid and len(sid) >= 5 else None
-        email = q["email_id"]
+        email = None if na(r.email_id) else r.email_id
         if year is None or serial is None:
             rule = "parse"
         elif (q["dept_id"], year) not in ve:
@@ -241,8 +241,6 @@ def transfer_students(data_dir: str) -> dict[int, str | None]:
     logged = {rt(x) for x in log.old_student_id} | {rt(x) for x in log.new_student_id}
     depts = {rt(x) for x in read(data_dir, "department").dept_id}
     grades = _grades(data_dir)
-    current_dept = dict(stored_dept)
-    gone = set()
     req = dedupe(read(data_dir, "student_requests"))
     out = {}
     for r in req[req.op == "update"].itertuples():
@@ -255,23 +253,19 @@ def transfer_students(data_dir: str) -> dict[int, str | None]:
             continue
         year = int_text(old[:4])
         gs, gc = grades.get(old, [Decimal(0), 0])
-        if dept is not None and current_dept[old] is not None and old in logged:
+        if dept is not None and od is not None and old in logged:
             msg = "Department can be changed only once"
         elif year is not None and year < 2022:
             msg = "Entry year must be >= 2022"
         elif gc == 0 or gs <= Decimal("8.5") * gc:
             msg = "Low Grade"
-        elif (dept is not None and dept not in depts) or new is None or (new != old and new in ids) \
-                or old in gone:
+        elif dept is None or od is None or dept not in depts or new is None or (new != old and new in ids):
             msg = "constraint"
         else:
             msg = None
             ids.discard(old)
             ids.add(new)
             logged.update({old, new})
-            current_dept[old] = dept
-            if new != old:
-                gone.add(old)
         out[int(r.request_seq)] = msg
     return out
 

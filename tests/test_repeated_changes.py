@@ -12,6 +12,7 @@ from registrar.operators.integrity import check_primary_key
 from registrar.operators.offering_checks import department_rows, offering_rows
 from registrar.operators.offerings import refunds_per_student
 from registrar.operators.student_checks import student_rows
+from registrar.operators.student_checks import student_email_check
 from registrar.operators.students import transfer_students
 from registrar.plans import snapshot_jobs
 from registrar.sources import read_requests
@@ -26,22 +27,36 @@ def test_keys_are_compared_by_column(spark):
     assert [r.row_count for r in got] == [2]
 
 
-def test_a_student_who_moves_twice_is_stored_once(spark):
+def test_a_student_moves_once_and_only_between_known_departments(spark):
     student = ("2023CSE001", "Ann", None, None, "5550000001", "2023CSE001@CSE.example.edu", 0)
-    t = tables(spark, department=[("CSE", "Computing"), ("EEE", "Electronics")], student=[(*student, "CSE")],
-               student_courses=[("2023CSE001", "CSE101", "2023-2024", 1, "9.5")], valid_entry=[("EEE", 2023, 1)])
+    t = tables(spark, department=[("CSE", "Computing"), ("EEE", "Electronics")], 
+               student=[(*student, "CSE"), ("2023CSE002", "Bo", None, None, "5550000002", None, 0, None)],
+               student_courses=[(s, "CSE101", "2023-2024", 1, "9.5") for s in ("2023CSE001", "2023CSE002")], valid_entry=[("EEE", 2023, 1)])
     when = datetime(2026, 1, 1)
     requests = spark.createDataFrame(
         [(1, when, "update", "2023CSE001", *student, None),
-         (2, when, "update", "2023CSE001", "2023EEE001", *student[1:], "EEE")], REQUEST_SCHEMAS["student_requests"])
+         (2, when, "update", "2023CSE001", "2023EEE001", *student[1:], "EEE"),
+         (3, when, "update", "2023CSE001", "2023CSE001", *student[1:], None),
+         (4, when, "update", "2023CSE001", "2023MEE001", *student[1:], "MEE"),
+         (5, when, "update", "2023CSE002", "2023EEE002", "Bo", None, None, "5550000002", None, 0, "EEE")], REQUEST_SCHEMAS["student_requests"])
     after, verdicts, _ = transfer_students(spark, t, requests)
-    assert all(r.accepted for r in verdicts.collect())
-    assert [(r.student_id, r.dept_id) for r in after.student.collect()] == [("2023EEE001", "EEE")]
-    assert [r.student_id for r in after.student_courses.collect()] == ["2023EEE001"]
-    assert collect(after.student_dept_change, "new_dept_id") == {None, "EEE"}
+    assert {r.request_seq: r.message for r in verdicts.collect()} == {
+        1: "constraint", 2: None, 3: "constraint", 4: "Department can be changed only once", 5: "constraint"}
+    assert collect(after.student, "student_id", "dept_id") == {("2023EEE001", "EEE"), ("2023CSE002", None)}
+    assert collect(after.student_courses, "student_id") == {"2023EEE001", "2023CSE002"}
+    assert collect(after.student_dept_change, "old_dept_id", "new_dept_id") == {("CSE", "EEE")}
     assert collect(after.valid_entry, "seq_number") == {2}
 
 
+def test_email_addresses_are_compared_exactly(spark):
+    row = ("2026CSE001", "Ann", None, None, "5550000001")
+    requests = spark.createDataFrame(
+        [(n, datetime(2026, 1, 1), "insert", None, *row, email, 0, "CSE") for n, email in
+         enumerate(("2026CSE001@CSE.example.edu", "2026CSE001@CSE.example.edu ", "2026CSE001@cse.example.edu", None))],
+        REQUEST_SCHEMAS["student_requests"])
+    assert {r.request_seq: r.violated for r in student_email_check(requests).collect()} == {0: False, 1: True, 2: True, 3: False}
+
+
 def test_reports_are_tables_readable_by_name(spark):
     report = snapshot_jobs.course_eval(spark, sf_dir("sf0.001"))
     assert report.inputFiles() and spark.table("course_eval").count() == report.count() > 0
