@@ -302,8 +302,11 @@ def update_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[
     courses = ec.course_lookup(t).select("course_id", "c")
     students = t.student.select("student_id", "tot_credits", F.lit(True).alias("_known")) \
         .dropDuplicates(["student_id"])
-    counts = t.student_courses.groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("_n"))
     upd = enrollment_changes(req, "update")
+    named = (upd.select("student_id", "course_id")
+             .unionByName(upd.select(F.col("old_student_id").alias("student_id"), F.col("old_course_id").alias("course_id"))))
+    counts = reliable_checkpoint(spark, t.student_courses.join(named, ["student_id", "course_id"], "left_semi")
+                                 .groupBy("student_id", "course_id").agg(F.count(F.lit(1)).alias("_n")))
     null_field = F.lit(False)
     for c in ROW:
         null_field = null_field | F.col(c).isNull()
@@ -381,14 +384,14 @@ def drop_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Ta
     """Remove every enrollment of the before-image's (student, course) in order;
     'missing' when none remains, 'constraint' when the balance would turn negative.
     Seats are not released."""
-    per_key = (t.student_courses.join(ec.course_lookup(t).select("course_id", "c"), "course_id", "left")
+    asked = enrollment_changes(req, "delete").select(
+        "request_seq", F.col("old_student_id").alias("student_id"), F.col("old_course_id").alias("course_id"))
+    per_key = (t.student_courses.join(asked, ["student_id", "course_id"], "left_semi")
+               .join(ec.course_lookup(t).select("course_id", "c"), "course_id", "left")
                .groupBy("student_id", "course_id")
                .agg(F.count(F.lit(1)).alias("n0"), F.sum(F.coalesce("c", F.lit(0))).alias("refund")))
     students = t.student.select("student_id", "tot_credits").dropDuplicates(["student_id"])
-    drops = (enrollment_changes(req, "delete")
-             .select("request_seq", F.col("old_student_id").alias("student_id"),
-                     F.col("old_course_id").alias("course_id"))
-             .join(per_key, ["student_id", "course_id"], "left")
+    drops = (asked.join(per_key, ["student_id", "course_id"], "left")
              .join(students, "student_id", "left")
              .withColumn("refund", F.coalesce("refund", F.lit(0)).cast("bigint"))
              .withColumn("exists", F.coalesce(F.col("n0") > 0, F.lit(False))))

@@ -72,36 +72,41 @@ def refunds_per_student(t: Tables, offerings: DataFrame) -> DataFrame:
 
 def cancel_offerings(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tables, DataFrame, int]:
     """Cancellations in order: 'missing' without a stored target (or one already
-    cancelled), 'constraint' when a student's balance would turn negative."""
+    cancelled), 'constraint' when a student's balance would turn negative.
+
+    Cancelling only lowers balances, so the first request for an offering settles the others: they
+    find it gone, or fail as the first did. Each offering's students are therefore read once.
+    """
     stored_keys = t.course_offers.select(*OFFER_KEY).distinct().withColumn("exists", F.lit(True))
-    dels = (oc.offering_rows(req, "delete").select("request_seq", *OFFER_KEY)
-            .join(stored_keys, OFFER_KEY, "left").withColumn("exists", F.coalesce("exists", F.lit(False))))
+    asked = oc.offering_rows(req, "delete").select("request_seq", *OFFER_KEY)
+    first = asked.groupBy(*OFFER_KEY).agg(F.min("request_seq").alias("request_seq"))
+    dels = reliable_checkpoint(spark, first.join(stored_keys, OFFER_KEY, "left").withColumn("exists", F.coalesce("exists", F.lit(False))))
     students = t.student.select("student_id", "tot_credits").dropDuplicates(["student_id"])
-    pairs = (dels.select("request_seq", *OFFER_KEY).join(refunds_per_student(t, dels), OFFER_KEY)
+    pairs = (dels.filter("exists").select("request_seq", *OFFER_KEY).join(refunds_per_student(t, dels), OFFER_KEY)
              .join(students, "student_id", "left").select("request_seq", "student_id", "refund", "tot_credits"))
     pairs = reliable_checkpoint(spark, pairs)
 
     def step(cur: DataFrame) -> DataFrame:
-        acc = cur.filter(F.col("accepted"))
-        gone = prior_sum(cur, OFFER_KEY, acc, OFFER_KEY, F.lit(1), "removed_before")
-        acc_pairs = pairs.join(acc.select("request_seq"), "request_seq", "left_semi")
+        acc_pairs = pairs.join(cur.filter("accepted").select("request_seq"), "request_seq", "left_semi")
         spent = prior_sum(pairs, ["student_id"], acc_pairs, ["student_id"], "refund", "spent_before",
                           ids=("request_seq", "student_id"))
         negative = (pairs.join(spent, ["request_seq", "student_id"])
                     .filter(fails(F.col("tot_credits") - F.col("spent_before") - F.col("refund") < 0))
                     .select("request_seq").distinct().withColumn("negative", F.lit(True)))
-        j = (cur.drop("removed_before", "negative", "rule").join(gone, "request_seq")
-             .join(negative, "request_seq", "left").withColumn("negative", F.coalesce("negative", F.lit(False))))
-        rule = (F.when(~F.col("exists") | (F.col("removed_before") > 0), F.lit("missing"))
-                .when(F.col("negative"), F.lit("constraint")))
-        return j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
-
-    seed = dels.withColumns({"removed_before": F.lit(0).cast("bigint"), "negative": F.lit(False),
-                             "rule": F.lit(None).cast("string")})
-    settled, rounds = settle(spark, seed, F.col("exists"), step, label="cancel_offerings")
-    verdicts = settled.select("request_seq", "accepted", "rule")
-    acc = settled.filter("accepted")
-    return apply_cancellations(t, acc.select(*OFFER_KEY).distinct()), verdicts, rounds
+        rule = F.when(~F.col("exists"), F.lit("missing")).when(F.col("negative"), F.lit("constraint"))
+        return (cur.drop("rule").join(negative, "request_seq", "left").withColumn("rule", rule).drop("negative")
+                .withColumn("accepted", F.col("rule").isNull()))
+
+    settled, rounds = settle(spark, dels.withColumn("rule", F.lit(None).cast("string")), F.col("exists"), step, label="cancel_offerings")
+    firsts = settled.select(*[F.col(c).alias(f"_{c}") for c in OFFER_KEY], F.col("request_seq").alias("_first"), F.col("rule").alias("_rule"))
+    same = F.lit(True)
+    for c in OFFER_KEY:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    later = F.col("request_seq") > F.col("_first")
+    verdicts = (asked.join(firsts, same)
+                .withColumn("rule", F.when(later & F.col("_rule").isNull(), F.lit("missing")).otherwise(F.col("_rule")))
+                .select("request_seq", F.col("rule").isNull().alias("accepted"), "rule"))
+    return apply_cancellations(t, settled.filter("accepted").select(*OFFER_KEY)), verdicts, rounds
 
 
 def apply_cancellations(t: Tables, cancelled: DataFrame) -> Tables:

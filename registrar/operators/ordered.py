@@ -81,6 +81,17 @@ def prior_sum(probes: DataFrame, probe_keys: Sequence[str | Column],
             .select(*ids, F.coalesce(F.col(out), F.lit(0).cast("bigint")).alias(out)))
 
 
+def prior_value(probes: DataFrame, probe_key: str, events: DataFrame, event_key: str, value: str, out: str,
+                combine: Callable[[str], Column] = lambda v: F.last(v, ignorenulls=True)) -> DataFrame:
+    """``probes`` with ``out``: the ``value`` of the latest event with an equal key and a smaller
+    request_seq, or what ``combine`` makes of all such values; null when there is none."""
+    rows = probes.withColumns({"_k": F.col(probe_key), "_kind": F.lit(0)})
+    told = events.select(F.col(event_key).alias("_k"), SEQ, F.lit(1).alias("_kind"), F.col(value).alias("_v"))
+    before = Window.partitionBy("_k").orderBy(SEQ, "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.unionByName(told.filter("_k is not null"), allowMissingColumns=True)
+            .withColumn(out, combine("_v").over(before)).filter("_kind = 0").drop("_k", "_kind", "_v"))
+
+
 def seq_bounds(df: DataFrame, buckets: int = 64, relative_error: float = 0.001) -> list[int]:
     """Approximate request_seq quantiles splitting a batch into ``buckets`` ranges.
 

@@ -75,3 +75,35 @@ def test_deletion_blocked_by_cohorts(spark):
     t = snapshot(spark, valid_entry=COHORTS + [("GEN", 2024, 1)])
     _, v = dp.delete_departments(spark, t, requests(spark, [(1, None, "delete", "GEN", None, None)]))
     assert collect(v, "rule") == {"constraint"}
+
+
+def test_codes_change_hands(spark):
+    """A code can be freed and taken again; rows follow the code they had, one change after the other."""
+    t = snapshot(spark, professor=PROFS + [("P3", "Gil", "Hay", None, "9100000003", 2010, 2099, "OLD")])
+    req = requests(spark, [(1, None, "update", "CSE", "OLD", None), (2, None, "update", "EEE", "CSE", "Power"),
+                           (3, None, "update", "OLD", "NEW", "Electrical"), (4, None, "update", "CSE", "OLD", None),
+                           (5, None, "update", "EEE", None, "Gone"), (6, None, "update", "NEW", None, "Power"),
+                           (7, None, "update", "CS", "LONG", None), (8, None, "update", "NEW", "EEE", None)])
+    new, v = dp.rename_departments(spark, t, req)
+    assert collect(v, "request_seq", "rule") == {(1, None), (2, None), (3, None), (4, None), (5, "missing"), (6, "constraint"),
+                                                 (7, "constraint"), (8, None)}
+    assert collect(new.department, "dept_id", "dept_name") == {("EEE", "Electrical"), ("OLD", "Power"), ("CS", "Cognitive Science"), ("GEN", "General")}
+    assert collect(new.student, "student_id", "dept_id") == {("2022CSE001", "EEE"), ("2022EEE001", "OLD")}
+    assert collect(new.courses, "course_id", "dept_id") == {("EEE101", "EEE"), ("GEN101", "GEN"), ("OLD201", "OLD")}
+    assert collect(new.professor, "professor_id", "dept_id") == {("P1", "EEE"), ("P2", "GEN"), ("P3", "EEE")}
+
+
+def test_deletions_wait_for_each_other(spark):
+    """AAA's professor teaches a course of BBB, so AAA can go only after BBB has."""
+    t = tables(spark, department=[("AAA", "Arts"), ("BBB", "Bakery"), ("CCC", "Crafts")],
+               courses=[("BBB101", "Bread", None, "4", "BBB"), ("CCC101", "Clay", None, "5", "CCC")],
+               professor=[("P1", "Cy", "Dee", None, "1", 2010, 2099, "AAA")],
+               student=[("2022GEN001", "Ann", None, None, "1", None, 8, "GEN")],
+               course_offers=[("BBB101", "2023-2024", 1, "P1", 30, 1), ("CCC101", "2023-2024", 1, "P9", 30, 1)],
+               student_courses=[("2022GEN001", "BBB101", "2023-2024", 1, "9"), ("2022GEN001", "CCC101", "2023-2024", 1, "9")])
+    req = requests(spark, [(n, None, "delete", d, None, None) for n, d in enumerate(["AAA", "BBB", "AAA", "AAA", "CCC"], 1)])
+    new, v = dp.delete_departments(spark, t, req)
+    # CCC's five credits would leave the student with less than nothing.
+    assert collect(v, "request_seq", "rule") == {(1, "constraint"), (2, None), (3, None), (4, "missing"), (5, "constraint")}
+    assert collect(new.student, "tot_credits") == {4} and collect(new.department, "dept_id") == {"CCC"}
+    assert new.professor.isEmpty() and collect(new.student_courses, "course_id") == {"CCC101"}
