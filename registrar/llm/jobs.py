@@ -77,8 +77,8 @@ def _held_out(key: str) -> Column:
 
 
 def quality_training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Text and quality of the labelled documents that a model may learn from."""
-    return docs.select("doc_id", "text").join(labels.select("doc_id", "quality").filter(~_held_out("doc_id")), "doc_id")
+    """Text and quality of a sample of the labelled documents that a model may learn from."""
+    return quality_network.labelled_sample(docs, labels.filter(~_held_out("doc_id")))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

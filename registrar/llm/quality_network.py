@@ -27,13 +27,17 @@ from registrar.llm.text_batches import keyed_texts, small_slices
 #: Bytes between windows, windows between chunks. A window spans two steps, and so does a chunk.
 STEP, HOP = 4, 16
 BLOCK = STEP * HOP
+#: Blocks of a document that are scored at once.
+PART = 4096
 
 
 @dataclass(frozen=True)
 class Training:
-    """``rows`` and ``total_bytes`` bound the labelled sample, in which texts of any length may be."""
+    """``rows`` and ``total_bytes`` bound the labelled sample. Of a text over ``longest`` bytes it holds a part
+    of that length from anywhere in the text."""
 
     rows: int = 6000
+    longest: int = 1_000_000
     total_bytes: int = 120_000_000
     passes: int = 6
     batch: int = 32
@@ -69,13 +73,28 @@ class QualityNetwork:
         chunks = np.concatenate([(means + means[later]) / 2, np.maximum(tops, tops[later])], axis=1)
         found = np.maximum(chunks @ w["patterns"] + w["pattern_bias"], 0)
         pooled = np.maximum.reduceat(found, starts)
-        score = 1 / (1 + np.exp(-(pooled @ w["out"] + w["out_bias"][0]).astype(np.float64)))
+        score = self._probability(pooled)
         return {"raw": raw, "windows": windows, "answers": answers, "by_block": by_block, "tops": tops, "later": later,
                 "chunks": chunks, "found": found, "pooled": pooled, "starts": starts, "blocks": blocks,
                 "last": last, "score": score}
 
+    def _probability(self, pooled: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(pooled @ self.weights["out"] + self.weights["out_bias"][0]).astype(np.float64)))
+
+    def _pooled_in_parts(self, text: bytes) -> np.ndarray:
+        """What a whole text gives, in memory for a part: a chunk needs no more than the two blocks behind it."""
+        blocks, best = len(text) // BLOCK + 1, []
+        for at in range(0, blocks, PART):
+            if at + PART < blocks:
+                best.append(self._forward([text[at * BLOCK:(at + PART + 2) * BLOCK]])["found"][:PART].max(0))
+            else:
+                best.append(self._forward([text[at * BLOCK:]])["pooled"][0])
+        return np.max(best, axis=0)
+
     def score(self, texts: list[bytes]) -> np.ndarray:
-        return self._forward(texts)["score"]
+        if sum(map(len, texts)) < PART * BLOCK:
+            return self._forward(texts)["score"]
+        return self._probability(np.stack([self._pooled_in_parts(t) for t in texts]))
 
     def _gradients(self, x: dict[str, np.ndarray], wrong: np.ndarray) -> dict[str, np.ndarray]:
         """``wrong``: the loss by each document's logit."""
@@ -140,18 +159,28 @@ class QualityNetwork:
         return net
 
 
-def train_quality_network(labelled: DataFrame, text: str = "text", label: str = "quality", how: Training = Training()) -> QualityNetwork:
-    """``labelled`` has a text and a label (1 good, 0 bad). Of more than ``how.rows`` rows or
-    ``how.total_bytes`` of text, an even share is used, chosen by a hash of the text, so that about as
-    much reaches the driver."""
-    good = F.col(label).cast("int")
-    usable = (labelled.select(F.encode(F.coalesce(text, F.lit("")), "utf-8").alias("text"), good.alias("label"))
-              .filter(F.col("label").isin(0, 1)))
-    rows, size = usable.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    share = int(1_000_000 * min(1.0, how.rows / max(1, rows), how.total_bytes / max(1, size)))
-    sample = usable.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).limit(2 * how.rows).toPandas()
-    sample = sample.sort_values(["text", "label"], ignore_index=True)
-    return QualityNetwork.trained([bytes(x) for x in sample["text"]], sample["label"].to_numpy(np.float64), how)
+def labelled_sample(docs: DataFrame, labels: DataFrame, how: Training = Training(), key: str = "doc_id", text: str = "text",
+                    label: str = "quality") -> DataFrame:
+    """text and label of documents to learn from: all that ``labels`` names, or an even share of them, chosen by a
+    hash of the key, if they are more than ``how.rows`` or about ``how.total_bytes``. Only chosen texts are read
+    further than their length, and none is shuffled."""
+    known = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias(label)).filter(F.col(label).isin(0, 1))
+    rows = known.count()
+    size = docs.agg(F.avg(F.octet_length(text))).first()[0] or 1.0
+    share = int(1_000_000 * min(1.0, how.rows / max(1, rows), how.total_bytes / (size * max(1, rows))))
+    chosen = known.filter(F.pmod(F.xxhash64("_key"), F.lit(1_000_000)) < share).limit(2 * how.rows)
+    # At most twice ``how.rows`` small rows, whatever the corpus.
+    return docs.select(F.col(key).alias("_key"), text).join(F.broadcast(chosen), "_key").select(text, label)
+
+
+def train_quality_network(sample: DataFrame, text: str = "text", label: str = "quality", how: Training = Training()) -> QualityNetwork:
+    """A network trained on all of ``sample``, which comes to the driver (see ``labelled_sample``): a text and a
+    label (1 good, 0 bad; rows with another one are left out)."""
+    body = F.encode(F.coalesce(text, F.lit("")), "utf-8")
+    start = F.pmod(F.xxhash64(text), F.greatest(F.octet_length(body) - how.longest, F.lit(0)) + 1).cast("int")
+    rows = (sample.select(F.substring(body, start + 1, F.lit(how.longest)).alias("text"), F.col(label).cast("int").alias("label"))
+            .filter(F.col("label").isin(0, 1)).toPandas().sort_values(["text", "label"], ignore_index=True))
+    return QualityNetwork.trained([bytes(x) for x in rows["text"]], rows["label"].to_numpy(np.float64), how)
 
 
 def score_documents(docs: DataFrame, net: QualityNetwork, key: str = "doc_id", text: str = "text") -> DataFrame:

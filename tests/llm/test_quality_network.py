@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from registrar.llm.quality_network import QualityNetwork, Training, score_documents, train_quality_network
+from registrar.llm.quality_network import BLOCK, PART, QualityNetwork, Training, labelled_sample, score_documents, train_quality_network
 from tests.conftest import sf_dir
 
 
@@ -30,7 +30,10 @@ def test_gradients_match_finite_differences():
 def test_held_out_documents(spark):
     docs = spark.read.parquet(f"{sf_dir('sf0.1')}/documents.parquet").selectExpr("doc_id", "text", "1 as score")
     labelled = docs.join(spark.read.parquet(f"{sf_dir('sf0.1')}/labels.parquet"), "doc_id")
-    net = train_quality_network(labelled.filter("doc_id % 3 != 0"), how=Training(rows=1500, passes=4))
+    how = Training(rows=1500, passes=4)
+    sample = labelled_sample(docs, labelled.filter("doc_id % 3 != 0").select("doc_id", "quality"), how)
+    assert 1200 < sample.count() < 1800
+    net = train_quality_network(sample, how=how)
     held_out = labelled.filter("doc_id % 3 = 0")
     quality = {r.doc_id: r.quality for r in held_out.select("doc_id", "quality").collect()}
     scores = {r.doc_id: r.score for r in score_documents(held_out, net).collect()}
@@ -53,3 +56,10 @@ def test_long_texts_are_learned_from(spark):
     rows = spark.createDataFrame([(text(good if i % 2 else bad), i % 2) for i in range(12)], "text string, quality int")
     net = train_quality_network(rows, how=Training(batch=2))
     assert net.score([text(bad).encode()])[0] < 0.5 < net.score([text(good).encode()])[0]
+
+
+def test_very_long_texts_are_scored_in_parts():
+    net, draw = QualityNetwork(), np.random.default_rng(2)
+    for size in (PART * BLOCK - 1, PART * BLOCK, 2 * PART * BLOCK + 7, 3 * PART * BLOCK - BLOCK):
+        text = draw.integers(32, 120, size, np.uint8).tobytes()
+        assert np.allclose(net.score([text, b"short"]), net._forward([text, b"short"])["score"])
