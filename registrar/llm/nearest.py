@@ -7,8 +7,10 @@ lists whose centroid is at most a certain ratio farther away than the nearest on
 holds too few vectors for a full result, than the last one needed for it. That ratio is measured: it
 is the smallest that finds ``recall`` of the true neighbours within the sample.
 
-Long lists are cut into parts of bounded size, so no task gathers a whole one. Equal vectors are one
-entry with the few smallest ids that any result can hold, so copies make no list long.
+Many lists form a shelf of about ``part_rows`` entries, which one task compares with the queries that read
+any of its lists; each query gets one short result from a shelf, however many lists it reads there. A shelf that
+turns out larger is cut into parts. Equal vectors are one entry with the few smallest ids that any result
+can hold, so copies make no list long.
 
 Vectors that are null, zero, or hold null or non-finite numbers take no part, nor do rows with a null
 id. Rows that repeat an id and its vector count once. An empty table gives an empty result.
@@ -17,6 +19,7 @@ id. Rows that repeat an id and its vector count once. An empty table gives an em
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,16 +33,16 @@ from registrar.llm.text_batches import stored
 
 @dataclass(frozen=True)
 class Lists:
-    """``sample`` bounds the rows that centroids and ratio are fitted on, ``most`` the centroids;
-    ``part_rows`` bounds what one task compares at once."""
+    """``sample`` bounds the rows that centroids and ratio are fitted on, and so the centroids;
+    ``part_rows`` bounds the entries that one task compares, ``group_rows`` the queries."""
 
     sample: int = 20_000
     rows: int = 400
-    most: int = 4096
     copies: int = 4
     boundary: float = 1.08
-    recall: float = 0.97
-    part_rows: int = 10_000
+    recall: float = 0.95
+    part_rows: int = 200_000
+    group_rows: int = 20_000
     links: int = 16
     seed: int = 3
 
@@ -58,7 +61,7 @@ class CentroidGraph:
             sums = np.stack([np.bincount(nearest, c, lists) for c in points.T], 1)
             empty = sizes == 0
             self.centroids = np.where(empty[:, None], points[draw.integers(0, len(points), lists)], sums / np.maximum(sizes, 1)[:, None])
-        between = self._distances(self.centroids, self.centroids)
+        between = self.between = self._distances(self.centroids, self.centroids)
         near = between.argsort(1)[:, 1:how.links + 1]
         self.linked = np.zeros((lists, lists), bool)
         np.put_along_axis(self.linked, near, True, 1)
@@ -122,10 +125,18 @@ class CentroidGraph:
         return reads
 
     def homes(self, points: np.ndarray, how: Lists) -> np.ndarray:
-        """Distances to the centroids that each point is listed under; infinite for others."""
+        """Distances to the centroids that each point is listed under; infinite for others. A further one is
+        taken only if it lies in another direction: no farther from the point than from those taken before."""
         found = self.around(points, how.boundary)
-        farthest = np.partition(found, min(how.copies, found.shape[1]) - 1, 1)[:, min(how.copies, found.shape[1]) - 1]
-        return np.where(found <= farthest[:, None], found, np.inf)
+        order = found.argsort(1)[:, :2 * how.copies]
+        rows, taken = np.arange(len(points)), np.zeros(found.shape, bool)
+        taken[rows, order[:, 0]] = True
+        for n in range(1, order.shape[1]):
+            centroid = order[:, n]
+            away = found[rows, centroid]
+            closest = np.min([np.where(taken[rows, order[:, m]], self.between[centroid, order[:, m]], np.inf) for m in range(n)], axis=0)
+            taken[rows, centroid] = np.isfinite(away) & (closest >= away) & (taken.sum(1) < how.copies)
+        return np.where(taken, found, np.inf)
 
     def fit_ratio(self, sample: np.ndarray, k: int, how: Lists) -> None:
         some = sample[:: max(1, len(sample) // 300)]
@@ -140,10 +151,38 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, number) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _in_parts(listed: DataFrame, counts: DataFrame, part: str, how: Lists) -> tuple[DataFrame, DataFrame]:
-    """Rows with a part number within their list, and the number of parts of each list."""
-    sizes = F.broadcast(counts.select("list", F.ceil(F.col("count") / how.part_rows).cast("int").alias(f"{part}s")))
-    return listed.join(sizes, "list").withColumn(part, F.pmod(F.xxhash64("entry"), f"{part}s").cast("int")).drop(f"{part}s"), sizes
+def _in_parts(rows: DataFrame, part: str, most: int) -> tuple[DataFrame, DataFrame]:
+    """Rows with a part number within their shelf, and the number of parts of each shelf."""
+    sizes = stored(rows.groupBy("shelf").agg(F.ceil(F.count("*") / most).cast("int").alias(f"{part}s")), "shelf-sizes")
+    return rows.join(sizes, "shelf").withColumn(part, F.pmod(F.xxhash64("entry"), f"{part}s").cast("int")).drop(f"{part}s"), sizes
+
+
+def best_on_shelf(query: pd.DataFrame, among: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` best of the ``among`` entries for each query: entry, id, score. A query is compared with the
+    entries of the lists that it names."""
+    them, ids = np.stack(among["vector"]).astype(np.float64), among["ids"].to_numpy()
+    us, reads = np.stack(query["vector"]).astype(np.float64), defaultdict(list)
+    for row, lists in enumerate(query["lists"]):
+        for x in lists:
+            reads[x].append(row)
+    score, at = np.full((len(us), k), -np.inf), np.full((len(us), k), -1)
+    for x, held in among.groupby("list").indices.items():
+        rows = np.array(reads.get(x, []), np.int64)
+        step = max(1, 2_000_000 // len(held))
+        for some in (rows[i:i + step] for i in range(0, len(rows), step)):
+            # An entry that a query met in another list already does not count again.
+            met = us[some] @ them[held].T
+            met[(at[some][:, :, None] == among["entry"].to_numpy()[held]).any(1)] = -np.inf
+            both = np.concatenate([score[some], met], 1)
+            keys = np.concatenate([at[some], np.broadcast_to(among["entry"].to_numpy()[held], met.shape)], 1)
+            best = np.argpartition(-both, min(k, both.shape[1]) - 1, 1)[:, :k]
+            score[some], at[some] = np.take_along_axis(both, best, 1), np.take_along_axis(keys, best, 1)
+    ids_of = dict(zip(among["entry"], ids))
+    out = []
+    for entry, scores, entries in zip(query["entry"], score, at):
+        hits = sorted((-s, j) for s, e in zip(scores, entries) if s > -np.inf for j in ids_of[e])
+        out += [(entry, int(j), -s) for s, j in hits[:k]]
+    return pd.DataFrame(out, columns=["entry", "id", "score"]).astype({"entry": "int64", "id": "int64", "score": "float64"})
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, how: Lists = Lists(),
@@ -164,7 +203,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, how: Li
     share = int(min(1.0, how.sample / total) * 1_000_000)
     sample = entries.filter(F.pmod(F.xxhash64("vector"), F.lit(1_000_000)) <= share).select("vector").limit(2 * how.sample).toPandas()
     sample = np.stack(sample["vector"]).astype(np.float64) if len(sample) else np.stack([entries.first()["vector"]]).astype(np.float64)
-    lists = int(min(how.most, max(1, total // how.rows), len(sample)))
+    lists = int(min(max(1, total // how.rows), max(1, len(sample) // 4)))
     graph = CentroidGraph(sample, lists, longest, how)
     unsized = pickle.dumps(graph)
 
@@ -189,37 +228,34 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, how: Li
     graph.fit_ratio(sample, k, how)
     packed = pickle.dumps(graph)
 
+    shelves = max(1, -(-sum(r["count"] for r in counts) // how.part_rows))
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = pickle.loads(packed)
         for part, x in slices(batches):
-            row, at = np.nonzero(own.sought(own.aimed(x)))
-            yield part.iloc[row].assign(list=at.astype(np.int32))
+            sought = own.sought(own.aimed(x))
+            for shelf in range(shelves):
+                # Neighbouring numbers are no neighbours in space, so every shelf has its share of dense lists.
+                reads = [np.flatnonzero(row[shelf::shelves]) * shelves + shelf for row in sought]
+                some = np.flatnonzero([len(r) > 0 for r in reads])
+                if len(some):
+                    yield part.iloc[some].assign(lists=[reads[i].astype(np.int32) for i in some], shelf=np.int32(shelf))
 
     asked = rows.filter(queries).join(entries.select("vector", "entry"), "vector").select("id", "entry")
     wanted = entries.join(asked.select("entry").distinct(), "entry").select("entry", "vector")
-    counts = vectors.sparkSession.createDataFrame([(r["list"], r["count"]) for r in counts], "list int, count long")
-    listed, list_parts = _in_parts(listed.drop("nearest"), counts, "part", how)
-    seeking = wanted.mapInPandas(search, "entry long, vector array<float>, list int")
-    seeking, query_parts = _in_parts(seeking, seeking.groupBy("list").count(), "group", how)
+    listed = listed.drop("nearest").withColumn("shelf", F.col("list") % shelves)
+    listed, parts = _in_parts(listed, "part", 2 * how.part_rows)
+    seeking, groups = _in_parts(wanted.mapInPandas(search, "entry long, vector array<float>, lists array<int>, shelf int"), "group", how.group_rows)
     each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    listed = listed.join(query_parts, "list").withColumn("group", each("groups")).drop("groups")
-    seeking = seeking.join(list_parts, "list").withColumn("part", each("parts")).drop("parts")
+    listed = listed.join(groups, "shelf").withColumn("group", each("groups")).drop("groups")
+    seeking = seeking.join(parts, "shelf").withColumn("part", each("parts")).drop("parts")
 
     def compare(query: pd.DataFrame, among: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        if len(query) and len(among):
-            them, ids = np.stack(among["vector"]).astype(np.float64), among["ids"].to_numpy()
-            for at in range(0, len(query), 200):
-                some = query.iloc[at:at + 200]
-                scores = np.stack(some["vector"]).astype(np.float64) @ them.T
-                last = np.partition(scores, max(0, scores.shape[1] - k - 1), 1)[:, max(0, scores.shape[1] - k - 1)]
-                for entry, row, least in zip(some["entry"], scores, last):
-                    best = np.nonzero(row >= least)[0]
-                    found = sorted((-row[i], j) for i in best for j in ids[i])[:k + 1]
-                    out += [(entry, int(j), -s) for s, j in found]
-        return pd.DataFrame(out, columns=["entry", "id", "score"]).astype({"entry": "int64", "id": "int64", "score": "float64"})
-
-    keys = ["list", "part", "group"]
+        if not len(query) or not len(among):
+            return pd.DataFrame({"entry": np.zeros(0, np.int64), "id": np.zeros(0, np.int64), "score": np.zeros(0)})
+        return best_on_shelf(query, among, k + 1)
+
+    keys = ["shelf", "part", "group"]
     met = seeking.groupBy(*keys).cogroup(listed.groupBy(*keys)).applyInPandas(compare, "entry long, id long, score double")
     best = Window.partitionBy("entry").orderBy(F.desc("score"), "id")
     top = (met.groupBy("entry", "id").agg(F.max("score").alias("score")).withColumn("n", F.row_number().over(best))
