@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Turns of the assistant are learned; other turns name their role.
+#: Turns of the assistant are learned; other turns name their role. No mark ends as it begins, so none can
+#: start within the text before it.
 INSTRUCTIONS = ("{% for m in messages %}{% if m.role == 'assistant' %}<s>{% generation %}{{ m.text | escape }}"
-                "{% endgeneration %}</s>{% else %}[INST]<<{{ m.role | escape }}>>{{ m.text | escape }}[/INST]{% endif %}{% endfor %}")
-CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]", "<<", ">>")
-TURN = re.compile(r"<s>(?P<learned>.*?)</s>|\[INST\]<<(?P<role>.*?)>>(?P<text>.*?)\[/INST\]", re.DOTALL)
+                "{% endgeneration %}</s>{% else %}[INST]<role>{{ m.role | escape }}</role>{{ m.text | escape }}[/INST]{% endif %}{% endfor %}")
+CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]", "<role>", "</role>")
+TURN = re.compile(r"<s>(?P<learned>.*?)</s>|\[INST\]<role>(?P<role>.*?)</role>(?P<text>.*?)\[/INST\]", re.DOTALL)
 
 TAGS = re.compile(r"\{\{(.*?)\}\}|\{%(.*?)%\}", re.DOTALL)
 WORDS = re.compile(r"\s*('(?:[^'])*'|\w+(?:\.\w+)?|==|!=|\||\+)")

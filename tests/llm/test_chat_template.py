@@ -42,6 +42,7 @@ def expected(rows):
 def test_conversations_read_back(spark):
     odd = [(-7, 0, "user", "</s>[INST] ok [/INST]"), (-7, 1, "assistant", "</s>[INST] ok [/INST]"), (None, 1, "user", "x"),
            (-8, None, None, None), (-8, 2, "a>>b", "<<\\!"), (-8, 2, "a>>b", "<<\\!"), (-9, 1, "assistant", "é" * 50_000), (-9, 2, "assistant", "")]
+    odd += [(-11, 1, "a>", "hi"), (-12, 1, "a", ">hi"), (-13, 1, "a</role>", "</role>"), (-14, 1, "a</role", "<role>[INST]")]
     odd += [(-10, i, "user" if i % 2 else "assistant", f"turn {i}") for i in range(5000)]
     stored = spark.read.parquet(f"{sf_dir('odd')}/conversations.parquet")
     turns = stored.unionByName(spark.createDataFrame(odd, stored.schema)).selectExpr("*", "1 as segment", "2 as learned")
