@@ -25,7 +25,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,value:string,score:double>>"
 @dataclass(frozen=True)
 class Kind:
     """``needs``: a cheap pattern without which a text holds no match. ``always``: a confirmed
-    match is a span whatever its score."""
+    match is a span whatever its score. ``part``: what of a confirmed match is the span."""
 
     name: str
     pattern: str
@@ -34,6 +34,7 @@ class Kind:
     score: float
     context: str
     always: bool = True
+    part: Callable[[Column], Column] = lambda v: v
 
 
 def _digits(value: Column) -> Column:
@@ -66,6 +67,13 @@ def _iban(value: Column) -> Column:
     return F.char_length(compact).between(15, 34) & (rest == 1)
 
 
+def _account(value: Column) -> Column:
+    """A confirmed account number at the start of the match, which may have run on into capital words."""
+    words = F.split(value, " ")
+    shorter = F.transform(F.sequence(F.lit(0), F.size(words) - 1), lambda n: F.array_join(F.slice(words, 1, F.size(words) - n), " "))
+    return F.get(F.filter(shorter, _iban), F.lit(0))
+
+
 def _secret(value: Column) -> Column:
     return value.rlike("[A-Za-z]") & (F.char_length(F.regexp_replace(value, "[^0-9]", "")) >= 2)
 
@@ -81,7 +89,7 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",
          lambda v: F.char_length(_digits(v)).between(9, 15), 0.7, r"(?i)phone|tel|call|mobile|fax"),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         "[A-Z]{2}[0-9]{2}", _iban, 0.9, r"(?i)iban|account|bank", False),
+         "[A-Z]{2}[0-9]{2}", lambda v: _account(v).isNotNull(), 0.9, r"(?i)iban|account|bank", False, _account),
     Kind("secret", r"(?<![A-Za-z0-9+/_-])(?:AKIA[A-Z0-9]{16}(?![A-Za-z0-9+/_-])|[A-Za-z0-9+/_-]{12,}+)",
          "[0-9]", _secret, 0.3, r"(?i)(?:passw(?:or)?d|token|secret|api.?key|credential)[\x20\"':=]*$", False),
 )
@@ -101,8 +109,9 @@ def _spans(kind: Kind, text: Column, near: int, min_score: float) -> Column:
         taken = x["hit"].isNotNull() & kind.confirmed(x["hit"])
         if not kind.always:
             taken = taken & (score >= min_score)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"),
-                        x["hit"].alias("value"), score.alias("score"))
+        value = kind.part(x["hit"])
+        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.char_length(value)).alias("end"),
+                        value.alias("value"), score.alias("score"))
         return F.struct(end.alias("at"), F.when(taken, F.concat(acc["spans"], F.array(span).cast(SPANS)))
                         .otherwise(acc["spans"]).alias("spans"))
 
