@@ -12,13 +12,15 @@ from registrar.sources.tables import output_dir
 
 
 class PieceCache(dict):
-    """What ``encode`` makes of a piece of text, worked out once for each; emptied when full."""
+    """What ``encode`` makes of a piece of text, worked out once for each short piece; emptied when full."""
 
-    def __init__(self, encode: Callable[[str], bytes], most: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], most: int = 400_000, longest: int = 100):
         super().__init__()
-        self.encode, self.most = encode, most
+        self.encode, self.most, self.longest = encode, most, longest
 
     def __missing__(self, piece: str) -> bytes:
+        if len(piece) > self.longest:
+            return self.encode(piece)
         if len(self) >= self.most:
             self.clear()
         found = self[piece] = self.encode(piece)
