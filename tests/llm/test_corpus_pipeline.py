@@ -39,5 +39,14 @@ def test_copies_without_an_id_go(spark):
     assert sorted(left, key=str) == sorted([(7, prose(1)), (None, prose(2)), (None, ""), (None, ""), (3, prose(3))], key=str)
 
 
+def test_other_columns_stay_as_they_are(spark):
+    names = ["judged", "clean", "score", "row", "spans", "redacted", "kept", "key"]
+    docs = spark.createDataFrame([(1, prose(1), *names), (2, prose(2), *names)], ["doc_id", "text", *names])
+    for _, stage in STAGES[:-1]:
+        rows = stage(spark, docs, sf_dir("sf0.001")).collect()
+        assert rows and all(tuple(r)[2:] == tuple(names) for r in rows)
+    assert STAGES[-1][1](spark, docs, "").count() == 2
+
+
 def test_whole_run(spark):
     assert run(spark, sf_dir("sf0.001")).count() > 50
