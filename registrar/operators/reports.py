@@ -43,15 +43,15 @@ FROM student_courses GROUP BY 1, 2, 3
 """
 
 
-def course_eval_approx(t: Tables, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct students per course and term (HyperLogLog++), for dashboards.
+def course_eval_approx(t: Tables, size: int = 14) -> DataFrame:
+    """Approximate distinct students per course and term, for dashboards.
 
-    The sketch is built per partition and merged, so a hot course costs no more
-    shuffle than any other; the standard error is ``relative_error``.
+    Each group's sketch starts as a short list, which is exact, and grows to at most 2^``size`` bytes, with
+    a standard error of 0.7 % at 14. Sketches are built per partition and merged, so a common course
+    costs no more shuffle than any other.
     """
-    return (t.student_courses.groupBy("course_id", "session", "semester")
-            .agg(F.approx_count_distinct("student_id", relative_error).cast("double")
-                 .alias("approx_students")))
+    students = F.hll_sketch_estimate(F.hll_sketch_agg("student_id", size))
+    return t.student_courses.groupBy("course_id", "session", "semester").agg(students.cast("double").alias("approx_students"))
 
 
 # ---- student_semester_summary ------------------------------------------------

@@ -6,11 +6,14 @@ DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.operators import cleaning, integrity, reports, timetable
 from registrar.sources import SNAPSHOT, load_tables, read_raw, too_long_values, within_length, write_tables
+from registrar.sources import text
 from registrar.sources.tables import conform, output_dir, table_path
 
 
@@ -164,6 +167,17 @@ def load_academic_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         "table_name", "column_name", F.col("char_length").cast("int"), "row_key")
 
 
+def import_text_tables(spark: SparkSession, text_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Read ``<text_dir>/<table>.txt`` for all eight tables and write them typed. Lines that don't fit are written
+    apart, as ``rejected_lines``, with the first column that fails and the reason; they are returned."""
+    out = out_dir or output_dir(spark, "import_text_tables")
+    read = {s.name: text.read_lines(spark.read.text(f"{text_dir.rstrip('/')}/{s.name}.txt"), s) for s in SNAPSHOT}
+    write_tables({n: df.filter("failure is null").drop("first_value", "failure") for n, df in read.items()}, out)
+    rejected = [df.filter("failure is not null").select(F.lit(n).alias("table_name"), "first_value", "failure.*") for n, df in read.items()]
+    write_tables({"rejected_lines": reduce(DataFrame.unionByName, rejected)}, out)
+    return spark.read.parquet(table_path(out, "rejected_lines"))
+
+
 def clean_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the eight tables without the rows that break a rule. Those go, whole and with the rule, to
     ``<out_dir>/removed/<table>.parquet``, and their keys to ``removed_rows.parquet``, which is returned."""
