@@ -97,17 +97,17 @@ def session_year_text(session: Column) -> Column:
     return F.substring(session, 1, 4)
 
 
-def email_matches(email: Column, sid: Column) -> Column:
+def email_matches(email: Column, sid: Column, suffix: str = EMAIL_SUFFIX) -> Column:
     """The email rule of admission: null passes; else it has '@', the domain after
     the first '@' is the ID's department plus the suffix, and it starts with the ID.
     Exact comparisons: case matters."""
     at = F.instr(email, "@")
     domain = F.substring(email, at + 1, F.lit(1 << 20))
-    ok = (at > 0) & (domain == F.concat(id_dept(sid), F.lit(EMAIL_SUFFIX))) & \
+    ok = (at > 0) & (domain == F.concat(id_dept(sid), F.lit(suffix))) & \
          (F.substring(email, 1, 10) == sid)
     return email.isNull() | F.coalesce(ok, F.lit(False))
 
 
-def issued_email(sid: Column) -> Column:
+def issued_email(sid: Column, suffix: str = EMAIL_SUFFIX) -> Column:
     """The address issued to a student ID: <id>@<dept inside the ID><suffix>."""
-    return F.concat(sid, F.lit("@"), F.substring(sid, 5, 3), F.lit(EMAIL_SUFFIX))
+    return F.concat(sid, F.lit("@"), F.substring(sid, 5, 3), F.lit(suffix))

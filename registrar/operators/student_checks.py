@@ -7,10 +7,13 @@ the email address; transfers check the log, the entry year and the mean grade.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions import (
+    EMAIL_SUFFIX,
     decimal_lit,
     email_matches,
     id_dept,
@@ -22,14 +25,21 @@ from registrar.functions import (
 from registrar.operators.reports import grade_sums
 from registrar.sources import Tables, dedupe_requests
 
-# Transfer eligibility: earliest entry year allowed and the mean grade to exceed.
-MIN_TRANSFER_YEAR = 2022
-TRANSFER_GRADE_ABOVE = "8.5"
-
 MSG_CHANGED_BEFORE = "Department can be changed only once"
-MSG_ENTRY_YEAR = "Entry year must be >= 2022"
+MSG_ENTRY_YEAR = "Entry year must be >= {}"
 MSG_LOW_GRADE = "Low Grade"
 
+
+@dataclass(frozen=True)
+class StudentRules:
+    """What follows the department in every address, and who may change department: students who entered in
+    ``transfer_from`` or later with a mean grade above ``transfer_above``."""
+
+    email_suffix: str = EMAIL_SUFFIX
+    transfer_from: int = 2022
+    transfer_above: str = "8.5"
+
+
 STUDENT_COLUMNS = ["student_id", "first_name", "last_name", "address", "contact_number", "email_id",
                    "tot_credits", "dept_id"]
 
@@ -89,9 +99,9 @@ def student_serial_check(t: Tables, req: DataFrame) -> DataFrame:
         .alias("violated"))
 
 
-def student_email_check(req: DataFrame) -> DataFrame:
+def student_email_check(req: DataFrame, rules: StudentRules = StudentRules()) -> DataFrame:
     return student_inserts(req).select(
-        "request_seq", (~email_matches(F.col("email_id"), F.col("student_id"))).alias("violated"))
+        "request_seq", (~email_matches(F.col("email_id"), F.col("student_id"), rules.email_suffix)).alias("violated"))
 
 
 # ---- transfers ---------------------------------------------------------------
@@ -115,13 +125,13 @@ def logged_ids(t: Tables) -> DataFrame:
             .withColumn("changed_before", F.lit(True)))
 
 
-def transfer_message(changed_before, grade_sum, grade_count):
+def transfer_message(changed_before, grade_sum, grade_count, rules: StudentRules = StudentRules()):
     both = F.col("dept_id").isNotNull() & F.col("old_dept_id").isNotNull()
     year = int_text(F.substring("old_student_id", 1, 4))
-    low = F.coalesce(grade_sum <= decimal_lit(TRANSFER_GRADE_ABOVE) * grade_count, F.lit(True)) | \
+    low = F.coalesce(grade_sum <= decimal_lit(rules.transfer_above) * grade_count, F.lit(True)) | \
         F.coalesce(grade_count == 0, F.lit(True))
     return (F.when(both & F.coalesce(changed_before, F.lit(False)), F.lit(MSG_CHANGED_BEFORE))
-            .when(F.coalesce(year < MIN_TRANSFER_YEAR, F.lit(False)), F.lit(MSG_ENTRY_YEAR))
+            .when(F.coalesce(year < rules.transfer_from, F.lit(False)), F.lit(MSG_ENTRY_YEAR.format(rules.transfer_from)))
             .when(low, F.lit(MSG_LOW_GRADE)))
 
 
@@ -131,10 +141,10 @@ def with_transfer_state(t: Tables, tr: DataFrame) -> DataFrame:
             .join(g, "old_student_id", "left"))
 
 
-def transfer_eligibility(t: Tables, req: DataFrame) -> DataFrame:
+def transfer_eligibility(t: Tables, req: DataFrame, rules: StudentRules = StudentRules()) -> DataFrame:
     """Whether each department change is allowed against the snapshot alone."""
     s = with_transfer_state(t, transfer_requests(t, req))
-    msg = transfer_message(F.col("changed_before"), F.col("grade_sum"), F.col("grade_count"))
+    msg = transfer_message(F.col("changed_before"), F.col("grade_sum"), F.col("grade_count"), rules)
     return s.select("request_seq", msg.isNull().alias("eligible"), msg.alias("message"))
 
 

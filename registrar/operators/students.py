@@ -42,7 +42,7 @@ def _null_required() -> Column:
 
 # ---- admissions --------------------------------------------------------------
 
-def admission_base(t: Tables, req: DataFrame) -> DataFrame:
+def admission_base(t: Tables, req: DataFrame, rules: sc.StudentRules) -> DataFrame:
     depts = t.department.select(F.col("dept_id").alias("_d_v")).distinct().withColumn("dept_known", F.lit(True))
     b = sc.with_cohorts(t, sc.student_inserts(req))
     b = _flag_join(b, _exists(t.student, "student_id", "id_taken"), "student_id", "id_taken")
@@ -52,7 +52,7 @@ def admission_base(t: Tables, req: DataFrame) -> DataFrame:
          .withColumn("dept_known", F.coalesce("dept_known", F.lit(False))))
     return b.withColumns({
         "parse_bad": sc.parse_failed(),
-        "email_bad": ~email_matches(F.col("email_id"), F.col("student_id")),
+        "email_bad": ~email_matches(F.col("email_id"), F.col("student_id"), rules.email_suffix),
         "static_bad": _null_required() | F.coalesce(F.col("tot_credits") < 0, F.lit(False))
         | ~F.col("dept_known") | F.col("id_taken") | F.col("contact_taken") | F.col("email_taken"),
     })
@@ -118,14 +118,15 @@ def fold_cohort(members: pd.DataFrame, external: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"request_seq": pd.Series(seqs, dtype="int64"), "rule": pd.Series(rules, dtype=object)})
 
 
-def admit_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tables, DataFrame, int]:
+def admit_students(spark: SparkSession, t: Tables, req: DataFrame,
+                   rules: sc.StudentRules = sc.StudentRules()) -> tuple[Tables, DataFrame, int]:
     """Admissions in order: each sees the serials and students left by earlier ones.
 
     Each cohort (named inside the ID) is folded exactly in one pass; the fixed point
     only carries what crosses cohorts: requests whose department column names
     another cohort, and contact or email addresses repeated across cohorts.
     """
-    base = admission_base(t, req)
+    base = admission_base(t, req, rules)
     group = ["id_dept", "entry_year"]
 
     def step(cur: DataFrame) -> DataFrame:
@@ -303,7 +304,8 @@ def update_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tab
 
 # ---- transfers ---------------------------------------------------------------
 
-def transfer_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[Tables, DataFrame, int]:
+def transfer_students(spark: SparkSession, t: Tables, req: DataFrame,
+                      rules: sc.StudentRules = sc.StudentRules()) -> tuple[Tables, DataFrame, int]:
     """Department changes in order. Accepting re-keys the student everywhere, rebuilds
     the email from the new ID, logs the change and advances the new cohort's serial.
 
@@ -327,7 +329,7 @@ def transfer_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[T
               .unionByName(acc.select("request_seq", F.col("old_student_id").alias("_v"), F.lit(-1).alias("_d"))))
         j = w.join(prior_sum(w, ["student_id"], ev, ["_v"], "_d", "id_delta"), "request_seq")
         logged = F.coalesce("changed_before", F.lit(False)) | (F.col("moves") > 0)
-        message = sc.transfer_message(logged, F.col("grade_sum"), F.col("grade_count"))
+        message = sc.transfer_message(logged, F.col("grade_sum"), F.col("grade_count"), rules)
         other_holds = ((F.col("student_id") != F.col("old_student_id"))
                        & (F.col("id_stored").cast("int") + F.col("id_delta") > 0))
         constraint = ~F.col("dept_known") | F.col("student_id").isNull() | F.coalesce(other_holds, F.lit(False))
@@ -336,11 +338,11 @@ def transfer_students(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[T
 
     zero = F.lit(0).cast("bigint")
     seed = b.withColumns({"moves": zero, "id_delta": zero, "message": F.lit(None).cast("string")})
-    initial = (sc.transfer_message(F.col("changed_before"), F.col("grade_sum"), F.col("grade_count")).isNull()
+    initial = (sc.transfer_message(F.col("changed_before"), F.col("grade_sum"), F.col("grade_count"), rules).isNull()
                & F.col("dept_known") & F.col("student_id").isNotNull())
     settled, rounds = settle(spark, seed, initial, step, label="transfer_students")
     verdicts = settled.select("request_seq", "accepted", "message")
-    acc = settled.filter("accepted").withColumn("email_id", issued_email(F.col("student_id")))
+    acc = settled.filter("accepted").withColumn("email_id", issued_email(F.col("student_id"), rules.email_suffix))
     students = (t.student.join(acc.select(F.col("old_student_id").alias("student_id")), "student_id", "left_anti")
                 .unionByName(acc.select(*sc.STUDENT_COLUMNS)))
     rekey = acc.select(F.col("old_student_id").alias("student_id"), F.col("student_id").alias("_new"))

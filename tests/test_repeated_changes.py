@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from registrar.operators.enrollment_checks import enrollment_inserts
-from registrar.operators.departments import apply_rename
+from registrar.operators.departments import rename_departments
 from registrar.operators.integrity import check_primary_key
 from registrar.operators.offering_checks import department_rows, offering_rows
 from registrar.operators.offerings import refunds_per_student
 from registrar.operators.student_checks import student_rows
-from registrar.operators.student_checks import student_email_check
-from registrar.operators.students import transfer_students
+from registrar.operators.student_checks import StudentRules, student_email_check
+from registrar.operators.students import admit_students, transfer_students
 from registrar.plans import snapshot_jobs
 from registrar.sources import read_requests
 from registrar.sources.schema import REQUEST_SCHEMAS
@@ -57,6 +58,20 @@ def test_email_addresses_are_compared_exactly(spark):
     assert {r.request_seq: r.violated for r in student_email_check(requests).collect()} == {0: False, 1: True, 2: True, 3: False}
 
 
+def test_rules_of_another_university(spark):
+    student = ("2019CSE001", "Ann", None, None, "5550000001", None, 0)
+    t = tables(spark, department=[("CSE", "Computing"), ("EEE", "Electronics")], student=[(*student, "CSE")],
+               student_courses=[("2019CSE001", "CSE101", "2023-2024", 1, "6")], valid_entry=[("EEE", 2019, 1), ("EEE", 2026, 1)])
+    feed = lambda *row: spark.createDataFrame([(1, datetime(2026, 1, 1), *row)], REQUEST_SCHEMAS["student_requests"])
+    move = feed("update", "2019CSE001", "2019EEE001", *student[1:], "EEE")
+    rules = StudentRules(email_suffix=".uni.example.org", transfer_from=2020, transfer_above="5")
+    assert transfer_students(spark, t, move, rules)[1].first().message == "Entry year must be >= 2020"
+    after, _, _ = transfer_students(spark, t, move, replace(rules, transfer_from=2019))
+    assert collect(after.student, "email_id") == {"2019EEE001@EEE.uni.example.org"}
+    new = feed("insert", None, "2026EEE001", "Bo", None, None, "5550000002", "2026EEE001@EEE.uni.example.org", 0, "EEE")
+    assert [admit_students(spark, t, new, *r)[1].first().rule for r in ((), (rules,))] == ["email", None]
+
+
 def test_reports_are_tables_readable_by_name(spark):
     report = snapshot_jobs.course_eval(spark, sf_dir("sf0.001"))
     assert report.inputFiles() and spark.table("course_eval").count() == report.count() > 0
@@ -82,6 +97,7 @@ def test_enrollments_of_cancelled_offerings_are_selected_before_grouping(spark):
 
 def test_a_new_name_changes_only_the_department_table(spark):
     t = tables(spark, department=[("CSE", "Computing")])
-    renamed = apply_rename(t, "CSE", None, "Informatics")
+    request = spark.createDataFrame([(1, datetime(2026, 1, 1), "update", "CSE", None, "Informatics")], REQUEST_SCHEMAS["department_requests"])
+    renamed, _ = rename_departments(spark, t, request)
     assert [k for k, v in renamed.items() if v is not getattr(t, k)] == ["department"]
     assert collect(renamed.department, "dept_name") == {"Informatics"}
