@@ -2,36 +2,37 @@
 
 Admission couples requests through two keys. Seats couple requests of one
 offering; balances, term loads and held courses couple requests of one student.
-We alternate the two:
-
-* **student pass**: given a ``full`` flag per request, each student's requests
-  are folded in request_seq order against that student's stored enrollments
-  (``cogroup`` + ``applyInPandas``: one small group per student, state = term
-  course sets, term credits, held courses and the balance);
-* **offering pass**: seats taken before each request are a running count of
-  accepted earlier requests of the same offering (``prior_sum_bucketed``, safe for
-  the hot introductory course); ``full`` is recomputed from it.
-
-The two passes repeat until no ``full`` flag changes (see ``ordered``).
-Credits travel as integer hundredths so sums stay exact outside the JVM.
+Neither needs to be walked request by request:
+
+* an offering that has n seats left closes with its n-th acceptance, so all that requests
+  need to know of each other's seats is one request_seq per offering (``closing_requests``);
+* a student can take few courses, so the courses taken so far are a short list, and every
+  rule is an expression over the request and that list (``judged``). Until a student takes
+  the first one nothing changes, so it is the earliest request that passes (a minimum).
+  From then on limits only come closer, so of repeated requests for one offering only
+  the first can be accepted. What is left to go through in order is at most one
+  request per student and offering (``courses_taken``).
+
+The two are worked out in turn until no offering closes earlier or later than
+before. A verdict depends on earlier ones only, so the result is that of judging requests one by one.
+Credits travel as integer hundredths so sums stay exact.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrar.functions import fails, round_half_away, trimmed
 from registrar.operators import enrollment_checks as ec
 from registrar.operators.ordered import (
+    SEQ,
     prior_sum,
     prior_sum_bucketed,
+    release,
     reliable_checkpoint,
-    seq_range,
-    running_before,
     seq_bounds,
     settle,
 )
@@ -40,210 +41,139 @@ from registrar.sources import Tables, dedupe_requests
 
 OFFER_KEY = ec.OFFER_KEY
 ROW = ["student_id", "course_id", "session", "semester", "grade"]
+# Acceptances of one offering are counted in blocks of this many request numbers.
+SEQ_BLOCK = 1_000_000
+# What the rules read of a request. All but its number follow from the student and the offering.
+JUDGED = ["c", "cents", "seats", "tot_credits", "total_cents", "term_courses", "term_cents"]
 
-FOLD_REQUEST_COLUMNS = ["request_seq", "student_id", "course_id", "session", "semester", "c", "cents",
-                        "tot_credits", "full", "fy", "static_bad"]
-# Requests folded per pandas call: a bucket of whole students of about this many requests.
-FOLD_BUCKET_ROWS = 20_000
-# A student with more insert requests than this is folded in request_seq ranges, in parallel.
-HOT_STUDENT_ROWS = 50_000
-NULL_STUDENT = "\u0001"
-FOLD_STORED_COLUMNS = ["student_id", "course_id", "session", "semester", "cents", "_extra"]
 
+def _cents(c: str) -> Column:
+    return (F.col(c) * 100).cast("bigint")
 
-def _round_cents(cents: int) -> int:
-    """Hundredths to a whole number, halves away from zero."""
-    return (cents + 50) // 100 if cents >= 0 else -((-cents + 50) // 100)
 
+def _whole(cents: Column) -> Column:
+    """Hundredths to a whole number, halves away from zero."""
+    return F.round(cents / 100).cast("bigint")
 
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and v != v)
 
+def _sum_of_cents(taken: Column) -> Column:
+    return F.aggregate(taken, F.lit(0).cast("bigint"), lambda total, x: total + x["cents"])
 
-def fold_students(reqs: pd.DataFrame, stored: pd.DataFrame,
-                  limits: ec.AdmissionLimits = ec.AdmissionLimits()) -> pd.DataFrame:
-    """Judge the insert requests of a bucket of students, each student in
-    request_seq order.
 
-    ``full`` (the seat rule) comes from the offering pass; every other rule reads
-    the state left by the student's stored and earlier accepted enrollments. Rows
-    marked ``_extra`` are enrollments accepted in earlier request_seq ranges of a
-    student folded range by range; the balance then starts refreshed.
+def admission_base(t: Tables, req: DataFrame) -> DataFrame:
+    """Insert requests with what their rules read from the snapshot: ``seats`` left in the
+    offering, the student's stored load, and in ``fixed`` the rule that fails whatever comes before."""
+    totals = (t.student_courses.join(known_credits(t), "course_id").groupBy("student_id")
+              .agg(F.sum(_cents("credits")).alias("total_cents")))
+    zero = F.lit(0).cast("bigint")
+    return (ec.with_snapshot_state(t, ec.enrollment_inserts(req)).join(totals, "student_id", "left")
+            .select(SEQ, *ROW, "c", "tot_credits", "term_courses", _cents("credits").alias("cents"),
+                    (F.col("capacity") - F.col("enrollments")).cast("bigint").alias("seats"),
+                    F.coalesce(_cents("term_credits"), zero).alias("term_cents"), F.coalesce("total_cents", zero).alias("total_cents"),
+                    F.when(ec.first_year_violation(), "first_year_course")
+                    .when(ec.static_constraint() | F.col("held"), "constraint").alias("fixed")))
+
+
+def judged(request: Callable[[str], Column], balance: Column, term_courses: Column, term_cents: Column, held: Column,
+           limits: ec.AdmissionLimits) -> Column:
+    """The first rule but that of seats which a request breaks in the given state, or null."""
+    term = _whole(term_cents + request("cents"))
+    return (F.when(term_courses >= limits.term_courses, "term_course_limit")
+            .when(balance + request("c") > limits.total_credits, "total_credit_limit")
+            .when(request("fixed").isNotNull(), request("fixed"))
+            .when(held, "constraint")
+            .when(term + (request("c") if limits.requested_counts_twice else 0) > limits.term_credits, "term_credit_limit"))
+
+
+def judged_after(request: Callable[[str], Column], taken: Column, limits: ec.AdmissionLimits) -> Column:
+    """``judged`` in the state that the stored enrollments and the courses ``taken`` since make."""
+    same_term = F.filter(taken, lambda x: (x["session"] == request("session")) & (x["semester"] == request("semester")))
+    # The first course taken replaces the stored balance, which may be off, by what the enrollments give.
+    balance = F.when(F.size(taken) == 0, request("tot_credits")).otherwise(_whole(request("total_cents") + _sum_of_cents(taken)))
+    return judged(request, balance, request("term_courses") + F.size(same_term), request("term_cents") + _sum_of_cents(same_term),
+                  F.exists(taken, lambda x: x["course_id"] == request("course_id")), limits)
+
+
+def courses_taken(asked: DataFrame, limits: ec.AdmissionLimits, limits_tighten: bool) -> DataFrame:
+    """student_id, taken: the accepted ones of requests that find a seat, in order.
+
+    If limits only tighten, only the first of repeated requests can pass. Repeats are merged under one column
+    of all keys, which makes Spark merge them before rows of a student meet: a student with any number of
+    requests brings at most one row per offering.
     """
-    state: dict = {}
-
-    def student(sid):
-        st = state.get(sid)
-        if st is None:
-            st = state[sid] = {"courses": defaultdict(set), "cents": defaultdict(int), "held": set(),
-                               "total": 0, "balance": None, "fresh": True}
-        return st
-
-    for sid, cid, ses, sem, cents, extra in zip(*(stored[c].tolist() for c in FOLD_STORED_COLUMNS)):
-        st = student(sid)
-        st["extra"] = st.get("extra", False) or bool(extra)
-        key = (ses, int(sem))
-        st["courses"][key].add(cid)
-        st["held"].add(cid)
-        if not _missing(cents):
-            st["cents"][key] += int(cents)
-            st["total"] += int(cents)
-    reqs = reqs.sort_values(["_sk", "request_seq"])
-    seqs, rules = [], []
-    cols = [reqs[c].tolist() for c in FOLD_REQUEST_COLUMNS]
-    for seq, sid, cid, ses, sem, c, cents, tot, full, fy, static_bad in zip(*cols):
-        seqs.append(seq)
-        st = student(sid)
-        if st["fresh"]:
-            st["fresh"] = False
-            if st.get("extra"):
-                st["balance"] = _round_cents(st["total"])
-            else:
-                st["balance"] = None if _missing(tot) else int(tot)
-        if full:
-            rules.append("capacity")
-            continue
-        key = None if (_missing(sid) or _missing(ses) or _missing(sem)) else (ses, int(sem))
-        c = None if _missing(c) else int(c)
-        cents = None if _missing(cents) else int(cents)
-        balance = st["balance"]
-        if key is not None and len(st["courses"].get(key, ())) >= limits.term_courses:
-            rules.append("term_course_limit")
-        elif balance is not None and c is not None and balance + c > limits.total_credits:
-            rules.append("total_credit_limit")
-        elif fy:
-            rules.append("first_year_course")
-        elif static_bad or cid in st["held"]:
-            rules.append("constraint")
-        elif cents is not None and (_round_cents(st["cents"].get(key, 0) + cents)
-                                    + (c if limits.requested_counts_twice else 0)) > limits.term_credits:
-            rules.append("term_credit_limit")
-        else:
-            rules.append(None)
-            st["courses"][key].add(cid)
-            st["held"].add(cid)
-            st["cents"][key] += cents
-            st["total"] += cents
-            st["balance"] = _round_cents(st["total"])
-    return pd.DataFrame({"request_seq": pd.Series(seqs, dtype="int64"), "rule": pd.Series(rules, dtype=object)})
-
-
-def _cents(c):
-    return (F.col(c) * 100).cast("bigint")
-
+    stored = judged(F.col, F.col("tot_credits"), F.col("term_courses"), F.col("term_cents"), F.lit(False), limits)
+    first = asked.filter(stored.isNull()).groupBy("student_id").agg(F.min(SEQ).alias("first"))
+    which = F.struct("student_id", *OFFER_KEY, *JUDGED, *([] if limits_tighten else [SEQ])).alias("which")
+    request = F.struct(F.col(SEQ), *[F.col(f"which.{c}") for c in (*OFFER_KEY, *JUDGED)])
+    lists = (asked.join(first, "student_id").filter(F.col(SEQ) >= F.col("first")).groupBy(which).agg(F.min(SEQ).alias(SEQ))
+             .groupBy(F.col("which.student_id").alias("student_id")).agg(F.array_sort(F.collect_list(request)).alias("asked")))
 
-def admission_base(t: Tables, req: DataFrame) -> DataFrame:
-    """Insert requests with their static lookups and static rule flags."""
-    students = t.student.select("student_id", "tot_credits", F.lit(True).alias("student_known")) \
-        .dropDuplicates(["student_id"])
-    return (ec.enrollment_inserts(req)
-            .join(ec.stored_offers(t), OFFER_KEY, "left")
-            .join(ec.course_lookup(t), "course_id", "left")
-            .join(students, "student_id", "left")
-            .withColumn("student_known", F.coalesce("student_known", F.lit(False)))
-            .withColumn("cents", _cents("credits"))
-            .withColumn("fy", ec.first_year_violation())
-            .withColumn("static_bad", ec.static_constraint()))
+    def take(taken: Column, x: Column) -> Column:
+        rule = judged_after(lambda name: F.lit(None).cast("string") if name == "fixed" else x[name], taken, limits)
+        return F.when(rule.isNull(), F.concat(taken, F.array(x))).otherwise(taken)
 
+    return lists.select("student_id", F.aggregate("asked", F.slice("asked", 1, 0), take).alias("taken"))
 
-def stored_for_requesters(t: Tables, base: DataFrame) -> DataFrame:
-    who = base.select("student_id").filter(F.col("student_id").isNotNull()).distinct()
-    return (t.student_courses.join(who, "student_id", "left_semi")
-            .join(known_credits(t), "course_id", "left")
-            .select("student_id", "course_id", "session", "semester", _cents("credits").alias("cents")))
 
+def closing_requests(taken: DataFrame, seq_block: int = SEQ_BLOCK) -> DataFrame:
+    """The offering's key and ``closes``: the request that takes its last seat.
 
-def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame,
-                      hot_student_rows: int = HOT_STUDENT_ROWS,
-                      limits: ec.AdmissionLimits = ec.AdmissionLimits()) -> tuple[Tables, DataFrame, int]:
+    Acceptances are first counted by blocks of request numbers; only those of the block in which the
+    last seat goes are put in order, so a common course is never sorted in one task.
+    """
+    accepted = (taken.select(F.explode("taken").alias("x")).select("x.*").filter("seats is not null")
+                .withColumn("block", F.floor(F.col(SEQ) / seq_block)))
+    before = Window.partitionBy(*OFFER_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last = (accepted.groupBy(*OFFER_KEY, "block").agg(F.count(F.lit(1)).alias("n"), F.first("seats").alias("seats"))
+            .withColumn("left", F.col("seats") - F.coalesce(F.sum("n").over(before), F.lit(0)))
+            .filter("left between 1 and n").select(*OFFER_KEY, "block", "left"))
+    place = F.row_number().over(Window.partitionBy(*OFFER_KEY, "block").orderBy(SEQ))
+    return (accepted.join(last, [*OFFER_KEY, "block"]).withColumn("place", place).filter("place = left")
+            .select(*OFFER_KEY, F.col(SEQ).alias("closes")))
+
+
+def admit_enrollments(spark: SparkSession, t: Tables, req: DataFrame, limits: ec.AdmissionLimits = ec.AdmissionLimits(),
+                      seq_block: int = SEQ_BLOCK) -> tuple[Tables, DataFrame, int]:
     """Ordered admission of insert requests.
 
     Returns the new tables (enrollments inserted, seats counted, balances refreshed
     for students who gained an enrollment), one verdict per request and the number
-    of rounds the resolution took. After the first round only students whose seat
-    flags (or, for range-folded students, earlier-range acceptances) changed are
-    refolded, and only offerings whose acceptances changed are recounted.
-
-    A student with more than ``hot_student_rows`` requests is folded per request_seq
-    range: each range starts from the stored rows plus the student's acceptances in
-    earlier ranges of the previous round (a few rows: a student holds each course
-    once and at most five per term), so no task holds all of that student's requests.
+    of rounds it took. After the first round only students with a request that
+    finds its offering open instead of closed, or closed instead of open, are judged again.
     """
-    base = admission_base(t, req).withColumn("_sk", F.coalesce("student_id", F.lit(NULL_STUDENT)))
-    hot = (base.groupBy("_sk").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_student_rows)
-           .select("_sk", F.lit(True).alias("_hot")))
-    base = reliable_checkpoint(spark, base.join(hot, "_sk", "left")
-                               .withColumn("_hot", F.coalesce("_hot", F.lit(False))))
-    rows = base.count()
-    buckets = max(1, -(-rows // FOLD_BUCKET_ROWS))
-    bounds = seq_bounds(base, buckets=max(1, min(256, rows // 100_000)))
-    hot_bounds = seq_bounds(base, buckets=max(1, min(4096, -(-rows // hot_student_rows))))
-    parts = len(hot_bounds) + 1
-    base = base.withColumn("_part", F.when(F.col("_hot"), seq_range(F.col("request_seq"), hot_bounds))
-                           .otherwise(F.lit(0)))
-    hot_keys = base.filter("_hot").select("_sk").distinct()
-    stored = stored_for_requesters(t, base).withColumn("_sk", F.col("student_id"))
-    stored = reliable_checkpoint(spark, stored.join(hot_keys.withColumn("_hot", F.lit(True)), "_sk", "left")
-                                 .withColumn("_part", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0),
-                                                                                                 F.lit(parts - 1)))
-                                                                .otherwise(F.array(F.lit(0)))))
-                                 .withColumn("_extra", F.lit(False)).drop("_hot"))
-    fold_schema = "request_seq bigint, rule string"
-
-    def bucket(df: DataFrame) -> DataFrame:
-        return df.withColumn("_fb", F.pmod(F.xxhash64("_sk"), F.lit(buckets)))
-
-    first = [True]
-
-    def step(cur: DataFrame) -> DataFrame:
-        # the first round judges everything; later ones only what a changed flag touches
-        everything, first[0] = first[0], False
-        earlier = (cur.filter(F.col("_hot") & F.col("rule").isNull() & (F.col("_part") < parts - 1))
-                   .select("_sk", "student_id", "course_id", "session", "semester", "cents",
-                           F.explode(F.sequence(F.col("_part") + 1, F.lit(parts - 1))).alias("_part"),
-                           F.lit(True).alias("_extra")))
-        context = stored.unionByName(earlier)
-        if everything:
-            todo, keep, mine = cur, None, context
-        else:
-            changed = ~F.col("full").eqNullSafe(F.col("full_used")) | (
-                F.col("_hot") & ~F.col("rule").eqNullSafe(F.col("_rule_in")))
-            stale = cur.filter(changed).select("_sk").distinct()
-            todo, keep = cur.join(stale, "_sk", "left_semi"), cur.join(stale, "_sk", "left_anti")
-            mine = context.join(stale, "_sk", "left_semi")
-        judged = (bucket(todo.select("_sk", "_part", *FOLD_REQUEST_COLUMNS)).groupBy("_fb", "_part")
-                  .cogroup(bucket(mine).groupBy("_fb", "_part"))
-                  .applyInPandas(lambda a, b: fold_students(a, b, limits), fold_schema))
-        refolded = (todo.withColumn("_rule_in", F.col("rule")).drop("rule").join(judged, "request_seq")
-                    .withColumn("full_used", F.col("full")))
-        out = reliable_checkpoint(spark, refolded if keep is None else keep.unionByName(refolded))
-        accepted = F.col("rule").isNull()
-        if everything:
-            todo_o, keep_o = out, None
-        else:
-            stale_o = out.filter(~accepted.eqNullSafe(F.col("acc_used"))).select(*OFFER_KEY).distinct()
-            todo_o, keep_o = out.join(stale_o, OFFER_KEY, "left_semi"), out.join(stale_o, OFFER_KEY, "left_anti")
-        recounted = (running_before(todo_o.drop("taken_before"), OFFER_KEY, accepted.cast("int"),
-                                    "taken_before", bounds)
-                     .withColumn("acc_used", accepted))
-        merged = recounted if keep_o is None else keep_o.unionByName(recounted)
-        return (merged.withColumn("full", ec.offering_full(F.col("enrollments") + F.col("taken_before"),
-                                                           F.col("capacity")))
-                .withColumn("_state", F.when(F.col("_hot"), F.concat_ws("|", F.col("full").cast("string"),
-                                                                        F.coalesce("rule", F.lit(""))))
-                            .otherwise(F.col("full").cast("string"))))
-
-    # "pending" until a request is first folded, so no acceptance is assumed before then
-    seed = base.withColumns({"rule": F.lit("pending"), "full_used": F.lit(None).cast("boolean"),
-                             "acc_used": F.lit(None).cast("boolean"), "taken_before": F.lit(0).cast("bigint"),
-                             "_rule_in": F.lit(None).cast("string"),
-                             "full": ec.offering_full(F.col("enrollments"), F.col("capacity"))})
-    settled, rounds = settle(spark, seed, F.lit(None).cast("string"), step, label="admit_enrollments",
-                             flag="_state")
-    verdicts = settled.select("request_seq", F.col("rule").isNull().alias("accepted"), "rule",
-                              ec.rule_message(F.col("rule")).alias("message"))
-    accepted = settled.filter(F.col("rule").isNull()).select(*ROW)
-    return apply_admissions(t, accepted), verdicts, rounds
+    base = reliable_checkpoint(spark, admission_base(t, req))
+    asked = base.filter(F.col("fixed").isNull() & (F.col("term_courses") < limits.term_courses)
+                        & F.coalesce(F.col("seats") > 0, F.lit(True)))
+    # A course of negative credits makes room, so a repeated request could pass after it.
+    limits_tighten = t.courses.filter("credits < 0").isEmpty()
+    finds_seat = F.coalesce(F.col(SEQ) <= F.col("closes"), F.lit(True))
+    taken = reliable_checkpoint(spark, courses_taken(asked, limits, limits_tighten))
+    closes = reliable_checkpoint(spark, closing_requests(taken, seq_block))
+    former, rounds = closes.limit(0), 1
+    while True:
+        moved = (former.withColumnRenamed("closes", "before").join(closes, OFFER_KEY, "full")
+                 .filter(~F.col("closes").eqNullSafe(F.col("before"))))
+        turned = finds_seat != F.coalesce(F.col(SEQ) <= F.col("before"), F.lit(True))
+        students = reliable_checkpoint(spark, asked.join(moved, OFFER_KEY).filter(turned).select("student_id").distinct())
+        release(spark, former)
+        if students.isEmpty():
+            break
+        rounds += 1
+        again = asked.join(students, "student_id", "left_semi").join(closes, OFFER_KEY, "left").filter(finds_seat)
+        following = reliable_checkpoint(spark, taken.join(students, "student_id", "left_anti")
+                                        .unionByName(courses_taken(again, limits, limits_tighten)))
+        for old in (taken, students):
+            release(spark, old)
+        taken, former = following, closes
+        closes = reliable_checkpoint(spark, closing_requests(taken, seq_block))
+    before = F.coalesce(F.filter("taken", lambda x: x[SEQ] < F.col(SEQ)), F.array())
+    full = fails(F.col("seats") <= 0) | ~finds_seat
+    settled = reliable_checkpoint(spark, base.join(closes, OFFER_KEY, "left").join(taken, "student_id", "left").withColumn("before", before)
+                                  .select(SEQ, *ROW, F.when(full, "capacity").otherwise(judged_after(F.col, F.col("before"), limits)).alias("rule")))
+    for old in (base, taken, closes):
+        release(spark, old)
+    verdicts = settled.select(SEQ, F.col("rule").isNull().alias("accepted"), "rule", ec.rule_message(F.col("rule")).alias("message"))
+    return apply_admissions(t, settled.filter(F.col("rule").isNull()).select(*ROW)), verdicts, rounds
 
 
 def apply_admissions(t: Tables, accepted: DataFrame) -> Tables:

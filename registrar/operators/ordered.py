@@ -190,7 +190,7 @@ def reliable_checkpoint(spark: SparkSession, df: DataFrame) -> DataFrame:
     estimates of joins multiply with every round.)"""
     path = f"{checkpoint_dir(spark).rstrip('/')}/registrar-rounds/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    out = spark.read.parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
     out._materialized_at = path
     return out
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
+import pandas as pd
 import pytest
 
 from registrar.operators import enrollments as en
 from registrar.sources import load_tables, read_requests
 from tests import serial_models as sm
-from tests.conftest import sf_dir
+from tests.conftest import TABLES, sf_dir
 
 OPERATORS = [
     (en.admit_enrollments, sm.admit_enrollments),
@@ -38,9 +42,30 @@ def test_requests_that_hang_on_the_term_limit(spark, sf):
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
-def test_students_folded_in_ranges_give_the_same_verdicts(spark, sf):
+def test_seats_counted_in_small_blocks_give_the_same_verdicts(spark, sf):
     d = sf_dir(sf)
     _, verdicts, _ = en.admit_enrollments(spark, load_tables(spark, d), read_requests(spark, d, "enrollment_requests"),
-                                          hot_student_rows=20)
+                                          seq_block=7)
     got = {r.request_seq: r.rule for r in verdicts.collect()}
     assert got == sm.admit_enrollments(d)
+
+
+@pytest.mark.parametrize("lowest", [0, -3])
+def test_one_student_who_sends_most_requests(spark, tmp_path, lowest):
+    """Requests repeat, and the first accepted one replaces a stored balance far too high."""
+    for name in TABLES:
+        table = pd.read_parquet(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"))
+        if name == "student":
+            busy = table["student_id"].iloc[-1]
+            table.loc[table["student_id"] == busy, "tot_credits"] = 57
+        if name == "courses":
+            table.loc[::9, "credits"] = table["credits"].iloc[0] * 0 + lowest
+        if name == "enrollment_requests":
+            inserts = np.flatnonzero(table["op"] == "insert")
+            table.loc[inserts[inserts % 3 != 0], "student_id"] = busy
+        table.to_parquet(tmp_path / f"{name}.parquet", coerce_timestamps="us")
+    d = str(tmp_path)
+    _, verdicts, _ = en.admit_enrollments(spark, load_tables(spark, d), read_requests(spark, d, "enrollment_requests"))
+    want = sm.admit_enrollments(d)
+    assert {r.request_seq: r.rule for r in verdicts.collect()} == want
+    assert list(want.values()).count("total_credit_limit") > 0
