@@ -39,9 +39,9 @@ class AdmissionLimits:
     requested_counts_twice: bool = True
 
 
-def enrollment_inserts(req: DataFrame) -> DataFrame:
-    """Insert requests, one per request_seq, key strings without trailing blanks."""
-    return (dedupe_requests(req, "insert")
+def enrollment_inserts(req: DataFrame, copies: bool = False) -> DataFrame:
+    """Insert requests, one per request_seq unless ``copies`` may stay, key strings without trailing blanks."""
+    return ((req.filter("op = 'insert'") if copies else dedupe_requests(req, "insert"))
             .select("request_seq", trimmed("student_id").alias("student_id"),
                     trimmed("course_id").alias("course_id"), trimmed("session").alias("session"),
                     "semester", "grade"))

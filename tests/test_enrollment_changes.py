@@ -6,7 +6,10 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from registrar.operators import enrollments as en
 from registrar.sources import load_tables, read_requests
@@ -50,11 +53,24 @@ def test_seats_counted_in_small_blocks_give_the_same_verdicts(spark, sf):
     assert got == sm.admit_enrollments(d)
 
 
+def test_requests_of_a_student_are_kept_in_one_place(spark):
+    d, merge = sf_dir("sf0.001"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        base = en.admission_base(load_tables(spark, d), read_requests(spark, d, "enrollment_requests"))
+        places = {(r.student_id, r.place) for r in base.select("student_id", F.spark_partition_id().alias("place")).collect()}
+    finally:
+        spark.conf.unset(merge)
+    assert len(places) == len({student for student, _ in places})
+    assert len({place for _, place in places}) > 1
+
+
 @pytest.mark.parametrize("lowest", [0, -3])
 def test_one_student_who_sends_most_requests(spark, tmp_path, lowest):
     """Requests repeat, and the first accepted one replaces a stored balance far too high."""
     for name in TABLES:
-        table = pd.read_parquet(os.path.join(sf_dir("sf0.001"), f"{name}.parquet"))
+        stored = os.path.join(sf_dir("sf0.001"), f"{name}.parquet")
+        table = pd.read_parquet(stored)
         if name == "student":
             busy = table["student_id"].iloc[-1]
             table.loc[table["student_id"] == busy, "tot_credits"] = 57
@@ -63,7 +79,8 @@ def test_one_student_who_sends_most_requests(spark, tmp_path, lowest):
         if name == "enrollment_requests":
             inserts = np.flatnonzero(table["op"] == "insert")
             table.loc[inserts[inserts % 3 != 0], "student_id"] = busy
-        table.to_parquet(tmp_path / f"{name}.parquet", coerce_timestamps="us")
+        # With the stored types, since pandas turns whole numbers with nulls into floating-point ones.
+        pq.write_table(pa.Table.from_pandas(table, pq.read_schema(stored), preserve_index=False), tmp_path / f"{name}.parquet", coerce_timestamps="us")
     d = str(tmp_path)
     _, verdicts, _ = en.admit_enrollments(spark, load_tables(spark, d), read_requests(spark, d, "enrollment_requests"))
     want = sm.admit_enrollments(d)
