@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registrar.llm.text_batches import PieceCache, keyed_texts, small_slices
+from registrar.llm.text_batches import keyed_texts, small_slices
+from registrar.llm.word_tokens import WordTokens
 
 BLOCK = 32_768
 
@@ -55,6 +56,7 @@ class MaskedModel:
         self.weights["tokens"][-1] = 0
         self.squares = {k: np.full(v.shape[:1] if k == "tokens" else v.shape, 1e-3, np.float32) for k, v in self.weights.items()}
         self.offsets = [o for o in range(-how.reach, how.reach + 1) if o]
+        self.blocks = np.eye(3, dtype=np.float32).repeat(self.base, 0)  # sums over each digit's values
         self.set_counts(np.zeros(how.vocabulary))
 
     def set_counts(self, counts: np.ndarray) -> None:
@@ -64,60 +66,69 @@ class MaskedModel:
         full[:self.how.vocabulary] = counts + 0.1
         full = full.reshape(b, b, b)
         share = lambda x: np.log(x / np.maximum(x.sum(-1, keepdims=True), 1e-9) + 1e-12).astype(np.float32)
-        self.first, self.second, self.third = share(full.sum((1, 2)))[None], share(full.sum(2)), share(full).reshape(b * b, b)
-
-    def _digits(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return ids // self.base ** 2, ids // self.base % self.base, ids % self.base
-
-    def _chances(self, hidden: np.ndarray, ids: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Each digit's probabilities, and the log-probability of the ids."""
-        answers, total, b = hidden @ self.weights["digits"], np.zeros(len(ids), np.float32), self.base
-        parts, digits, row = [], self._digits(ids), np.arange(len(ids))
-        for i, bias in enumerate((self.first, self.second[digits[0]], self.third[ids // b])):
-            x = answers[:, i * b:(i + 1) * b] + bias
-            x -= x.max(1, keepdims=True)
-            e = np.exp(x)
-            whole = e.sum(1)
-            total += x[row, digits[i]] - np.log(whole)
-            parts.append(e / whole[:, None] if self.training else e)
-        return parts, total
-
-    training = False
+        # By an id's first two digits: what is known of each digit once the ones before it are.
+        self.biases = np.concatenate([np.broadcast_to(share(full.sum((1, 2))), (b * b, b)), share(full.sum(2)).repeat(b, 0),
+                                      share(full).reshape(b * b, b)], 1)
+
+    def _digits(self, ids: np.ndarray) -> np.ndarray:
+        """Where each id's three digits stand in its row of answers, all rows laid end to end."""
+        b = self.base
+        return np.stack([ids // b ** 2, ids // b % b + b, ids % b + 2 * b], 1) + np.arange(0, len(ids) * 3 * b, 3 * b)[:, None]
+
+    def _answers(self, hidden: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """For every value of each digit the logarithm of its probability, up to a constant."""
+        x = hidden @ self.weights["digits"]
+        far = max(x.max(), -x.min()) > 60
+        x += self.biases.take(ids // self.base, 0)
+        if far:  # exponentials could leave the range of numbers
+            by_digit = x.reshape(len(x), 3, self.base)
+            by_digit -= by_digit.max(2, keepdims=True)
+        return x
 
     def log_chances(self, padded: np.ndarray) -> np.ndarray:
         """For ids with ``reach`` outside marks at both ends: each token's log-probability."""
         r, out = self.how.reach, []
-        for at in range(r, len(padded) - r, 2048):
-            end = min(at + 2048, len(padded) - r)
-            near = self.weights["tokens"][padded[at - r:end + r]]
+        for at in range(r, len(padded) - r, 512):
+            end = min(at + 512, len(padded) - r)
+            near = self.weights["tokens"].take(padded[at - r:end + r], 0)
             hidden = sum(p * near[r + o:r + o + end - at] for p, o in zip(self.weights["places"], self.offsets))
-            out.append(self._chances(hidden, np.minimum(padded[at:end], self.how.vocabulary - 1))[1])
+            ids = np.minimum(padded[at:end], self.how.vocabulary - 1)
+            x = self._answers(hidden, ids)
+            found = x.take(self._digits(ids)).sum(1)
+            out.append(found - np.log(np.exp(x, out=x) @ self.blocks).sum(1))
         return np.concatenate(out) if out else np.zeros(0, np.float32)
 
     def learn(self, padded: np.ndarray, at: np.ndarray) -> None:
         """One pass of Adagrad over the positions."""
-        w, b = self.weights, self.base
-        self.training = True
+        w, squares, outside = self.weights, self.squares, self.how.vocabulary
+        offsets, places = np.array(self.offsets)[:, None], np.arange(len(self.offsets) * 512)
+        met = np.zeros(outside + 1, np.int64)
         for start in range(0, len(at), 512):
             here = at[start:start + 512]
-            around = padded[here[:, None] + np.array(self.offsets)]
-            near, ids = w["tokens"][around], padded[here]
-            hidden = (near * w["places"]).sum(1)
-            parts, _ = self._chances(hidden, ids)
-            wrong = np.concatenate(parts, 1)
-            for i, digit in enumerate(self._digits(ids)):
-                wrong[np.arange(len(ids)), i * b + digit] -= 1
+            around = padded.take(here + offsets)
+            near, ids = w["tokens"].take(around, 0), padded.take(here)
+            hidden = np.einsum("onw,ow->nw", near, w["places"])
+            wrong = self._answers(hidden, ids)
+            np.exp(wrong, out=wrong)
+            by_digit = wrong.reshape(len(ids), 3, self.base)
+            by_digit *= (1 / (wrong @ self.blocks))[:, :, None]
+            wrong.reshape(-1)[self._digits(ids)] -= 1
             to_hidden = wrong @ w["digits"].T
             self._step("digits", hidden.T @ wrong / len(ids))
-            self._step("places", (near * to_hidden[:, None]).mean(0))
-            rows, back = np.unique(around, return_inverse=True)
-            each = (to_hidden[:, None] * w["places"]).reshape(-1, self.how.width)
-            back = back.reshape(-1)
-            change = np.stack([np.bincount(back, c, len(rows)) for c in each.T], 1) / np.bincount(back)[:, None]
-            change[rows == self.how.vocabulary] = 0
-            self.squares["tokens"][rows] += (change ** 2).mean(1)
-            w["tokens"][rows] -= (self.how.rate * change / np.sqrt(self.squares["tokens"][rows])[:, None]).astype(np.float32)
-        self.training = False
+            self._step("places", np.einsum("onw,nw->ow", near, to_hidden) / len(ids))
+            # Each token around is changed once, by the mean over all places where it stands.
+            tokens = around.reshape(-1)
+            met[tokens] = places[:len(tokens)]
+            same = met.take(tokens)
+            chosen = same == places[:len(tokens)]
+            rows, row = tokens[chosen], (np.cumsum(chosen) - 1).take(same)
+            each = np.multiply(to_hidden.T[:, None], w["places"].T[:, :, None], dtype=np.float64).reshape(self.how.width, -1)
+            change = np.stack([np.bincount(row, x, len(rows)) for x in each], 1)
+            change = (change / np.bincount(row)[:, None]).astype(np.float32)
+            change[rows == outside] = 0
+            seen = squares["tokens"].take(rows) + np.einsum("rw,rw->r", change, change) / self.how.width
+            squares["tokens"][rows] = seen
+            w["tokens"][rows] -= change * (self.how.rate / np.sqrt(seen))[:, None]
 
     def _step(self, name: str, change: np.ndarray) -> None:
         self.squares[name] += change ** 2
@@ -137,16 +148,12 @@ class TextReader:
     """Texts to ids, through a tokenizer that drops white space."""
 
     def __init__(self, tokenizer_file: str, how: Network):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        self.words = PieceCache(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, np.int32).tobytes())
+        self.tokens = WordTokens(tokenizer_file)
         self.margin = np.full(how.reach, how.vocabulary, np.int32)
 
     def padded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts' ids with outside marks around each, and where each text starts and ends."""
-        found = [np.frombuffer(b"".join(map(self.words.__getitem__, t.replace("\n", " ").split(" "))), np.int32) for t in texts]
+        found = [np.frombuffer(self.tokens.ids(t), np.int32) for t in texts]
         sizes = np.array([len(x) for x in found])
         starts = np.cumsum(sizes + len(self.margin)) - sizes
         return np.concatenate([self.margin, *(y for x in found for y in (x, self.margin))]), starts, starts + sizes

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registrar.llm.text_batches import PieceCache, keyed_texts, small_slices, stored
+from registrar.llm.text_batches import keyed_texts, small_slices, stored
+from registrar.llm.word_tokens import WordTokens
 
 PIECES = "piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -88,16 +89,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id
     end, width = np.uint32(end_id).tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        words = PieceCache(lambda w: np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes())
+        words = WordTokens(tokenizer_file)
         for batch in small_slices(batches):
             rows, piece, start, length, crc, ids = [], [], [], [], [], []
             for row, body in enumerate(batch.column("text").to_pylist()):
-                data = b"".join(map(words.__getitem__, body.replace("\n", " ").split(" "))) + end
+                data = words.ids(body) + end
                 for n, at in enumerate(range(0, len(data), width)):
                     part = data[at:at + width]
                     rows.append(row)
