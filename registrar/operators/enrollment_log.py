@@ -3,8 +3,9 @@
 Inserts always add their row. An update or delete needs a stored row equal to
 its before-image in all five fields (trailing blanks ignored); it removes one such
 row (an update then adds its new row), else it is skipped. Whether a change
-applies depends on earlier applied changes to the same row value, so the log is
-resolved with the fixed point of ``ordered`` keyed by row value; the result is
+applies depends on earlier applied changes to the same row value, so updates and deletes
+are resolved with the fixed point of ``ordered`` keyed by row value. Stored and inserted rows take
+no part in its rounds: how many of them came before a change is counted once. The result is
 the net count of every row value, expanded back to rows.
 """
 
@@ -14,16 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.functions import trimmed
-from registrar.operators.ordered import prior_sum, settle
+from registrar.operators.ordered import SEQ, prior_value, reliable_checkpoint, release, settle
 from registrar.sources import dedupe_requests
 
 ROW = ["student_id", "course_id", "session", "semester", "grade"]
-_SEP, _NULL = "\u0001", "\u0002"
-
-
-def value_key(cols: list[Column]) -> Column:
-    """One string per row value; nulls are a value of their own."""
-    return F.concat_ws(_SEP, *[F.coalesce(c.cast("string"), F.lit(_NULL)) for c in cols])
 
 
 def _fields(prefix: str | None) -> list[Column]:
@@ -34,44 +29,40 @@ def _fields(prefix: str | None) -> list[Column]:
     return out
 
 
-def change_log(req: DataFrame) -> DataFrame:
-    """(request_seq, op, new, old, nk, okey): distinct changes with trimmed row values."""
-    ch = (dedupe_requests(req, "insert", "update", "delete")
-          .select("request_seq", "op", F.struct(*_fields(None)).alias("new"), F.struct(*_fields("old")).alias("old"),
-                  F.col("old").isNull().alias("_no_old")))
-    return (ch.withColumn("nk", value_key([F.col("new").getField(c) for c in ROW]))
-            .withColumn("okey", F.when(~F.col("_no_old"), value_key([F.col("old").getField(c) for c in ROW])))
-            .drop("_no_old"))
+def change_log(req: DataFrame, *ops: str) -> DataFrame:
+    """(request_seq, op, new, old): distinct changes with trimmed row values; ``old`` is null without a before-image."""
+    return (dedupe_requests(req, *(ops or ("insert", "update", "delete")))
+            .select(SEQ, "op", F.struct(*_fields(None)).alias("new"),
+                    F.when(F.col("old").isNotNull(), F.struct(*_fields("old"))).alias("old")))
+
+
+def _moves(applied: DataFrame) -> DataFrame:
+    """(value, request_seq, n): the rows that updates and deletes add (1) and remove (-1)."""
+    return (applied.filter("op = 'update'").select(F.col("new").alias("value"), SEQ, F.lit(1).alias("n"))
+            .unionByName(applied.select(F.col("old").alias("value"), SEQ, F.lit(-1).alias("n"))))
+
+
+def _counted(rows: DataFrame, *by: str) -> DataFrame:
+    """``rows`` by value and request; copies of a request count once, stored rows (of no request) each."""
+    return rows.groupBy("value", SEQ, *by).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def apply_enrollment_changes(spark: SparkSession, rows: DataFrame, req: DataFrame) -> DataFrame:
     """The enrollment rows after applying the log in request_seq order."""
-    stored = rows.select(*ROW).withColumn("vk", value_key([F.col(c) for c in ROW]))
-    counts = stored.groupBy("vk").agg(F.count(F.lit(1)).alias("n0"))
-    log = change_log(req)
-    targeted = F.col("op").isin("update", "delete")
-    base = (log.join(counts.withColumnRenamed("vk", "okey"), "okey", "left")
-            .withColumn("n0", F.coalesce("n0", F.lit(0)).cast("bigint")))
+    added = (rows.select(F.struct(*ROW).alias("value"), F.lit(None).cast("bigint").alias(SEQ))
+             .unionByName(req.filter("op = 'insert'").select(F.struct(*_fields(None)).alias("value"), SEQ)))
+    changes = reliable_checkpoint(spark, change_log(req, "update", "delete").filter("old is not null"))
+    once = F.when(F.col(SEQ).isNull(), F.col("copies")).otherwise(1)
+    named = _counted(added.join(changes.select(F.col("old").alias("value")), "value", "left_semi")).withColumn("n", once)
+    base = prior_value(changes, "old", named, "value", "n", "held", F.sum).fillna(0, ["held"])
 
     def step(cur: DataFrame) -> DataFrame:
-        acc = cur.filter(F.col("accepted"))
-        ev = (acc.filter(F.col("op").isin("insert", "update")).select("request_seq", F.col("nk").alias("_k"),
-                                                                         F.lit(1).alias("_d"))
-              .unionByName(acc.filter(targeted).select("request_seq", F.col("okey").alias("_k"),
-                                                       F.lit(-1).alias("_d"))))
-        prior = prior_sum(cur, ["okey"], ev, ["_k"], "_d", "old_delta")
-        return (cur.drop("old_delta").join(prior, "request_seq")
-                .withColumn("accepted", F.when(targeted, F.col("n0") + F.col("old_delta") > 0)
-                            .otherwise(F.lit(True))))
-
-    seed = base.withColumn("old_delta", F.lit(0).cast("bigint"))
-    settled, _ = settle(spark, seed, F.when(targeted, F.col("n0") > 0).otherwise(F.lit(True)), step,
-                        label="apply_enrollment_changes")
-    applied = settled.filter("accepted")
-    deltas = (applied.filter(F.col("op").isin("insert", "update"))
-              .select(F.col("nk").alias("vk"), F.lit(1).alias("d"), F.col("new").alias("row"))
-              .unionByName(applied.filter(targeted)
-                           .select(F.col("okey").alias("vk"), F.lit(-1).alias("d"), F.col("old").alias("row")))
-              .unionByName(stored.select("vk", F.lit(1).alias("d"), F.struct(*ROW).alias("row"))))
-    net = deltas.groupBy("vk").agg(F.sum("d").alias("n"), F.first("row").alias("row")).filter("n > 0")
-    return net.select(F.explode(F.array_repeat("row", F.col("n").cast("int"))).alias("r")).select("r.*")
+        moved = prior_value(cur, "old", _moves(cur.filter("accepted")), "value", "n", "moved", F.sum)
+        return moved.withColumn("accepted", F.col("held") + F.coalesce("moved", F.lit(0)) > 0).drop("moved")
+
+    settled, _ = settle(spark, base, F.col("held") > 0, step, label="apply_enrollment_changes")
+    release(spark, changes)
+    # All that concerns one value meets once, for both counts.
+    parts = added.withColumn("n", F.lit(1)).unionByName(_moves(settled.filter("accepted"))).repartition("value")
+    net = _counted(parts, "n").groupBy("value").agg(F.sum(once * F.col("n")).alias("n")).filter("n > 0")
+    return net.select(F.explode(F.array_repeat("value", F.col("n").cast("int"))).alias("r")).select("r.*")

@@ -18,7 +18,7 @@ from registrar.operators import students as so
 from registrar.operators.enrollment_log import apply_enrollment_changes, change_log
 from registrar.sources import load_tables
 from registrar.sources.tables import table_path
-from registrar.streaming.runner import run_stream
+from registrar.streaming.runner import Derived, Written, run_stream
 
 
 def _matching(df: DataFrame, keys: DataFrame, cols: list[str], how: str) -> DataFrame:
@@ -37,21 +37,24 @@ def _stream_report(spark, data_dir, out_dir, report, name, group, max_files_per_
     recomputed; the rest of the previous version is kept."""
     t = load_tables(spark, data_dir)
 
-    def derive(spark: SparkSession, log: DataFrame) -> dict[str, DataFrame]:
+    def derive(spark: SparkSession, log: DataFrame) -> Derived:
         rows = apply_enrollment_changes(spark, t.student_courses, log)
-        return {"student_courses": rows, name: report(t.with_(student_courses=rows))}
+        return {"student_courses": rows, name: lambda written: report(t.with_(student_courses=written("student_courses")))}
 
-    def advance(spark: SparkSession, new: DataFrame, previous: str) -> dict[str, DataFrame]:
+    def advance(spark: SparkSession, new: DataFrame, previous: str) -> Derived:
         rows = apply_enrollment_changes(spark, spark.read.parquet(table_path(previous, "student_courses")), new)
         changes = change_log(new)
         touched = (changes.select(*[F.col("new").getField(c).alias(c) for c in group])
-                   .unionByName(changes.filter(F.col("okey").isNotNull())
+                   .unionByName(changes.filter("old is not null")
                                 .select(*[F.col("old").getField(c).alias(c) for c in group]))
                    .distinct())
         kept = _matching(spark.read.parquet(table_path(previous, name)), touched, group, "left_anti")
-        fresh = _matching(report(t.with_(student_courses=_matching(rows, touched, group, "left_semi"))),
-                          touched, group, "left_semi")
-        return {"student_courses": rows, name: kept.unionByName(fresh)}
+
+        def renewed(written: Written) -> DataFrame:
+            current = _matching(written("student_courses"), touched, group, "left_semi")
+            return kept.unionByName(_matching(report(t.with_(student_courses=current)), touched, group, "left_semi"))
+
+        return {"student_courses": rows, name: renewed}
 
     version = run_stream(spark, data_dir, "enrollment_requests", derive, name, out_dir, max_files_per_trigger,
                          advance=advance)

@@ -31,8 +31,12 @@ from registrar.sources.tables import output_dir, table_path
 
 log_ = logging.getLogger(__name__)
 
-Derive = Callable[[SparkSession, DataFrame], dict[str, DataFrame]]
-Advance = Callable[[SparkSession, DataFrame, str], dict[str, DataFrame]]
+# Reads a table of the version being written, by name.
+Written = Callable[[str], DataFrame]
+# A version's tables in the order of writing; one that builds on an earlier one is given as a function.
+Derived = dict[str, DataFrame | Callable[[Written], DataFrame]]
+Derive = Callable[[SparkSession, DataFrame], Derived]
+Advance = Callable[[SparkSession, DataFrame, str], Derived]
 
 
 def feed_source(data_dir: str, feed: str) -> str:
@@ -51,6 +55,18 @@ def _latest(spark: SparkSession, out: str):
     return row
 
 
+def write_version(spark: SparkSession, version: str, tables: Derived) -> None:
+    schemas = {}
+
+    def written(name: str) -> DataFrame:
+        return spark.read.schema(schemas[name]).parquet(table_path(version, name))
+
+    for name, table in tables.items():
+        df = table(written) if callable(table) else table
+        df.write.mode("overwrite").parquet(table_path(version, name))
+        schemas[name] = df.schema
+
+
 def run_stream(spark: SparkSession, data_dir: str, feed: str, derive: Derive, label: str,
                out_dir: str | None = None, max_files_per_trigger: int | None = None,
                advance: Advance | None = None) -> str:
@@ -90,8 +106,7 @@ def run_stream(spark: SparkSession, data_dir: str, feed: str, derive: Derive, la
             high = log.agg(F.max("request_seq")).first()[0]
         else:
             log_.info("%s batch %d: applied incrementally", label, batch_id)
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(table_path(version, name))
+        write_version(spark, version, tables)
         spark.createDataFrame([(int(batch_id), version, high, sorted(tables))],
                               "batch bigint, version string, high bigint, names array<string>") \
             .write.mode("overwrite").parquet(f"{out}/latest")
@@ -103,7 +118,6 @@ def run_stream(spark: SparkSession, data_dir: str, feed: str, derive: Derive, la
     latest = _latest(spark, out)
     if latest is None:
         version = f"{out}/versions/empty"
-        for name, df in derive(spark, spark.createDataFrame([], schema)).items():
-            df.write.mode("overwrite").parquet(table_path(version, name))
+        write_version(spark, version, derive(spark, spark.createDataFrame([], schema)))
         return version
     return latest["version"]

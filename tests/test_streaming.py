@@ -11,11 +11,13 @@ import pyarrow as pa
 import pytest
 import pyarrow.parquet as pq
 
+from registrar.operators import enrollment_log
 from registrar.operators import enrollments as en
 from registrar.operators import reports
 from registrar.operators.enrollment_log import apply_enrollment_changes
 from registrar.sources import load_tables, read_requests
 from registrar.streaming import jobs
+from registrar.streaming.runner import write_version
 from tests import serial_models as sm
 from tests.conftest import rows_of, sf_dir
 
@@ -135,3 +137,23 @@ def test_report_streams_equal_offline_reports(spark, job, report):
     rows = apply_enrollment_changes(spark, t.student_courses, read_requests(spark, src, "enrollment_requests"))
     want = report(t.with_(student_courses=rows)).toPandas()
     assert rows_of(got, list(want.columns)) == rows_of(want, list(want.columns))
+
+
+def test_inserts_take_no_part_in_rounds(spark, monkeypatch):
+    judged = []
+
+    def spy(spark, base, *args, **kwargs):
+        judged.extend(r.op for r in base.select("op").distinct().collect())
+        return settle(spark, base, *args, **kwargs)
+
+    settle, d = enrollment_log.settle, sf_dir("sf0.001")
+    monkeypatch.setattr(enrollment_log, "settle", spy)
+    apply_enrollment_changes(spark, load_tables(spark, d).student_courses, read_requests(spark, d, "enrollment_requests"))
+    assert sorted(judged) == ["delete", "update"]
+
+
+def test_a_report_reads_the_rows_written_before_it(spark, tmp_path):
+    rows = spark.range(50).selectExpr("id", "uuid() as made_once")
+    write_version(spark, str(tmp_path), {"rows": rows, "report": lambda written: written("rows")})
+    first, second = (sorted(spark.read.parquet(f"{tmp_path}/{name}.parquet").collect()) for name in ("rows", "report"))
+    assert first == second
