@@ -29,7 +29,8 @@ def _exists(t_col: DataFrame, column: str, name: str) -> DataFrame:
 
 
 def _flag_join(df: DataFrame, lookup: DataFrame, on: str, name: str) -> DataFrame:
-    return (df.join(lookup, F.col(on) == F.col(f"_{name}_v"), "left").drop(f"_{name}_v")
+    # Merged, since a lookup holds a value of every student and would pass through the driver to be broadcast.
+    return (df.join(lookup.hint("merge"), F.col(on) == F.col(f"_{name}_v"), "left").drop(f"_{name}_v")
             .withColumn(name, F.coalesce(name, F.lit(False))))
 
 
@@ -131,11 +132,10 @@ def admit_students(spark: SparkSession, t: Tables, req: DataFrame,
 
     def step(cur: DataFrame) -> DataFrame:
         acc = cur.filter(F.col("accepted"))
-        dup_contact = prior_sum(cur, ["contact_number"], acc, ["contact_number"], F.lit(1), "dup_contact")
-        dup_email = prior_sum(cur, ["email_id"], acc, ["email_id"], F.lit(1), "dup_email")
-        j = (cur.drop("dup_contact", "dup_email", "rule", "dup_other")
-             .join(dup_contact, "request_seq").join(dup_email, "request_seq")
-             .withColumn("dup_other", (F.col("dup_contact") > 0) | (F.col("dup_email") > 0)))
+        j, taken = cur.drop("dup_contact", "dup_email", "rule", "dup_other"), F.col("accepted").cast("int")
+        for column, name in (("contact_number", "dup_contact"), ("email_id", "dup_email")):
+            j = running_before(j, [column], taken, name)
+        j = j.withColumn("dup_other", (F.col("dup_contact") > 0) | (F.col("dup_email") > 0))
         j = reliable_checkpoint(spark, j)
         external = (acc.filter(~F.col("dept_id").eqNullSafe(F.col("id_dept")))
                     .select("request_seq", F.col("dept_id").alias("id_dept"), "entry_year"))
@@ -143,7 +143,7 @@ def admit_students(spark: SparkSession, t: Tables, req: DataFrame,
         judged = (members.select(*COHORT_MEMBER_COLUMNS).groupBy(*group)
                   .cogroup(external.groupBy(*group))
                   .applyInPandas(lambda a, b: fold_cohort(a, b), "request_seq bigint, rule string"))
-        return (j.join(judged, "request_seq", "left")
+        return (j.join(judged.hint("merge"), "request_seq", "left")
                 .withColumn("rule", F.when(F.col("parse_bad"), F.lit("parse")).otherwise(F.col("rule")))
                 .withColumn("accepted", F.col("rule").isNull()))
 
