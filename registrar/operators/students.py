@@ -175,7 +175,7 @@ def cohort_fill(t: Tables, req: DataFrame, verdicts: DataFrame) -> DataFrame:
     counts = {"accepted": F.col("rule").isNull()} | {f"rejected_{r}": F.col("rule") == r for r in
                                                      ("parse", "serial", "email", "constraint")}
     asked = (sc.student_inserts(req).select("request_seq", "dept_id", year)
-             .join(verdicts.select("request_seq", "rule"), "request_seq").groupBy("dept_id", "_year")
+             .join(verdicts.select("request_seq", "rule").hint("merge"), "request_seq").groupBy("dept_id", "_year")
              .agg(*[F.count_if(c).alias(n) for n, c in counts.items()]))
     filled = (t.valid_entry.withColumn("_year", F.col("entry_year").cast("string"))
               .join(issued, ["dept_id", "_year"], "left").join(asked, ["dept_id", "_year"], "left")
