@@ -15,6 +15,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_ids_equal_those_of_the_library():
     words, plain, draw = WordTokens(FILE), Tokenizer.from_file(FILE), random.Random(2)
+    # Texts made up for the test, control characters and special tokens included.
     letters = "etaoin" * 20 + "shrdlu'0123 \t\n\x0b\x1c.,!-_ABCXYZ\x7f\x00\u0301\u03a3\u03c3\u4e00" + "".join(map(chr, range(128, 400)))
     texts = ["".join(draw.choices(letters, k=draw.randint(0, 60))) for _ in range(3000)]
     texts += ["", "it's we'll", "a <|endoftext|> b", "<|startoftext|>", "\u0130I \u039f\u03a3 end", "x" * 5000, "\u00e9t\u00e9 1\u00bd"]
