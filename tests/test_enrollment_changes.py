@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -77,8 +76,8 @@ def test_one_student_who_sends_most_requests(spark, tmp_path, lowest):
         if name == "courses":
             table.loc[::9, "credits"] = table["credits"].iloc[0] * 0 + lowest
         if name == "enrollment_requests":
-            inserts = np.flatnonzero(table["op"] == "insert")
-            table.loc[inserts[inserts % 3 != 0], "student_id"] = busy
+            # Chosen by number, so that copies of a request stay equal.
+            table.loc[(table["op"] == "insert") & (table["request_seq"] % 3 != 0), "student_id"] = busy
         # With the stored types, since pandas turns whole numbers with nulls into floating-point ones.
         pq.write_table(pa.Table.from_pandas(table, pq.read_schema(stored), preserve_index=False), tmp_path / f"{name}.parquet", coerce_timestamps="us")
     d = str(tmp_path)
@@ -86,3 +85,11 @@ def test_one_student_who_sends_most_requests(spark, tmp_path, lowest):
     want = sm.admit_enrollments(d)
     assert {r.request_seq: r.rule for r in verdicts.collect()} == want
     assert list(want.values()).count("total_credit_limit") > 0
+
+
+def test_both_readings_of_the_term_limit_share_the_requests_they_judge(spark, monkeypatch):
+    prepared, base = [], en.admission_base
+    monkeypatch.setattr(en, "admission_base", lambda *args: prepared.append(args) or base(*args))
+    d = sf_dir("sf0.001")
+    en.term_cap_impact(spark, load_tables(spark, d), read_requests(spark, d, "enrollment_requests"))
+    assert len(prepared) == 1
