@@ -38,10 +38,7 @@ def admit_enrollments(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def enrollment_verdict_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected enrollment requests per term and rule."""
-    t = load_tables(spark, data_dir)
-    req = read_requests(spark, data_dir, "enrollment_requests")
-    _, verdicts, _ = en.admit_enrollments(spark, t, req)
-    return en.enrollment_verdict_summary(req, verdicts)
+    return en.enrollment_verdict_summary(spark, load_tables(spark, data_dir), read_requests(spark, data_dir, "enrollment_requests"))
 
 
 def term_cap_impact(spark: SparkSession, data_dir: str) -> DataFrame:

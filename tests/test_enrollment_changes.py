@@ -93,3 +93,13 @@ def test_both_readings_of_the_term_limit_share_the_requests_they_judge(spark, mo
     d = sf_dir("sf0.001")
     en.term_cap_impact(spark, load_tables(spark, d), read_requests(spark, d, "enrollment_requests"))
     assert len(prepared) == 1
+
+
+def test_summary_of_verdicts_writes_no_row_per_request(spark, monkeypatch):
+    written, write = [], en.reliable_checkpoint
+    monkeypatch.setattr(en, "reliable_checkpoint", lambda spark, df: written.append(write(spark, df)) or written[-1])
+    d = sf_dir("sf0.001")
+    req = read_requests(spark, d, "enrollment_requests")
+    en.enrollment_verdict_summary(spark, load_tables(spark, d), req)
+    assert written[-1].columns == ["session", "semester", "rule", "requests"]
+    assert not any("rule" in df.columns for df in written[:-1])
