@@ -31,8 +31,10 @@ from registrar.operators.ordered import (
     SEQ,
     prior_sum,
     prior_sum_bucketed,
+    prior_value,
     release,
     reliable_checkpoint,
+    running_before,
     seq_bounds,
     settle,
 )
@@ -295,7 +297,7 @@ def update_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[
     courses = ec.course_lookup(t).select("course_id", "c")
     students = t.student.select("student_id", "tot_credits", F.lit(True).alias("_known")) \
         .dropDuplicates(["student_id"])
-    upd = enrollment_changes(req, "update")
+    upd = reliable_checkpoint(spark, enrollment_changes(req, "update"))
     named = (upd.select("student_id", "course_id")
              .unionByName(upd.select(F.col("old_student_id").alias("student_id"), F.col("old_course_id").alias("course_id"))))
     counts = reliable_checkpoint(spark, t.student_courses.join(named, ["student_id", "course_id"], "left_semi")
@@ -312,39 +314,38 @@ def update_enrollments(spark: SparkSession, t: Tables, req: DataFrame) -> tuple[
                   ["old_student_id", "old_course_id"], "left")
             .join(counts.select("student_id", "course_id", F.col("_n").alias("new_n0")),
                   ["student_id", "course_id"], "left")
-            .withColumn("same_key", (F.col("student_id") == F.col("old_student_id"))
-                        & (F.col("course_id") == F.col("old_course_id")))
             .withColumn("delta", F.coalesce("c", F.lit(0)) - F.coalesce("old_c", F.lit(0)))
             .withColumn("static_bad", null_field | ~fails(F.col("semester").isin(1, 2))
                         | ~fails(F.col("grade").between(0, 10)) | F.col("_known").isNull()
-                        | F.col("c").isNull()))
-    key_new = [F.col("student_id"), F.col("course_id")]
-    key_old = [F.col("old_student_id"), F.col("old_course_id")]
+                        | F.col("c").isNull())
+            .select(SEQ, *ROW, "old_student_id", "old_course_id", "old_n0", "new_n0", "tot_credits", "delta", "static_bad"))
+    new_key, old_key = (F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in ("student_id", "course_id")]) for prefix in ("", "old_"))
 
     def step(cur: DataFrame) -> DataFrame:
-        acc = cur.filter(F.col("accepted"))
-        plus = acc.select("request_seq", *[k.alias(f"_e{i}") for i, k in enumerate(key_new)], F.lit(1).alias("_d"))
-        minus = acc.select("request_seq", *[k.alias(f"_e{i}") for i, k in enumerate(key_old)], F.lit(-1).alias("_d"))
-        ev = plus.unionByName(minus)
-        ek = [F.col("_e0"), F.col("_e1")]
-        old_now = prior_sum(cur, key_old, ev, ek, "_d", "old_delta")
-        new_now = prior_sum(cur, key_new, ev, ek, "_d", "new_delta")
-        bal = prior_sum_bucketed(cur, ["student_id"], acc, ["student_id"], "delta", "bal_delta", bounds)
-        j = (cur.drop("old_delta", "new_delta", "bal_delta", "rule")
-             .join(old_now, "request_seq").join(new_now, "request_seq").join(bal, "request_seq"))
-        old_n = F.coalesce("old_n0", F.lit(0)) + F.col("old_delta")
-        new_n = F.coalesce("new_n0", F.lit(0)) + F.col("new_delta")
-        held_other = F.when(F.col("same_key"), new_n - 1).otherwise(new_n) > 0
+        """Requests carry their sums from key to key, so that none has to be joined back."""
+        # A row that keeps its key leaves as many rows under it as before.
+        acc = cur.filter(F.col("accepted") & (new_key != old_key))
+        ev = (acc.select(SEQ, new_key.alias("key"), F.lit(1).alias("n"))
+              .unionByName(acc.select(SEQ, old_key.alias("key"), F.lit(-1).alias("n"))))
+        j = prior_value(cur.withColumn("_at", old_key), "_at", ev, "key", "n", "old_delta", F.sum)
+        j = prior_value(j.withColumn("_at", new_key), "_at", ev, "key", "n", "new_delta", F.sum)
+        j = running_before(j.drop("_at"), ["student_id"], F.when(F.col("accepted"), F.col("delta")), "bal_delta", bounds)
+        same_key = new_key == old_key
+        old_n = F.coalesce("old_n0", F.lit(0)) + F.coalesce("old_delta", F.lit(0))
+        new_n = F.coalesce("new_n0", F.lit(0)) + F.coalesce("new_delta", F.lit(0))
+        held_other = F.when(same_key, new_n - 1).otherwise(new_n) > 0
         negative = fails(F.col("tot_credits") + F.col("bal_delta") + F.col("delta") < 0)
         rule = (F.when(old_n <= 0, F.lit("missing"))
                 .when(F.col("static_bad") | (old_n > 1) | held_other | negative, F.lit("constraint")))
-        return j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
+        return (j.withColumn("rule", rule).withColumn("accepted", F.col("rule").isNull())
+                .drop("old_delta", "new_delta", "bal_delta"))
 
     bounds = seq_bounds(upd, buckets=max(1, min(256, upd.count() // 100_000)))
-    seed = base.withColumns({"old_delta": F.lit(0).cast("bigint"), "new_delta": F.lit(0).cast("bigint"),
-                             "bal_delta": F.lit(0).cast("bigint"), "rule": F.lit(None).cast("string")})
+    seed = base.withColumn("rule", F.lit(None).cast("string"))
     settled, rounds = settle(spark, seed, ~F.col("static_bad") & F.coalesce(F.col("old_n0") == 1, F.lit(False)),
                              step, label="update_enrollments")
+    for old in (upd, counts):
+        release(spark, old)
     verdicts = settled.select("request_seq", "accepted", "rule")
     return apply_updates(t, settled.filter("accepted")), verdicts, rounds
 

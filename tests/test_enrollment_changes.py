@@ -103,3 +103,18 @@ def test_summary_of_verdicts_writes_no_row_per_request(spark, monkeypatch):
     en.enrollment_verdict_summary(spark, load_tables(spark, d), req)
     assert written[-1].columns == ["session", "semester", "rule", "requests"]
     assert not any("rule" in df.columns for df in written[:-1])
+
+
+def test_rounds_of_updates_join_nothing_back(spark, monkeypatch):
+    plans, settle, d = [], en.settle, sf_dir("sf0.001")
+
+    def spy(spark, base, initial, step, **kwargs):
+        def seen(cur):
+            judged = step(cur)
+            plans.append(judged._jdf.queryExecution().optimizedPlan().toString())
+            return judged
+        return settle(spark, base, initial, seen, **kwargs)
+
+    monkeypatch.setattr(en, "settle", spy)
+    en.update_enrollments(spark, load_tables(spark, d), read_requests(spark, d, "enrollment_requests"))
+    assert plans and not any("Join" in plan for plan in plans)
