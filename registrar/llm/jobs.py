@@ -88,7 +88,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a model of the whole corpus predicts each document's tokens."""
-    docs, file = read_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json")
+    file = _vocabulary("word_bpe_49k.json")
+    docs = masked_lm.token_ids(read_table(spark, data_dir, "documents"), file)
     return masked_lm.score_documents(docs, masked_lm.train_masked_model(docs, file), file)
 
 

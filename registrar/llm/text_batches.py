@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,21 @@ class PieceCache(dict):
         return found
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``most_bytes`` of text, one row at least."""
+def laid_out(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that ``which`` names, end to end; run i has ``sizes[i]`` values from ``starts[i]`` on."""
+    long = sizes.take(which)
+    before = np.cumsum(long) - long
+    return values.take(np.arange(long.sum()) + np.repeat(starts.take(which) - before, long))
+
+
+def small_slices(batches: Iterator[pa.RecordBatch], text: str = "text", most_bytes: int = 8_000_000,
+                 sizes: str | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``most_bytes`` of text, one row at least. ``sizes``: a column of the texts' lengths in bytes."""
     for batch in batches:
         at, size = 0, 0
-        for i, x in enumerate(batch.column(text)):
-            size += len(x.as_buffer()) if x.is_valid else 0
+        lengths = batch.column(sizes).to_pylist() if sizes else (len(x.as_buffer()) if x.is_valid else 0 for x in batch.column(text))
+        for i, length in enumerate(lengths):
+            size += length
             if size >= most_bytes:
                 yield batch.slice(at, i + 1 - at)
                 at, size = i + 1, 0
@@ -50,6 +60,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def keyed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only the key and the text (null: empty), under names of their own."""
-    return docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    return docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("").cast(docs.schema[text].dataType)).alias("text"))
 
 

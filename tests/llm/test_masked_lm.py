@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from registrar.llm.masked_lm import MaskedModel, Network, TextReader, score_documents, train_masked_model
+from registrar.llm.masked_lm import MaskedModel, Network, TextReader, score_documents, token_ids, train_masked_model
 from tests.conftest import sf_dir
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -63,3 +63,12 @@ def test_documents_score_above_their_shuffled_words(spark):
     each = [model.log_chances(ids[i - r:i + r + 1])[0] for i in range(r, len(ids) - r)]
     assert abs(sum(each) - got[held_out[0].doc_id].log_likelihood) < 1e-2 * len(each) ** 0.5
     assert score_documents(docs.limit(0), train_masked_model(docs.limit(0), FILE), FILE).count() == 0
+
+
+def test_stored_ids_give_the_scores_of_their_texts(spark):
+    docs = spark.read.parquet(f"{sf_dir('odd')}/documents.parquet").select("doc_id", "text")
+    ids = token_ids(docs, FILE)
+    model = train_masked_model(ids.coalesce(1), FILE)
+    assert np.allclose(model.flat(), train_masked_model(docs.coalesce(1), FILE).flat(), atol=1e-5)
+    want, got = ({(r.doc_id, r.n_tokens, round(r.log_likelihood, 2)) for r in score_documents(x, model, FILE).collect()} for x in (docs, ids))
+    assert got == want and ids.count() == docs.count()

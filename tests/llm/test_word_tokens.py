@@ -27,3 +27,15 @@ def test_latin_words_are_not_encoded_one_by_one():
     words = WordTokens(FILE)
     words.ids("Voil\u00e0 un \u00e9t\u00e9 \u00e0 la mer, \u4e2d and more")
     assert list(words.words) == ["\u4e2d"]
+
+
+def test_texts_together_have_the_ids_of_each():
+    words, draw = WordTokens(FILE), random.Random(3)
+    # Made up for the test, with repeated, empty and foreign words.
+    some = ["it's", "Voilà", "", "中文", "12a", "<|endoftext|>", "Σ", "x" * 20_000, "end.\n", "\t"]
+    for _ in range(3):
+        texts = [" ".join(draw.choices(some, k=draw.randint(0, 8))) for _ in range(50)]
+        ids, sizes = words.ids_of_all(texts)
+        assert len(sizes) == len(texts)
+        assert [x.tobytes() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [words.ids(t) for t in texts]
+    assert [len(x) for x in words.ids_of_all([])] == [0, 0]
