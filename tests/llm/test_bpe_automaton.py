@@ -30,8 +30,10 @@ def test_odd_and_random_texts(library):
     encoder, draw = Encoder(FILE), random.Random(5)
     alphabets = ["ab ", "the an", "aeiou st\n", "=-*# ", "".join(map(chr, range(32, 400)))]
     texts = ODD + ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(1, 60))) for _ in range(6000)]
-    for text in texts:
-        assert np.frombuffer(encoder.encode(text), np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+    ids, sizes = encoder.encode(texts)
+    assert len(sizes) == len(texts)
+    for text, found in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        assert found.tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_stored_documents_round_trip(spark, library):
